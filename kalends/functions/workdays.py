@@ -97,7 +97,7 @@ def holiday_years(spark: SparkSession, countries: tuple[str, ...],
         own = rules_for(code, rules)
         cands = []
         for r in own:
-            for shift in (-1, 0, 1):
+            for shift in ((0,) if _stays_in_year(r, rules) else (-1, 0, 1)):
                 y = F.greatest(F.least(F.col("year") + shift, F.lit(LAST_YEAR)), F.lit(FIRST_YEAR))
                 cands.append(rule_date(r, y, rules))
         arr = F.array_distinct(F.filter(
@@ -113,6 +113,24 @@ def holiday_years(spark: SparkSession, countries: tuple[str, ...],
     return table.withColumn("before", F.coalesce(F.sum(F.size("dates")).over(w), F.lit(0)).cast("int"))
 
 
+def _stays_in_year(rule: HolidayRule, rules: tuple[HolidayRule, ...]) -> bool:
+    """Whether the date a rule gives for a year always lies in that year."""
+    if rule.kind in ("fixed", "floating"):
+        return True
+    if rule.kind == "easter":
+        return abs(rule.offset_days) < 60
+    if rule.kind == "offset":
+        anchor = next((r for r in rules if r.country == rule.country and r.holiday_text == rule.anchor
+                       and r.kind != "offset"), None)
+        if anchor is None:
+            return True
+        if anchor.kind == "easter":
+            return abs(anchor.offset_days + rule.offset_days) < 60
+        if anchor.kind in ("fixed", "floating") and anchor.month is not None:
+            return 2 <= anchor.month <= 11 and abs(rule.offset_days) < 28
+    return False
+
+
 def with_working_day_index(df: DataFrame, date_col: str, country_col: str, out_col: str,
                            years: DataFrame) -> DataFrame:
     """Add ``out_col``: the number of working days up to and including the date.

@@ -15,6 +15,7 @@ _DEFAULT_CONF = {
     "spark.ui.enabled": "false",
     "spark.sql.ansi.enabled": "true",
     "spark.driver.memory": "8g",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
