@@ -1,7 +1,8 @@
 """Western (Gregorian) Easter Sunday as a column expression.
 
-This is the published anonymous Gregorian algorithm (Meeus/Jones/Butcher). It
-is exact for every Gregorian year, so no year range is special.
+This is the published anonymous Gregorian algorithm (Meeus/Jones/Butcher),
+written as 22 March plus ``h + l - 7m`` days so that the expression stays
+small. It is exact for every Gregorian year, so no year range is special.
 """
 
 from __future__ import annotations
@@ -18,16 +19,7 @@ def easter_sunday(year: Column) -> Column:
     a = F.pmod(y, F.lit(19))
     b = idiv(y, 100)
     c = F.pmod(y, F.lit(100))
-    d = idiv(b, 4)
-    e = F.pmod(b, F.lit(4))
-    f = idiv(b + 8, 25)
-    g = idiv(b - f + 1, 3)
-    h = F.pmod(19 * a + b - d - g + 15, F.lit(30))
-    i = idiv(c, 4)
-    k = F.pmod(c, F.lit(4))
-    l_ = F.pmod(32 + 2 * e + 2 * i - h - k, F.lit(7))
-    m = idiv(a + 11 * h + 22 * l_, 451)
-    n = h + l_ - 7 * m + 114
-    month = idiv(n, 31)
-    day = F.pmod(n, F.lit(31)) + 1
-    return F.make_date(y, month, day)
+    h = F.pmod(19 * a + b - idiv(b, 4) - idiv(8 * b + 13, 25) + 15, F.lit(30))
+    l_ = F.pmod(32 + 2 * F.pmod(b, F.lit(4)) + 2 * idiv(c, 4) - h - F.pmod(c, F.lit(4)), F.lit(7))
+    m = F.when(a + 11 * h + 22 * l_ >= 451, F.lit(1)).otherwise(F.lit(0))
+    return F.date_add(F.make_date(y, F.lit(3), F.lit(22)), (h + l_ - 7 * m).cast("int"))
