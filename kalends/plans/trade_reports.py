@@ -37,29 +37,32 @@ def _order_day(orders: DataFrame) -> DataFrame:
 # Revenue per quarter and US day type, written for DuckDB over the orders table.
 ORDERS_DAY_TYPE_BY_QUARTER_SQL = """
 WITH o AS (
-  SELECT CAST(o_orderdate AS DATE) AS d, CAST(o_totalprice AS DECIMAL(18,2)) AS price FROM orders
-), inside AS (
-  SELECT *, d BETWEEN DATE '1995-01-01' AND DATE '2001-12-31' AS ok FROM o
+  SELECT CAST(o_orderdate AS DATE) AS d, CAST(o_totalprice AS DECIMAL(18,2)) AS price,
+         CAST(o_orderdate AS DATE) BETWEEN DATE '1995-01-01' AND DATE '2001-12-31' AS ok
+  FROM orders
+), y AS (
+  SELECT r.range AS y, r.range % 19 AS a, r.range // 100 AS b, r.range % 100 AS c FROM range(1995, 2002) r
+), hh AS (
+  SELECT y, a, b, c, (19 * a + b - b // 4 - (8 * b + 13) // 25 + 15) % 30 AS h FROM y
+), ll AS (
+  SELECT y, a, h, (32 + 2 * (b % 4) + 2 * (c // 4) - h - c % 4) % 7 AS l FROM hh
 ), easter AS (
-  SELECT y, make_date(y, 3, 22) + CAST(h + l - 7 * m AS INTEGER) AS e FROM (
-    SELECT y, h, l, (a + 11 * h + 22 * l) // 451 AS m FROM (
-      SELECT y, a, h, (32 + 2 * e + 2 * i - h - k) % 7 AS l FROM (
-        SELECT y, a, b % 4 AS e, c // 4 AS i, c % 4 AS k,
-               (19 * a + b - b // 4 - (b - (b + 8) // 25 + 1) // 3 + 15) % 30 AS h
-        FROM (SELECT y, y % 19 AS a, y // 100 AS b, y % 100 AS c FROM range(1995, 2002) t(y))))))
+  SELECT y, make_date(CAST(y AS INTEGER), 3, 22) + CAST(h + l - 7 * ((a + 11 * h + 22 * l) // 451) AS INTEGER) AS e
+  FROM ll
+), easter_days AS (
+  SELECT e AS d FROM easter UNION ALL SELECT e - 2 FROM easter UNION ALL SELECT e + 1 FROM easter
 ), tagged AS (
-  SELECT i.*, CASE
+  SELECT o.*, CASE
     WHEN NOT ok THEN NULL
-    WHEN (month(d), day(d)) IN ((1,1),(7,4),(11,11),(12,25)) THEN 'holiday'
-    WHEN dayofweek(d) = 1 AND ((month(d) IN (1,2) AND (day(d) - 1) // 7 = 2)
+    WHEN month(d) * 100 + day(d) IN (101, 704, 1111, 1225) THEN 'holiday'
+    WHEN dayofweek(d) = 1 AND ((month(d) IN (1, 2) AND (day(d) - 1) // 7 = 2)
       OR (month(d) = 9 AND day(d) <= 7) OR (month(d) = 10 AND (day(d) - 1) // 7 = 1)
       OR (month(d) = 5 AND day(d) > 24)) THEN 'holiday'
     WHEN dayofweek(d) = 4 AND month(d) = 11 AND (day(d) - 1) // 7 = 3 THEN 'holiday'
-    WHEN d IN (SELECT e FROM easter UNION ALL SELECT e - 2 FROM easter UNION ALL SELECT e + 1 FROM easter)
-      THEN 'holiday'
+    WHEN d IN (SELECT d FROM easter_days) THEN 'holiday'
     WHEN dayofweek(d) IN (0, 6) THEN 'weekend'
     ELSE 'working' END AS day_type
-  FROM inside i
+  FROM o
 )
 SELECT CASE WHEN ok THEN CAST(year(d) AS VARCHAR) || '0' || CAST(quarter(d) AS VARCHAR) END AS quarter_id,
        day_type, COUNT(*) AS orders, CAST(SUM(price) AS DECIMAL(18,2)) AS revenue
