@@ -184,8 +184,13 @@ def _ranked(rules: tuple[HolidayRule, ...]) -> list[HolidayRule]:
     return sorted(rules, key=lambda r: (-r.priority, order[r]))
 
 
+def easter_offset(d: Column) -> Column:
+    """Days from Easter Sunday of the date's own year to the date."""
+    return F.datediff(d, easter_sunday(F.year(d)))
+
+
 def _country_index(d: Column, code: str, rules: tuple[HolidayRule, ...],
-                   bounds: tuple[Column, Column] | None) -> Column:
+                   bounds: tuple[Column, Column] | None, ediff: Column | None = None) -> Column:
     """1-based position in ``rules`` of the winning rule of ``code`` on ``d``.
 
     Rules of one pass are tried in list order and passes from the highest
@@ -216,7 +221,7 @@ def _country_index(d: Column, code: str, rules: tuple[HolidayRule, ...],
             terms.append(F.try_element_at(m, md))
         if easter_map:
             if ediff is None:
-                ediff = F.datediff(d, easter_sunday(F.year(d)))
+                ediff = easter_offset(d)
             m = F.create_map(*[F.lit(x) for kv in easter_map.items() for x in kv])
             terms.append(F.try_element_at(m, ediff))
         for r in singles:
@@ -227,16 +232,17 @@ def _country_index(d: Column, code: str, rules: tuple[HolidayRule, ...],
 
 
 def holiday_index(d: Column, country: str | Column, rules: tuple[HolidayRule, ...] = BUILTIN_RULES,
-                  bounds: tuple[Column, Column] | None = None) -> Column:
+                  bounds: tuple[Column, Column] | None = None, ediff: Column | None = None) -> Column:
     """1-based position in ``rules`` of the rule that wins on ``d``, or null.
 
-    ``country`` is a code or a column of codes; an unknown or null code gives null.
+    ``country`` is a code or a column of codes; an unknown or null code gives
+    null. ``ediff`` may pass a precomputed :func:`easter_offset` of ``d``.
     """
     if isinstance(country, str):
-        return _country_index(d, country, rules, bounds)
+        return _country_index(d, country, rules, bounds, ediff)
     expr = None
     for code in sorted({r.country for r in rules}):
-        branch = _country_index(d, code, rules, bounds)
+        branch = _country_index(d, code, rules, bounds, ediff)
         expr = F.when(country == code, branch) if expr is None else expr.when(country == code, branch)
     return expr if expr is not None else F.lit(None).cast("int")
 

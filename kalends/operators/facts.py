@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kalends.functions import dates as D
-from kalends.functions.holidays import BUILTIN_RULES, COUNTRIES, HolidayRule, day_type, flag_of, holiday_index, text_of
+from kalends.functions.holidays import (BUILTIN_RULES, COUNTRIES, HolidayRule, day_type, easter_offset, flag_of,
+                                       holiday_index, text_of)
 
 BLANKS = " \t\r\n"
 
@@ -25,14 +26,14 @@ def normalise_code(c: Column, allowed: tuple[str, ...] = COUNTRIES) -> Column:
 
 
 def calendar_tags(d: Column, country: str | Column, rules: tuple[HolidayRule, ...] = BUILTIN_RULES,
-                  bounds: tuple[Column, Column] | None = None) -> dict[str, Column]:
+                  bounds: tuple[Column, Column] | None = None, index: Column | None = None) -> dict[str, Column]:
     """Weekday and holiday attributes of date ``d`` in ``country``.
 
     With a country column, rows with a null code get null holiday attributes.
     With ``bounds``, dates outside ``[lo, hi]`` get null holiday attributes and
     floating rules count only dates inside the range.
     """
-    idx = holiday_index(d, country, rules, bounds)
+    idx = holiday_index(d, country, rules, bounds) if index is None else index
     known = d.isNotNull()
     if not isinstance(country, str):
         known = known & country.isNotNull()
@@ -52,9 +53,20 @@ def calendar_tags(d: Column, country: str | Column, rules: tuple[HolidayRule, ..
 
 def tag_calendar(df: DataFrame, d: Column, country: str | Column, prefix: str = "",
                  rules: tuple[HolidayRule, ...] = BUILTIN_RULES,
-                 bounds: tuple[Column, Column] | None = None) -> DataFrame:
-    """Add weekday, weekend, holiday, day-type and working-day columns."""
-    return df.withColumns({prefix + k: v for k, v in calendar_tags(d, country, rules, bounds).items()})
+                 bounds: tuple[Column, Column] | None = None, only: list[str] | None = None) -> DataFrame:
+    """Add weekday, weekend, holiday, day-type and working-day columns.
+
+    The winning-rule index is computed once in its own projection and every
+    tag reads that column, which keeps the generated code small enough for
+    whole-stage code generation (Catalyst does not merge a costly expression
+    into a projection that uses it several times).
+    """
+    staged = df.withColumn("_ediff", easter_offset(d))
+    staged = staged.withColumn("_hidx", holiday_index(d, country, rules, bounds, ediff=F.col("_ediff")))
+    tags = calendar_tags(d, country, rules, bounds, index=F.col("_hidx"))
+    if only is not None:
+        tags = {k: v for k, v in tags.items() if k in only}
+    return staged.withColumns({prefix + k: v for k, v in tags.items()}).drop("_hidx", "_ediff")
 
 
 def latest_per_key(df: DataFrame, key: list[str], order: str) -> DataFrame:

@@ -7,12 +7,12 @@ never by a fact table. That bound is what makes them safe to broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kalends.functions import dates as D
 from kalends.functions.holidays import BUILTIN_RULES, COUNTRIES, HolidayRule
-from kalends.operators.facts import calendar_tags
+from kalends.operators.facts import tag_calendar
 
 
 def country_days(spine: DataFrame, countries: tuple[str, ...] = COUNTRIES, date_col: str = "date",
@@ -20,8 +20,7 @@ def country_days(spine: DataFrame, countries: tuple[str, ...] = COUNTRIES, date_
     """Every spine date once per country, with weekday and holiday attributes."""
     both = spine.select(F.col(date_col).alias("date"),
                         F.explode(F.array(*[F.lit(c) for c in countries])).alias("country"))
-    tags = calendar_tags(F.col("date"), F.col("country"), rules)
-    return both.select("country", "date", *[v.alias(k) for k, v in tags.items()])
+    return tag_calendar(both, F.col("date"), F.col("country"), rules=rules)
 
 
 def month_working_days(days: DataFrame) -> DataFrame:
@@ -42,3 +41,58 @@ def month_working_days(days: DataFrame) -> DataFrame:
 def nth_working_day(working_dates: Column, n: int) -> Column:
     """The nth (1-based; negative counts from the end) working day of a month."""
     return F.try_element_at(working_dates, F.lit(n))
+
+
+# Largest business-day calendar (rows) joined to facts by broadcast; a larger
+# one is joined with a shuffle instead.
+BROADCAST_CALENDAR_ROWS = 2_000_000
+
+
+def years_present(df: DataFrame, date_col: Column) -> list[int]:
+    """Distinct years of a date column (at most 9999 values)."""
+    return sorted(r[0] for r in df.select(F.year(date_col).alias("y")).where(F.col("y").isNotNull())
+                  .distinct().collect())
+
+
+def business_calendar(spark, years: list[int], countries: tuple[str, ...] = COUNTRIES, steps: int = 0,
+                      rules: tuple[HolidayRule, ...] = BUILTIN_RULES) -> DataFrame:
+    """Every date of the given years and the year after each, per country, with
+    ``is_working``, ``next_working_day`` and, when ``steps > 0``,
+    ``plus_working_days`` (the date ``steps`` working days later).
+
+    Working days are numbered with a running count per country; only
+    differences inside one contiguous stretch of years are used, and every
+    lookup stays within a date's year and the next.
+    """
+    wanted = sorted({y for y in years} | {y + 1 for y in years if y < 9999})
+    year_rows = spark.createDataFrame([(y,) for y in wanted], "year INT")
+    spine = year_rows.select(F.explode(F.sequence(F.make_date("year", F.lit(1), F.lit(1)),
+                                                  F.make_date("year", F.lit(12), F.lit(31)))).alias("date"))
+    days = country_days(spine, countries, rules=rules)
+    w = Window.partitionBy("country").orderBy("date")
+    days = days.withColumn("_n", F.sum(F.col("is_working_day").cast("int")).over(
+        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    ahead = w.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    days = days.withColumn("next_working_day", F.min(F.when(F.col("is_working_day"), F.col("date"))).over(ahead))
+    if steps > 0:
+        working = days.where("is_working_day").select(F.col("country").alias("_c"), (F.col("_n") - steps).alias("_k"),
+                                                       F.col("date").alias("plus_working_days"))
+        days = days.join(working, (F.col("country") == F.col("_c")) & (F.col("_n") == F.col("_k")), "left") \
+            .drop("_c", "_k")
+    return days.drop("_n")
+
+
+def join_business_calendar(facts: DataFrame, country: Column, day: Column, calendar: DataFrame,
+                           years: list[int], columns: list[str]) -> DataFrame:
+    """Left-join calendar columns to facts on (country, date).
+
+    The calendar's size is known before it is built (days of its years times
+    countries); below :data:`BROADCAST_CALENDAR_ROWS` it is broadcast and the
+    facts are not shuffled, above it a shuffle join is used.
+    """
+    side = calendar.select(F.col("country").alias("_bc_country"), F.col("date").alias("_bc_date"), *columns)
+    rows = 366 * 2 * len(years) * len(COUNTRIES)
+    if rows <= BROADCAST_CALENDAR_ROWS:
+        side = F.broadcast(side)
+    joined = facts.join(side, (country == F.col("_bc_country")) & (day == F.col("_bc_date")), "left")
+    return joined.drop("_bc_country", "_bc_date")

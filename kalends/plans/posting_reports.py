@@ -26,10 +26,11 @@ from kalends.functions import dates as D
 from kalends.functions.holidays import COUNTRIES
 from kalends.functions.workdays import add_working_days, holiday_years, next_working_day, with_working_day_index
 from kalends.operators import attributes as A
-from kalends.operators.facts import calendar_tags, latest_per_key, normalise_code, rollup_by_period
+from kalends.operators.facts import latest_per_key, normalise_code, rollup_by_period, tag_calendar
 from kalends.operators.keys import assign_keys
 from kalends.operators.spine import whole_years_spine, year_bounds
-from kalends.operators.workday_tables import country_days, month_working_days, nth_working_day
+from kalends.operators.workday_tables import (business_calendar, country_days, join_business_calendar,
+                                              month_working_days, nth_working_day, years_present)
 from kalends.sources.tables import read_table
 
 # The reporting range of the daily series: every day from the first to the last.
@@ -56,7 +57,7 @@ def current(df: DataFrame, cols: list[str]) -> DataFrame:
 def tagged(df: DataFrame) -> DataFrame:
     """Add code, booking date and the calendar attributes of the booking day."""
     df = with_code(df)
-    return df.withColumns(calendar_tags(F.col("booking_date"), F.col("code")))
+    return tag_calendar(df, F.col("booking_date"), F.col("code"))
 
 
 def current_tagged(spark: SparkSession, folder: str, cols: list[str]) -> DataFrame:
@@ -96,13 +97,18 @@ def hierarchy_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def next_working_value_date(spark: SparkSession, folder: str) -> DataFrame:
-    """Each current posting's value date rolled forward to a working day."""
+    """Each current posting's value date rolled forward to a working day.
+
+    The roll is looked up in a business-day calendar of the value dates' years
+    (one broadcast hash join, sized before it is built).
+    """
     cur = with_code(current(postings(spark, folder), ["calendar", "booking_ts", "value_date"]))
-    adj = next_working_day(F.col("value_date"), F.col("code"))
-    adj = F.when(F.col("code").isNotNull(), adj)
-    return cur.select("posting_id", "code", "value_date", adj.alias("adjusted_value_date")).withColumn(
-        "rolled", F.when(F.col("adjusted_value_date").isNotNull(),
-                         F.col("adjusted_value_date") != F.col("value_date")))
+    years = years_present(postings(spark, folder), F.col("value_date"))
+    cal = business_calendar(spark, years)
+    out = join_business_calendar(cur, F.col("code"), F.col("value_date"), cal, years, ["next_working_day"])
+    return out.select("posting_id", "code", "value_date", F.col("next_working_day").alias("adjusted_value_date")) \
+        .withColumn("rolled", F.when(F.col("adjusted_value_date").isNotNull(),
+                                     F.col("adjusted_value_date") != F.col("value_date")))
 
 
 DUE_DAYS = 5
@@ -111,8 +117,10 @@ DUE_DAYS = 5
 def due_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Each current posting's due date, five working days after its booking day."""
     cur = with_code(current(postings(spark, folder), ["calendar", "booking_ts"]))
-    due = F.when(F.col("code").isNotNull(), add_working_days(F.col("booking_date"), DUE_DAYS, F.col("code")))
-    return cur.select("posting_id", "code", "booking_date", due.alias("due_date"))
+    years = years_present(postings(spark, folder), D.utc_date(F.col("booking_ts")))
+    cal = business_calendar(spark, years, steps=DUE_DAYS)
+    out = join_business_calendar(cur, F.col("code"), F.col("booking_date"), cal, years, ["plus_working_days"])
+    return out.select("posting_id", "code", "booking_date", F.col("plus_working_days").alias("due_date"))
 
 
 LAG_FIRST, LAG_LAST = dt.date(1900, 1, 1), dt.date(2099, 12, 31)
@@ -133,7 +141,7 @@ def value_date_lag(spark: SparkSession, folder: str) -> DataFrame:
 def working_day_of_month(spark: SparkSession, folder: str) -> DataFrame:
     """Position of each current posting's booking day among its month's working days."""
     cur = with_code(current(postings(spark, folder), ["calendar", "booking_ts"]))
-    cur = cur.withColumns(calendar_tags(F.col("booking_date"), F.col("code")))
+    cur = tag_calendar(cur, F.col("booking_date"), F.col("code"), only=["is_working_day"])
     years = holiday_years(spark, COUNTRIES)
     cur = cur.withColumns({"_prev_end": F.date_sub(F.trunc("booking_date", "month"), 1),
                            "_end": F.last_day("booking_date")})

@@ -16,7 +16,7 @@ from kalends.functions import dates as D
 from kalends.functions.workdays import holiday_years, with_working_day_index
 from kalends.operators import attributes as A
 from kalends.operators.dimension import date_dimension
-from kalends.operators.facts import calendar_tags, enrich_with_calendar
+from kalends.operators.facts import enrich_with_calendar, tag_calendar
 from kalends.operators.spine import range_end
 from kalends.sources.tables import read_table
 
@@ -81,11 +81,10 @@ def orders_day_type_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
     orders = read_table(spark, folder, "orders")
     lo, hi = _trade_bounds()
     d = D.calendar_date(orders, "o_orderdate")
-    tags = calendar_tags(d, TRADE_COUNTRY, bounds=(lo, hi))
-    inside = (d >= lo) & (d <= hi)
-    keyed = orders.select(F.when(inside, D.quarter_id(d)).alias("quarter_id"),
-                          tags["day_type"].alias("day_type"),
-                          F.col("o_totalprice").cast("decimal(18,2)").alias("price"))
+    days = orders.select(d.alias("_d"), F.col("o_totalprice").cast("decimal(18,2)").alias("price"))
+    tagged = tag_calendar(days, F.col("_d"), TRADE_COUNTRY, bounds=(lo, hi), only=["day_type"])
+    inside = (F.col("_d") >= lo) & (F.col("_d") <= hi)
+    keyed = tagged.select(F.when(inside, D.quarter_id(F.col("_d"))).alias("quarter_id"), "day_type", "price")
     return keyed.groupBy("quarter_id", "day_type").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("price").cast("decimal(18,2)").alias("revenue"))
 
@@ -161,10 +160,10 @@ def lineitem_ship_day_type(spark: SparkSession, folder: str) -> DataFrame:
     lines = read_table(spark, folder, "lineitem")
     lo, hi = _trade_bounds()
     d = D.calendar_date(lines, "l_shipdate")
-    inside = (d >= lo) & (d <= hi)
-    tags = calendar_tags(d, TRADE_COUNTRY, bounds=(lo, hi))
-    keyed = lines.select(F.when(inside, F.year(d)).alias("year"), tags["day_type"].alias("day_type"),
-                         (F.col("l_extendedprice") * (1 - F.col("l_discount"))).alias("net"))
+    days = lines.select(d.alias("_d"), (F.col("l_extendedprice") * (1 - F.col("l_discount"))).alias("net"))
+    tagged = tag_calendar(days, F.col("_d"), TRADE_COUNTRY, bounds=(lo, hi), only=["day_type"])
+    inside = (F.col("_d") >= lo) & (F.col("_d") <= hi)
+    keyed = tagged.select(F.when(inside, F.year(F.col("_d"))).alias("year"), "day_type", "net")
     return keyed.groupBy("year", "day_type").agg(F.count(F.lit(1)).alias("lines"),
                                                  F.sum("net").alias("net_revenue"))
 
@@ -203,5 +202,5 @@ def events_by_day_type(spark: SparkSession, folder: str) -> DataFrame:
              .agg(F.count(F.lit(1)).alias("events"), F.count_distinct("user_id").alias("users"),
                   F.sum("value").alias("value")))
     both = daily.select("*", F.explode(F.array(F.lit("ITA"), F.lit("USA"))).alias("country"))
-    tags = calendar_tags(F.col("event_date"), F.col("country"))
-    return both.select("country", "event_date", tags["day_type"].alias("day_type"), "events", "users", "value")
+    tagged = tag_calendar(both, F.col("event_date"), F.col("country"), only=["day_type"])
+    return tagged.select("country", "event_date", "day_type", "events", "users", "value")

@@ -16,6 +16,9 @@ _DEFAULT_CONF = {
     "spark.sql.ansi.enabled": "true",
     "spark.driver.memory": "8g",
     "spark.ui.showConsoleProgress": "false",
+    # Calendar expressions generate long methods; let the JIT compile them.
+    "spark.driver.extraJavaOptions": "-XX:-DontCompileHugeMethods",
+    "spark.executor.extraJavaOptions": "-XX:-DontCompileHugeMethods",
 }
 
 

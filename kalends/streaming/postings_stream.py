@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kalends.functions import dates as D
-from kalends.operators.facts import BLANKS, calendar_tags, latest_per_key, normalise_code
+from kalends.operators.facts import BLANKS, normalise_code, tag_calendar
 from kalends.session import fs_exists, fs_write_text, work_path
 from kalends.sources.current_table import merge_latest, read_current
 from kalends.sources.publish import run_token
@@ -48,12 +48,9 @@ def _run(query_writer) -> None:
 
 def tag_postings(df: DataFrame) -> DataFrame:
     """The tagging projection of the postings feed (row by row)."""
-    code = normalise_code(F.col("calendar"))
-    day = D.utc_date(F.col("booking_ts"))
-    tags = calendar_tags(day, code)
-    return df.select("posting_id", "revision", code.alias("code"), day.alias("booking_date"),
-                     *[tags[k].alias(k) for k in ("weekday", "is_weekend", "is_holiday", "holiday_text",
-                                                  "day_type", "is_working_day")])
+    base = df.select("posting_id", "revision", normalise_code(F.col("calendar")).alias("code"),
+                     D.utc_date(F.col("booking_ts")).alias("booking_date"))
+    return tag_calendar(base, F.col("booking_date"), F.col("code"))
 
 
 def stream_postings_tagging(spark: SparkSession, folder: str) -> DataFrame:
@@ -185,8 +182,8 @@ def stream_events_day_type_counts(spark: SparkSession, folder: str) -> DataFrame
     partials = spark.read.parquet(root + "/partials")
     daily = partials.groupBy("event_date").agg(F.sum("events").cast("long").alias("events"),
                                                F.count_distinct("user_id").alias("users"))
-    tags = calendar_tags(F.col("event_date"), "USA")
-    return daily.select("event_date", tags["day_type"].alias("day_type"), "events", "users")
+    return tag_calendar(daily, F.col("event_date"), "USA", only=["day_type"]).select(
+        "event_date", "day_type", "events", "users")
 
 
 # ------------------------------------------------------------------ batch ingestion
