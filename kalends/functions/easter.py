@@ -23,3 +23,4 @@ def easter_sunday(year: Column) -> Column:
     l_ = F.pmod(32 + 2 * F.pmod(b, F.lit(4)) + 2 * idiv(c, 4) - h - F.pmod(c, F.lit(4)), F.lit(7))
     m = F.when(a + 11 * h + 22 * l_ >= 451, F.lit(1)).otherwise(F.lit(0))
     return F.date_add(F.make_date(y, F.lit(3), F.lit(22)), (h + l_ - 7 * m).cast("int"))
+

@@ -189,46 +189,26 @@ def easter_offset(d: Column) -> Column:
     return F.datediff(d, easter_sunday(F.year(d)))
 
 
-def _country_index(d: Column, code: str, rules: tuple[HolidayRule, ...],
-                   bounds: tuple[Column, Column] | None, ediff: Column | None = None) -> Column:
-    """1-based position in ``rules`` of the winning rule of ``code`` on ``d``.
-
-    Rules of one pass are tried in list order and passes from the highest
-    priority down. Fixed rules of a pass share one map lookup on month and day,
-    and Easter rules with small offsets share one Easter computation, which
-    keeps the expression small enough to nest inside lambdas.
-    """
+def _pass_parts(code: str, prio: int, rules: tuple[HolidayRule, ...]):
+    """Fixed-rule map, Easter-rule map and other rules of one country and pass."""
     position = {r: i + 1 for i, r in enumerate(rules)}
-    own = rules_for(code, rules)
-    passes = sorted({r.priority for r in own}, reverse=True)
-    md = F.month(d) * 100 + F.dayofmonth(d)
-    ediff = None
-    terms = []
-    for prio in passes:
-        members = [r for r in own if r.priority == prio]
-        fixed_map: dict[int, int] = {}
-        easter_map: dict[int, int] = {}
-        singles = []
-        for r in members:
-            if r.kind == "fixed":
-                fixed_map.setdefault(r.month * 100 + r.day, position[r])
-            elif r.kind == "easter" and abs(r.offset_days) < 60:
-                easter_map.setdefault(r.offset_days, position[r])
-            else:
-                singles.append(r)
-        if fixed_map:
-            m = F.create_map(*[F.lit(x) for kv in fixed_map.items() for x in kv])
-            terms.append(F.try_element_at(m, md))
-        if easter_map:
-            if ediff is None:
-                ediff = easter_offset(d)
-            m = F.create_map(*[F.lit(x) for kv in easter_map.items() for x in kv])
-            terms.append(F.try_element_at(m, ediff))
-        for r in singles:
-            terms.append(F.when(rule_hits(r, d, rules, bounds), F.lit(position[r])))
-    if not terms:
-        return F.lit(None).cast("int")
-    return F.coalesce(*terms) if len(terms) > 1 else terms[0]
+    fixed_map: dict[int, int] = {}
+    easter_map: dict[int, int] = {}
+    singles = []
+    for r in rules_for(code, rules):
+        if r.priority != prio:
+            continue
+        if r.kind == "fixed":
+            fixed_map.setdefault(r.month * 100 + r.day, position[r])
+        elif r.kind == "easter" and abs(r.offset_days) < 60:
+            easter_map.setdefault(r.offset_days, position[r])
+        else:
+            singles.append(r)
+    return fixed_map, easter_map, singles
+
+
+def _lit_map(values: dict[int, int]) -> Column:
+    return F.create_map(*[F.lit(x) for kv in values.items() for x in kv])
 
 
 def holiday_index(d: Column, country: str | Column, rules: tuple[HolidayRule, ...] = BUILTIN_RULES,
@@ -236,15 +216,49 @@ def holiday_index(d: Column, country: str | Column, rules: tuple[HolidayRule, ..
     """1-based position in ``rules`` of the rule that wins on ``d``, or null.
 
     ``country`` is a code or a column of codes; an unknown or null code gives
-    null. ``ediff`` may pass a precomputed :func:`easter_offset` of ``d``.
+    null. Passes are tried from the highest priority down; within a pass,
+    fixed rules (one map lookup on month and day), Easter rules (one map
+    lookup on the day's offset from Easter) and then the other rules in list
+    order. With a country column the per-country maps are chosen by a CASE but
+    looked up with one key, so the Easter computation appears once in the
+    expression. ``ediff`` may pass a precomputed :func:`easter_offset` of ``d``.
     """
-    if isinstance(country, str):
-        return _country_index(d, country, rules, bounds, ediff)
-    expr = None
-    for code in sorted({r.country for r in rules}):
-        branch = _country_index(d, code, rules, bounds, ediff)
-        expr = F.when(country == code, branch) if expr is None else expr.when(country == code, branch)
-    return expr if expr is not None else F.lit(None).cast("int")
+    position = {r: i + 1 for i, r in enumerate(rules)}
+    codes = [country] if isinstance(country, str) else sorted({r.country for r in rules})
+    passes = sorted({r.priority for r in rules if r.country in codes}, reverse=True)
+    md = F.month(d) * 100 + F.dayofmonth(d)
+    if ediff is None and any(_pass_parts(c, p, rules)[1] for c in codes for p in passes):
+        ediff = easter_offset(d)
+
+    def choose(maps: dict[str, dict[int, int]]) -> Column | None:
+        present = {c: m for c, m in maps.items() if m}
+        if not present:
+            return None
+        if isinstance(country, str):
+            return _lit_map(present[country])
+        expr = None
+        for c, m in present.items():
+            expr = F.when(country == c, _lit_map(m)) if expr is None else expr.when(country == c, _lit_map(m))
+        return expr
+
+    terms = []
+    for prio in passes:
+        parts = {c: _pass_parts(c, prio, rules) for c in codes}
+        fixed = choose({c: p[0] for c, p in parts.items()})
+        if fixed is not None:
+            terms.append(F.try_element_at(fixed, md))
+        easter = choose({c: p[1] for c, p in parts.items()})
+        if easter is not None:
+            terms.append(F.try_element_at(easter, ediff))
+        for c, p in parts.items():
+            for r in p[2]:
+                hit = rule_hits(r, d, rules, bounds)
+                if not isinstance(country, str):
+                    hit = (country == c) & hit
+                terms.append(F.when(hit, F.lit(position[r])))
+    if not terms:
+        return F.lit(None).cast("int")
+    return F.coalesce(*terms) if len(terms) > 1 else terms[0]
 
 
 def _pick(values: list, index: Column) -> Column:

@@ -131,6 +131,22 @@ def _stays_in_year(rule: HolidayRule, rules: tuple[HolidayRule, ...]) -> bool:
     return False
 
 
+_YEARS_CACHE: dict = {}
+
+
+def shared_holiday_years(spark: SparkSession, countries: tuple[str, ...],
+                         rules: tuple[HolidayRule, ...] = BUILTIN_RULES) -> DataFrame:
+    """:func:`holiday_years` built once per session and kept as a checkpoint
+    in the shared folder (it depends only on the rules, not on any data)."""
+    from kalends.session import shared_dir
+
+    key = (id(spark), tuple(countries), rules)
+    if key not in _YEARS_CACHE:
+        shared_dir(spark)
+        _YEARS_CACHE[key] = holiday_years(spark, countries, rules).checkpoint(eager=True)
+    return _YEARS_CACHE[key]
+
+
 def with_working_day_index(df: DataFrame, date_col: str, country_col: str, out_col: str,
                            years: DataFrame) -> DataFrame:
     """Add ``out_col``: the number of working days up to and including the date.

@@ -9,6 +9,8 @@ in one task.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -61,12 +63,38 @@ def tag_calendar(df: DataFrame, d: Column, country: str | Column, prefix: str =
     whole-stage code generation (Catalyst does not merge a costly expression
     into a projection that uses it several times).
     """
-    staged = df.withColumn("_ediff", easter_offset(d))
-    staged = staged.withColumn("_hidx", holiday_index(d, country, rules, bounds, ediff=F.col("_ediff")))
-    tags = calendar_tags(d, country, rules, bounds, index=F.col("_hidx"))
+    staged = df.withColumn("_tag_d", d)
+    code = country
+    if not isinstance(country, str):
+        staged = staged.withColumn("_tag_c", country)
+        code = None
+    lit_bounds = None
+    if bounds is not None and all(isinstance(b, dt.date) for b in bounds):
+        lit_bounds = tuple(bounds)
+    key = (id(df.sparkSession), code, rules, lit_bounds, bounds is None)
+    built = _TAG_CACHE.get(key) if (bounds is None or lit_bounds is not None) else None
+    if built is None:
+        day = F.col("_tag_d")
+        where = F.col("_tag_c") if code is None else code
+        if bounds is None:
+            col_bounds = None
+        else:
+            col_bounds = tuple(F.lit(b) if isinstance(b, dt.date) else b for b in bounds)
+        built = (holiday_index(day, where, rules, col_bounds),
+                 calendar_tags(day, where, rules, col_bounds, index=F.col("_hidx")))
+        if bounds is None or lit_bounds is not None:
+            _TAG_CACHE[key] = built
+    index, tags = built
+    staged = staged.withColumn("_hidx", index)
     if only is not None:
         tags = {k: v for k, v in tags.items() if k in only}
-    return staged.withColumns({prefix + k: v for k, v in tags.items()}).drop("_hidx", "_ediff")
+    return (staged.withColumns({prefix + k: v for k, v in tags.items()})
+            .drop("_hidx", "_tag_d", "_tag_c"))
+
+
+# Built tag expressions per session and calendar: they only reference the
+# staged columns, so they can be reused by every DataFrame of the session.
+_TAG_CACHE: dict = {}
 
 
 def latest_per_key(df: DataFrame, key: list[str], order: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from kalends.functions import dates as D
 from kalends.functions.holidays import COUNTRIES
-from kalends.functions.workdays import add_working_days, holiday_years, next_working_day, with_working_day_index
+from kalends.functions.workdays import shared_holiday_years, with_working_day_index
 from kalends.operators import attributes as A
 from kalends.operators.facts import latest_per_key, normalise_code, rollup_by_period, tag_calendar
 from kalends.operators.keys import assign_keys
@@ -129,7 +129,7 @@ LAG_FIRST, LAG_LAST = dt.date(1900, 1, 1), dt.date(2099, 12, 31)
 def value_date_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Working days from each current posting's booking day to its value date."""
     cur = with_code(current(postings(spark, folder), ["calendar", "booking_ts", "value_date"]))
-    years = holiday_years(spark, COUNTRIES)
+    years = shared_holiday_years(spark, COUNTRIES)
     ok = F.col("value_date").between(F.lit(LAG_FIRST), F.lit(LAG_LAST)) & F.col("code").isNotNull()
     cur = cur.withColumn("_vd", F.when(ok, F.col("value_date")))
     cur = with_working_day_index(cur, "booking_date", "code", "_ib", years)
@@ -142,7 +142,7 @@ def working_day_of_month(spark: SparkSession, folder: str) -> DataFrame:
     """Position of each current posting's booking day among its month's working days."""
     cur = with_code(current(postings(spark, folder), ["calendar", "booking_ts"]))
     cur = tag_calendar(cur, F.col("booking_date"), F.col("code"), only=["is_working_day"])
-    years = holiday_years(spark, COUNTRIES)
+    years = shared_holiday_years(spark, COUNTRIES)
     cur = cur.withColumns({"_prev_end": F.date_sub(F.trunc("booking_date", "month"), 1),
                            "_end": F.last_day("booking_date")})
     cur = with_working_day_index(cur, "booking_date", "code", "_i", years)
@@ -319,7 +319,7 @@ def posting_delay_working_days(spark: SparkSession, folder: str) -> DataFrame:
     df = with_code(postings(spark, folder).select("posting_id", "revision", "calendar", "booking_ts", "sent_at")
                    .dropDuplicates(["posting_id", "revision"]))
     df = df.where(F.col("code").isNotNull()).withColumn("_sent", D.utc_date(F.col("sent_at")))
-    years = holiday_years(spark, COUNTRIES)
+    years = shared_holiday_years(spark, COUNTRIES)
     df = with_working_day_index(df, "booking_date", "code", "_ib", years)
     df = with_working_day_index(df, "_sent", "code", "_is", years)
     delay = F.greatest(F.col("_is") - F.col("_ib"), F.lit(0))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kalends.functions import dates as D
-from kalends.functions.workdays import holiday_years, with_working_day_index
+from kalends.functions.workdays import shared_holiday_years, with_working_day_index
 from kalends.operators import attributes as A
 from kalends.operators.dimension import date_dimension
 from kalends.operators.facts import enrich_with_calendar, tag_calendar
@@ -25,6 +25,10 @@ TRADE_YEARS = 7
 TRADE_COUNTRY = "USA"
 
 
+def _trade_dates() -> tuple[dt.date, dt.date]:
+    return TRADE_START, range_end(TRADE_START, TRADE_YEARS)
+
+
 def _trade_bounds():
     last = range_end(TRADE_START, TRADE_YEARS)
     return F.lit(TRADE_START), F.lit(last)
@@ -82,7 +86,7 @@ def orders_day_type_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
     lo, hi = _trade_bounds()
     d = D.calendar_date(orders, "o_orderdate")
     days = orders.select(d.alias("_d"), F.col("o_totalprice").cast("decimal(18,2)").alias("price"))
-    tagged = tag_calendar(days, F.col("_d"), TRADE_COUNTRY, bounds=(lo, hi), only=["day_type"])
+    tagged = tag_calendar(days, F.col("_d"), TRADE_COUNTRY, bounds=_trade_dates(), only=["day_type"])
     inside = (F.col("_d") >= lo) & (F.col("_d") <= hi)
     keyed = tagged.select(F.when(inside, D.quarter_id(F.col("_d"))).alias("quarter_id"), "day_type", "price")
     return keyed.groupBy("quarter_id", "day_type").agg(
@@ -161,7 +165,7 @@ def lineitem_ship_day_type(spark: SparkSession, folder: str) -> DataFrame:
     lo, hi = _trade_bounds()
     d = D.calendar_date(lines, "l_shipdate")
     days = lines.select(d.alias("_d"), (F.col("l_extendedprice") * (1 - F.col("l_discount"))).alias("net"))
-    tagged = tag_calendar(days, F.col("_d"), TRADE_COUNTRY, bounds=(lo, hi), only=["day_type"])
+    tagged = tag_calendar(days, F.col("_d"), TRADE_COUNTRY, bounds=_trade_dates(), only=["day_type"])
     inside = (F.col("_d") >= lo) & (F.col("_d") <= hi)
     keyed = tagged.select(F.when(inside, F.year(F.col("_d"))).alias("year"), "day_type", "net")
     return keyed.groupBy("year", "day_type").agg(F.count(F.lit(1)).alias("lines"),
@@ -182,7 +186,7 @@ def order_to_ship_working_days(spark: SparkSession, folder: str) -> DataFrame:
                                   D.calendar_date(orders, "o_orderdate").alias("order_date")),
                     "l_orderkey", "inner")
               .withColumn("_c", F.lit(TRADE_COUNTRY)))
-    years = holiday_years(spark, (TRADE_COUNTRY,))
+    years = shared_holiday_years(spark, (TRADE_COUNTRY,))
     joined = with_working_day_index(joined, "order_date", "_c", "_io", years)
     joined = with_working_day_index(joined, "ship_date", "_c", "_is", years)
     return joined.select("l_orderkey", "l_linenumber", "order_date", "ship_date",
