@@ -202,6 +202,7 @@ def events_by_day_type(spark: SparkSession, folder: str) -> DataFrame:
     """
     events = read_table(spark, folder, "events")
     daily = (events.select(D.calendar_date(events, "ts").alias("event_date"), "user_id", "value")
+             .where(F.col("event_date").isNotNull())
              .groupBy("event_date")
              .agg(F.count(F.lit(1)).alias("events"), F.count_distinct("user_id").alias("users"),
                   F.sum("value").alias("value")))

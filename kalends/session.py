@@ -73,6 +73,14 @@ def fs_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def fs_is_dir(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is an existing folder."""
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
 def fs_list(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly below a folder (empty if it is absent)."""
     jvm = spark._jvm

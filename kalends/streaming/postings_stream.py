@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kalends.functions import dates as D
 from kalends.operators.facts import BLANKS, normalise_code, tag_calendar
-from kalends.session import fs_exists, fs_write_text, work_path
+from kalends.session import fs_exists, fs_is_dir, fs_write_text, work_path
 from kalends.sources.current_table import merge_latest, read_current
 from kalends.sources.publish import run_token
 from kalends.sources.tables import EVENTS_SCHEMA, POSTINGS_SCHEMA, read_table, table_path
@@ -22,15 +22,23 @@ from kalends.sources.tables import EVENTS_SCHEMA, POSTINGS_SCHEMA, read_table, t
 CURRENT_COLUMNS = ["posting_id", "revision", "account_id", "calendar", "booking_ts", "value_date", "amount",
                    "sent_at"]
 LATE_AFTER_HOURS = 48
+# How far files may arrive out of sent_at order before the deduplicating
+# stream treats a row as late; state older than this is dropped.
+DEDUPE_DELAY = "24 hours"
 AMOUNT = "decimal(18,2)"
 
 
 def _stream(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
-    """A file stream over the Parquet files of table ``name`` in ``folder``,
-    one file per micro-batch, in file order."""
-    leaf = table_path(folder, name).rsplit("/", 1)[1]
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
-            .option("pathGlobFilter", leaf).parquet(folder))
+    """A file stream over table ``name`` in ``folder``, one file per micro-batch.
+
+    The table is either a folder of Parquet files (a live feed) or a single
+    file; files are taken in the order the file source lists them.
+    """
+    path = table_path(folder, name)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+    if fs_is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", path.rsplit("/", 1)[1]).parquet(folder)
 
 
 def _root(spark: SparkSession, job: str, folder: str) -> str:
@@ -72,7 +80,7 @@ def stream_dedupe_postings(spark: SparkSession, folder: str) -> DataFrame:
     """
     root = _root(spark, "dedupe", folder)
     s = _stream(spark, folder, "postings", POSTINGS_SCHEMA).select(*CURRENT_COLUMNS)
-    unique = s.withWatermark("sent_at", "1 hour").dropDuplicates(["posting_id", "revision", "sent_at"])
+    unique = s.withWatermark("sent_at", DEDUPE_DELAY).dropDuplicates(["posting_id", "revision", "sent_at"])
     _run(unique.writeStream.format("parquet").option("path", root + "/out")
          .option("checkpointLocation", root + "/checkpoint").outputMode("append"))
     return spark.read.parquet(root + "/out")
