@@ -252,3 +252,38 @@ def custom_rule_holidays(spark: SparkSession, folder: str) -> DataFrame:
 
 def usa_holiday_text(d):
     return holiday_text(d, "USA")
+
+
+# DuckDB statements of the generated calendar tables (Easter by the same
+# published Gregorian algorithm, written out in SQL).
+DATE_SPINE_SQL = """
+WITH b AS (SELECT min(year(timezone('UTC', booking_ts))) AS y0, max(year(timezone('UTC', booking_ts))) AS y1
+           FROM postings)
+SELECT CAST(g.d AS DATE) AS date
+FROM b, generate_series(make_date(b.y0, 1, 1), make_date(b.y1, 12, 31), INTERVAL 1 DAY) AS g(d)
+"""
+
+EASTER_HOLIDAYS_SQL = """
+WITH y AS (SELECT DISTINCT CAST(year(value_date) AS INTEGER) AS y FROM postings WHERE value_date IS NOT NULL),
+h AS (SELECT y, y % 19 AS a, y // 100 AS b, y % 100 AS c,
+             (19 * (y % 19) + y // 100 - (y // 100) // 4 - (8 * (y // 100) + 13) // 25 + 15) % 30 AS h FROM y),
+l AS (SELECT y, a, h, (32 + 2 * (b % 4) + 2 * (c // 4) - h - c % 4) % 7 AS l FROM h),
+e AS (SELECT y, make_date(y, 3, 22) + CAST(h + l - 7 * ((a + 11 * h + 22 * l) // 451) AS INTEGER) AS e FROM l)
+SELECT y AS year, 'Good Friday' AS holiday_name, CAST(e - 2 AS DATE) AS date FROM e
+UNION ALL SELECT y, 'Easter Sunday', CAST(e AS DATE) FROM e
+UNION ALL SELECT y, 'Easter Monday', CAST(e + 1 AS DATE) FROM e
+"""
+
+FIXED_HOLIDAYS_SQL = """
+WITH b AS (SELECT min(year(timezone('UTC', booking_ts))) AS y0, max(year(timezone('UTC', booking_ts))) AS y1
+           FROM postings),
+years AS (SELECT CAST(r.range AS INTEGER) AS y FROM b, range(b.y0, b.y1 + 1) r),
+rules(country, m, d, holiday_text) AS (VALUES
+  ('ITA', 1, 1, 'New Year Day'), ('ITA', 1, 6, 'Epiphany'), ('ITA', 4, 25, 'Liberation Day'),
+  ('ITA', 5, 1, 'Labour Day'), ('ITA', 6, 2, 'Republic Day'), ('ITA', 8, 15, 'Assumption of the Virgin Mary Day'),
+  ('ITA', 11, 1, 'All Saints Day'), ('ITA', 12, 8, 'Immaculate Conception Day'), ('ITA', 12, 25, 'Christmas Day'),
+  ('ITA', 12, 26, 'Saint Stephen Day'), ('USA', 1, 1, 'New Year Day'), ('USA', 7, 4, 'Independence Day'),
+  ('USA', 11, 11, 'Veterans Day'), ('USA', 12, 25, 'Christmas Day'))
+SELECT country, make_date(y, m, d) AS date, holiday_text, TRUE AS is_holiday, 1 AS priority
+FROM years JOIN rules ON TRUE
+"""

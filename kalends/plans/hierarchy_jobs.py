@@ -153,8 +153,8 @@ def check_columns(spark, folder):
 def hierarchy_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every failed check of every published row; offending rows are quarantined."""
     levels = read_levels(spark, folder)
-    report = C.integrity_report(levels)
     out = work_path(spark, "quarantine", "hierarchy", run_token(folder))
+    report = C.integrity_report(levels).checkpoint(eager=True)
     offending = H.unify(levels).join(report.select("level", "key", "check"), ["level", "key"], "inner")
     offending.write.mode("overwrite").parquet(out)
     return report
@@ -251,3 +251,43 @@ def replay_calendar_requests(spark: SparkSession, folder: str) -> DataFrame:
     folder_out = publish_levels(spark, root + "/runs", levels, run_token(folder, "replay"),
                                 {r["level"]: int(r["hw"]) for r in last})
     return H.unify(read_run(spark, folder_out))
+
+
+# DuckDB statements of the reports over the published levels.
+YEAR_LEVEL_SQL = """
+SELECT DISTINCT strftime(timezone('UTC', booking_ts), '%Y') AS id, strftime(timezone('UTC', booking_ts), '%Y') AS name
+FROM postings
+"""
+
+WEEKDAY_NAMES_SQL = """
+SELECT key, weekday, CASE weekday WHEN 1 THEN 'Sunday' WHEN 2 THEN 'Monday' WHEN 3 THEN 'Tuesday'
+  WHEN 4 THEN 'Wednesday' WHEN 5 THEN 'Thursday' WHEN 6 THEN 'Friday' WHEN 7 THEN 'Saturday' END AS weekday_name
+FROM cal_day
+"""
+
+HIGH_WATER_MARKS_SQL = """
+SELECT 'year' AS level, COUNT(*) AS rows, COUNT(DISTINCT id) AS distinct_ids, max(key) AS high_water FROM cal_year
+UNION ALL SELECT 'half', COUNT(*), COUNT(DISTINCT id), max(key) FROM cal_half
+UNION ALL SELECT 'quarter', COUNT(*), COUNT(DISTINCT id), max(key) FROM cal_quarter
+UNION ALL SELECT 'month', COUNT(*), COUNT(DISTINCT id), max(key) FROM cal_month
+UNION ALL SELECT 'week', COUNT(*), COUNT(DISTINCT id), max(key) FROM cal_week
+UNION ALL SELECT 'day', COUNT(*), COUNT(DISTINCT id), max(key) FROM cal_day
+"""
+
+CHECK_FOREIGN_KEYS_SQL = """
+SELECT 'half' AS level, c.key, c.id, c.year AS parent_key FROM cal_half c
+  WHERE NOT EXISTS (SELECT 1 FROM cal_year p WHERE p.key = c.year)
+UNION ALL SELECT 'quarter', c.key, c.id, c.half FROM cal_quarter c
+  WHERE NOT EXISTS (SELECT 1 FROM cal_half p WHERE p.key = c.half)
+UNION ALL SELECT 'month', c.key, c.id, c.quarter FROM cal_month c
+  WHERE NOT EXISTS (SELECT 1 FROM cal_quarter p WHERE p.key = c.quarter)
+UNION ALL SELECT 'week', c.key, c.id, c.month FROM cal_week c
+  WHERE NOT EXISTS (SELECT 1 FROM cal_month p WHERE p.key = c.month)
+UNION ALL SELECT 'day', c.key, c.id, c.week FROM cal_day c
+  WHERE NOT EXISTS (SELECT 1 FROM cal_week p WHERE p.key = c.week)
+"""
+
+CHECK_UNIQUE_SQL = " UNION ALL ".join(
+    f"SELECT '{lv}' AS level, '{col}' AS column_name, CAST({col} AS VARCHAR) AS value, COUNT(*) AS occurrences "
+    f"FROM cal_{lv} WHERE {col} IS NOT NULL GROUP BY {col} HAVING COUNT(*) > 1"
+    for lv in ("year", "half", "quarter", "month", "week", "day") for col in ("key", "id"))

@@ -520,3 +520,32 @@ def daily_volume_forecast(spark: SparkSession, folder: str) -> DataFrame:
     future = days.select("code", "date", "day_type", *[v.alias(k) for k, v in feats.items()])
     return _fitted(future, coefs).select("code", "date", "day_type",
                                          F.greatest(F.col("fitted"), F.lit(0.0)).alias("forecast_postings"))
+
+
+# DuckDB statements of the reports that need no holiday rules.
+CALENDAR_COVERAGE_GAPS_SQL = """
+SELECT reason, COUNT(*) AS rows, min(value_date) AS min_date, max(value_date) AS max_date FROM (
+  SELECT value_date, CASE WHEN value_date IS NULL THEN 'null' WHEN value_date < DATE '2018-01-01' THEN 'before'
+                          WHEN value_date > DATE '2025-12-31' THEN 'after' ELSE 'inside' END AS reason
+  FROM postings) GROUP BY reason
+"""
+
+POSTING_KEY_MAP_SQL = """
+SELECT posting_id, CAST(dense_rank() OVER (ORDER BY posting_id) AS BIGINT) AS posting_key
+FROM (SELECT DISTINCT posting_id FROM postings)
+"""
+
+ROLLUP_BY_PERIOD_SQL = """
+WITH cur AS (
+  SELECT CAST(timezone('UTC', booking_ts) AS DATE) AS d, amount
+  FROM (SELECT *, row_number() OVER (PARTITION BY posting_id ORDER BY revision DESC) AS rn FROM postings)
+  WHERE rn = 1
+), keyed AS (
+  SELECT strftime(d, '%Y') AS year_id, strftime(d, '%Y') || '0' || CAST(quarter(d) AS VARCHAR) AS quarter_id,
+         strftime(d, '%Y%m') AS month_id, amount FROM cur
+)
+SELECT CASE GROUPING(year_id, quarter_id, month_id) WHEN 0 THEN 'month' WHEN 1 THEN 'quarter'
+            WHEN 3 THEN 'year' ELSE 'total' END AS grouping_level,
+       year_id, quarter_id, month_id, COUNT(*) AS postings, CAST(SUM(amount) AS DECIMAL(18,2)) AS amount
+FROM keyed GROUP BY ROLLUP (year_id, quarter_id, month_id)
+"""

@@ -57,7 +57,7 @@ WITH o AS (
   SELECT e AS d FROM easter UNION ALL SELECT e - 2 FROM easter UNION ALL SELECT e + 1 FROM easter
 ), tagged AS (
   SELECT o.*, CASE
-    WHEN NOT ok THEN NULL
+    WHEN ok IS NOT TRUE THEN NULL
     WHEN month(d) * 100 + day(d) IN (101, 704, 1111, 1225) THEN 'holiday'
     WHEN dayofweek(d) = 1 AND ((month(d) IN (1, 2) AND (day(d) - 1) // 7 = 2)
       OR (month(d) = 9 AND day(d) <= 7) OR (month(d) = 10 AND (day(d) - 1) // 7 = 1)
@@ -68,7 +68,7 @@ WITH o AS (
     ELSE 'working' END AS day_type
   FROM o
 )
-SELECT CASE WHEN ok THEN CAST(year(d) AS VARCHAR) || '0' || CAST(quarter(d) AS VARCHAR) END AS quarter_id,
+SELECT CASE WHEN ok IS TRUE THEN CAST(year(d) AS VARCHAR) || '0' || CAST(quarter(d) AS VARCHAR) END AS quarter_id,
        day_type, COUNT(*) AS orders, CAST(SUM(price) AS DECIMAL(18,2)) AS revenue
 FROM tagged GROUP BY 1, 2
 """
@@ -209,3 +209,68 @@ def events_by_day_type(spark: SparkSession, folder: str) -> DataFrame:
     both = daily.select("*", F.explode(F.array(F.lit("ITA"), F.lit("USA"))).alias("country"))
     tagged = tag_calendar(both, F.col("event_date"), F.col("country"), only=["day_type"])
     return tagged.select("country", "event_date", "day_type", "events", "users", "value")
+
+
+# DuckDB statements of the order, event and line attribute reports (dayofweek
+# there counts Sunday as 0).
+DATE_PARTS_SQL = """
+SELECT o_orderkey, CAST(o_orderdate AS DATE) AS order_date, CAST(day(o_orderdate) AS INTEGER) AS day,
+       CAST(month(o_orderdate) AS INTEGER) AS month, CAST(quarter(o_orderdate) AS INTEGER) AS quarter,
+       CAST(year(o_orderdate) AS INTEGER) AS year, CAST(dayofyear(o_orderdate) AS INTEGER) AS day_of_year
+FROM orders
+"""
+
+WEEK_NUMBERS_SQL = """
+SELECT o_orderkey, CAST(o_orderdate AS DATE) AS order_date,
+       CAST((dayofyear(o_orderdate) + dayofweek(date_trunc('year', o_orderdate)) - 1) // 7 + 1 AS INTEGER)
+         AS week_of_year,
+       CAST(weekofyear(o_orderdate) AS INTEGER) AS iso_week_of_year
+FROM orders
+"""
+
+WEEKDAY_OCCURRENCE_SQL = """
+SELECT o_orderkey, CAST(o_orderdate AS DATE) AS order_date,
+       CAST((day(o_orderdate) - 1) // 7 + 1 AS INTEGER) AS dow_in_month,
+       CAST((day(last_day(CAST(o_orderdate AS DATE))) - day(o_orderdate)) // 7 + 1 AS INTEGER) AS last_dow_in_month
+FROM orders
+"""
+
+WEEK_OF_MONTH_SQL = """
+SELECT o_orderkey, CAST(o_orderdate AS DATE) AS order_date,
+       CAST((day(o_orderdate) - 1 + dayofweek(date_trunc('month', o_orderdate))) // 7 + 1 AS INTEGER) AS week_of_month
+FROM orders
+"""
+
+PERIOD_BOUNDS_SQL = """
+WITH o AS (
+  SELECT o_orderkey, CAST(o_orderdate AS DATE) AS d,
+         CAST(o_orderdate AS DATE) BETWEEN DATE '1995-03-15' AND DATE '2001-06-30' AS ok FROM orders
+)
+SELECT o_orderkey, d AS order_date,
+       CASE WHEN ok THEN least(last_day(d), DATE '2001-06-30') END AS last_day_of_month,
+       CASE WHEN ok THEN greatest(CAST(date_trunc('quarter', d) AS DATE), DATE '1995-03-15') END
+         AS first_day_of_quarter,
+       CASE WHEN ok THEN least(CAST(date_trunc('quarter', d) + INTERVAL 3 MONTH - INTERVAL 1 DAY AS DATE),
+                               DATE '2001-06-30') END AS last_day_of_quarter,
+       CASE WHEN ok THEN least(make_date(year(d), 12, 31), DATE '2001-06-30') END AS last_day_of_year
+FROM o
+"""
+
+CALENDAR_LABELS_SQL = """
+SELECT o_orderkey,
+       CASE WHEN o_orderdate IS NULL THEN NULL
+            WHEN day(o_orderdate) BETWEEN 10 AND 19 THEN 'th'
+            WHEN day(o_orderdate) % 10 = 1 THEN 'st' WHEN day(o_orderdate) % 10 = 2 THEN 'nd'
+            WHEN day(o_orderdate) % 10 = 3 THEN 'rd' ELSE 'th' END AS day_suffix,
+       strftime(o_orderdate, '%B') AS month_name,
+       CASE quarter(o_orderdate) WHEN 1 THEN 'First' WHEN 2 THEN 'Second' WHEN 3 THEN 'Third'
+            WHEN 4 THEN 'Fourth' END AS quarter_name,
+       strftime(o_orderdate, '%m%Y') AS mmyyyy, strftime(o_orderdate, '%b%Y') AS month_year
+FROM orders
+"""
+
+WEEKDAY_ATTRIBUTES_SQL = """
+SELECT event_id, ts, CAST(dayofweek(ts) + 1 AS INTEGER) AS weekday, strftime(ts, '%A') AS weekday_name,
+       dayofweek(ts) IN (0, 6) AS is_weekend
+FROM events
+"""
