@@ -49,6 +49,22 @@ def level_entries(d: Column, holiday_text: Column | None = None) -> Column:
     )
 
 
+def level_ids(d: Column) -> Column:
+    """Array of (level, id) structs: the ids of the six rows date ``d`` belongs to."""
+    y = D.year_id(d)
+    m = F.lpad(F.month(d).cast("string"), 2, "0")
+    return F.array(
+        F.struct(F.lit("year").alias("level"), y.alias("id")),
+        F.struct(F.lit("half").alias("level"), F.concat(y, F.lit("0"), D.half_of_year(d).cast("string")).alias("id")),
+        F.struct(F.lit("quarter").alias("level"), F.concat(y, F.lit("0"), F.quarter(d).cast("string")).alias("id")),
+        F.struct(F.lit("month").alias("level"), F.concat(y, m).alias("id")),
+        F.struct(F.lit("week").alias("level"),
+                 F.concat(y, m, F.lpad(D.week_of_year(d).cast("string"), 2, "0")).alias("id")),
+        F.struct(F.lit("day").alias("level"),
+                 F.concat(y, m, F.lpad(F.dayofmonth(d).cast("string"), 2, "0")).alias("id")),
+    )
+
+
 def derived_levels(dim: DataFrame, date_col: str = "date", text_col: str | None = "holiday_text") -> DataFrame:
     """Distinct hierarchy rows of a dimension: ``level, id, name, parent_id`` and day extras."""
     text = F.col(text_col) if text_col else None

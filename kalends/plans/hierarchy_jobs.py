@@ -237,10 +237,11 @@ def replay_calendar_requests(spark: SparkSession, folder: str) -> DataFrame:
     of every level after every run is written next to the published result.
     """
     checked = validate_requests(read_table(spark, folder, "calendar_requests"))
-    ok = checked.where((F.col("status") == "valid") & ~F.col("preview"))
-    order = Window.orderBy("requested_at", "run_id")
-    runs = ok.select(F.row_number().over(order).alias("seq"), "start_date", "last_date", "country",
-                     F.col("requested_at").alias("now"))
+    ok = checked.where((F.col("status") == "valid") & ~F.col("preview")).withColumn(
+        "_order", F.struct("requested_at", "run_id"))
+    seq = rank_keys(ok, "_order", high_water=0, key_col="seq")
+    runs = ok.join(seq, "_order").select(F.col("seq").cast("int").alias("seq"), "start_date", "last_date",
+                                         "country", F.col("requested_at").alias("now"))
     published = H.unify(read_levels(spark, folder))
     merged, high_water = apply_runs(published, runs)
     root = work_path(spark, "replay", run_token(folder))
