@@ -140,7 +140,7 @@ def shared_holiday_years(spark: SparkSession, countries: tuple[str, ...],
     in the shared folder (it depends only on the rules, not on any data)."""
     from kalends.session import shared_dir
 
-    key = (id(spark), tuple(countries), rules)
+    key = (spark.sparkContext.applicationId, tuple(countries), rules)
     if key not in _YEARS_CACHE:
         shared_dir(spark)
         _YEARS_CACHE[key] = holiday_years(spark, countries, rules).checkpoint(eager=True)

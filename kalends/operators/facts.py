@@ -71,7 +71,7 @@ def tag_calendar(df: DataFrame, d: Column, country: str | Column, prefix: str =
     lit_bounds = None
     if bounds is not None and all(isinstance(b, dt.date) for b in bounds):
         lit_bounds = tuple(bounds)
-    key = (id(df.sparkSession), code, rules, lit_bounds, bounds is None)
+    key = (df.sparkSession.sparkContext.applicationId, code, rules, lit_bounds, bounds is None)
     built = _TAG_CACHE.get(key) if (bounds is None or lit_bounds is not None) else None
     if built is None:
         day = F.col("_tag_d")

@@ -31,6 +31,7 @@ from kalends.operators.keys import assign_keys
 from kalends.operators.spine import whole_years_spine, year_bounds
 from kalends.operators.workday_tables import (business_calendar, country_days, join_business_calendar,
                                               month_working_days, nth_working_day, years_present)
+from kalends.session import shared_dir
 from kalends.sources.tables import read_table
 
 # The reporting range of the daily series: every day from the first to the last.
@@ -418,7 +419,11 @@ def approx_heavy_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """
     cur = current_tagged(spark, folder, ["account_id"])
     per_acct = cur.groupBy("code", "day_type", "account_id").agg(F.count(F.lit(1)).alias("_c"))
-    sizes = cur.groupBy("code", "day_type").agg(F.count(F.lit(1)).alias("_n"))
+    # Counts per account are far fewer than postings; keep them once in the
+    # shared folder so the group sizes and the filter read the same result.
+    shared_dir(spark)
+    per_acct = per_acct.checkpoint(eager=True)
+    sizes = per_acct.groupBy("code", "day_type").agg(F.sum("_c").alias("_n"))
     j = per_acct.join(F.broadcast(sizes), ["code", "day_type"])
     return j.where(F.col("_c") > HEAVY_SHARE * F.col("_n")).select(
         "code", "day_type", "account_id", F.col("_c").cast("double").alias("count_estimate"),

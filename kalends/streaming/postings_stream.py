@@ -9,6 +9,7 @@ repeating rows. Sinks are the exactly-once Parquet file sink, or a
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -227,6 +228,9 @@ def ingest_postings(spark: SparkSession, folder: str) -> DataFrame:
     rows = raw.withColumns({"_code": code, "entry_date": entry, "_reason": reason})
     root = work_path(spark, "ingest", run_token(folder))
     if not fs_exists(spark, root + "/_SEALED"):
+        # Both outputs read the parsed rows; keep them (memory, then disk) for
+        # the second write. Lost blocks are recomputed from the source.
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         rows.where(F.col("_reason").isNotNull()).drop("_code", "entry_date").withColumnRenamed("_reason", "reason") \
             .write.mode("overwrite").parquet(root + "/quarantine")
         accepted = rows.where(F.col("_reason").isNull()).select(
@@ -235,5 +239,6 @@ def ingest_postings(spark: SparkSession, folder: str) -> DataFrame:
             "amount", F.upper(F.btrim(F.col("currency"), F.lit(BLANKS))).alias("currency"), "source", "memo",
             "sent_at")
         accepted.write.mode("overwrite").parquet(root + "/accepted")
+        rows.unpersist()
         fs_write_text(spark, root + "/_SEALED", "1")
     return spark.read.parquet(root + "/accepted")
