@@ -249,3 +249,42 @@ def cascade_delete(levels: dict[str, DataFrame], level: str, predicate: Column)
         part = removed[name].select(F.lit(name).alias("level"), "key", "id")
         out = part if out is None else out.unionByName(part)
     return remaining, out
+
+
+# ------------------------------------------------------------------ one level at a time
+
+def year_level(dim: DataFrame) -> DataFrame:
+    """``(id, name)``: one row per year the dimension touches."""
+    return level_of(derived_levels(dim), "year").select("id", "name")
+
+
+def _child_level(dim: DataFrame, level: str, parent: DataFrame) -> DataFrame:
+    rows = level_of(derived_levels(dim), level)
+    attached = attach_parent(rows, parent, PARENT[level])
+    extras = DAY_EXTRAS if level == "day" else []
+    return attached.select("id", "name", PARENT[level], *extras)
+
+
+def half_level(dim: DataFrame, year: DataFrame) -> DataFrame:
+    """``(id, name, year)``: half-years attached to the key of their year row."""
+    return _child_level(dim, "half", year)
+
+
+def quarter_level(dim: DataFrame, half: DataFrame) -> DataFrame:
+    """``(id, name, half)``: quarters attached to the key of their half row."""
+    return _child_level(dim, "quarter", half)
+
+
+def month_level(dim: DataFrame, quarter: DataFrame) -> DataFrame:
+    """``(id, name, quarter)``: months attached to the key of their quarter row."""
+    return _child_level(dim, "month", quarter)
+
+
+def week_level(dim: DataFrame, month: DataFrame) -> DataFrame:
+    """``(id, name, month)``: one row per month and Sunday-start week pair."""
+    return _child_level(dim, "week", month)
+
+
+def day_level(dim: DataFrame, week: DataFrame) -> DataFrame:
+    """``(id, name, week, weekday, is_weekend, holiday_name)``: one row per day."""
+    return _child_level(dim, "day", week)

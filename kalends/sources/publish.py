@@ -74,3 +74,13 @@ def read_run(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 
 def run_high_water(spark: SparkSession, folder: str) -> dict[str, int]:
     return json.loads(fs_read_text(spark, f"{folder}/{MARKER}"))["high_water"]
+
+
+def publish_hierarchy(tables: dict[str, DataFrame], path: str, token: str | None = None) -> DataFrame:
+    """Publish the six level tables under ``path`` as one complete run and
+    return them read back, unified, from the newest complete run."""
+    from kalends.operators.hierarchy import unify
+
+    spark = next(iter(tables.values())).sparkSession
+    publish_levels(spark, path, tables, token or run_token(*sorted(tables)))
+    return unify(read_run(spark, latest_run(spark, path)))
