@@ -79,3 +79,19 @@ def whole_years_spine(bounds: DataFrame) -> DataFrame:
 
 def max_date() -> Column:
     return F.lit(MAX_DATE).cast("date")
+
+
+def spread_days(ranges: DataFrame, first_col: str, last_col: str, partitions: int | None = None) -> DataFrame:
+    """Every date of each row's ``[first_col, last_col]`` range, in column ``date``.
+
+    Ranges are first cut into calendar years and those (few) year rows are
+    spread over partitions, so a long range is generated by many tasks instead
+    of one. Other columns of ``ranges`` are kept.
+    """
+    first, last = F.col(first_col), F.col(last_col)
+    years = ranges.withColumn("_sy", F.explode(F.sequence(F.year(first), F.year(last))))
+    n = partitions or int(ranges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    years = years.repartition(n)
+    lo = F.greatest(first, F.make_date(F.col("_sy"), F.lit(1), F.lit(1)))
+    hi = F.least(last, F.make_date(F.col("_sy"), F.lit(12), F.lit(31)))
+    return years.withColumn("date", F.explode(F.sequence(lo, hi))).drop("_sy")

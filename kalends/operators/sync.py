@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from kalends.operators.dimension import dimension_of
 from kalends.operators.hierarchy import UNIFIED_COLUMNS, derived_levels, level_ids
 from kalends.operators.keys import assign_keys
+from kalends.operators.spine import spread_days
 from kalends.session import shared_dir
 from kalends.sources.tables import LEVELS, PARENT
 
@@ -42,7 +43,7 @@ def apply_runs(published: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFr
     """
     spark = published.sparkSession
     last_seq = runs.agg(F.max("seq").alias("_last"))
-    days = runs.select("seq", "now", F.explode(F.sequence("start_date", "last_date")).alias("date"))
+    days = spread_days(runs.select("seq", "start_date", "last_date"), "start_date", "last_date")
     ids = days.select("seq", F.inline(level_ids(F.col("date")))).distinct()
     # Every later step reads the run-id table several times: materialise it
     # once in the shared checkpoint folder (this also cuts the lineage).

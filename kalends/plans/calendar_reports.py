@@ -18,7 +18,7 @@ from kalends.functions.holidays import BUILTIN_RULES, holiday_text
 from kalends.operators import holiday_tables as HT
 from kalends.operators.dimension import date_dimension, dimension_of
 from kalends.operators.facts import BLANKS, normalise_code
-from kalends.operators.spine import add_years, whole_years_spine, year_bounds
+from kalends.operators.spine import add_years, spread_days, whole_years_spine, year_bounds
 from kalends.session import work_path
 from kalends.sources.publish import run_token
 from kalends.sources.tables import read_table
@@ -146,8 +146,8 @@ def build_requested_calendars(spark: SparkSession, folder: str) -> DataFrame:
     """The clipped dimension of every valid request, one calendar per request."""
     checked = validate_calendar_requests(spark, folder)
     ok = checked.where(F.col("status") == "valid")
-    spine = ok.select("run_id", "country", F.col("start_date").alias("lo"), F.col("last_date").alias("hi"),
-                      F.explode(F.sequence("start_date", "last_date")).alias("date"))
+    ranges = ok.select("run_id", "country", F.col("start_date").alias("lo"), F.col("last_date").alias("hi"))
+    spine = spread_days(ranges, "lo", "hi")
     dim = dimension_of(spine, F.col("country"), clip=True, keep=["run_id", "country"])
     return dim.select("run_id", "date", "country", "weekday", "is_weekend", "is_holiday", "holiday_text",
                       "dow_in_month", "week_of_month", "last_day_of_quarter")
