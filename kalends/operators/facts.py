@@ -117,12 +117,19 @@ def enrich_with_calendar(facts: DataFrame, day: Column, dim: DataFrame, attribut
                          dim_date: str = "date") -> DataFrame:
     """Add dimension attributes to every fact row by calendar date.
 
-    A left join keeps rows outside the calendar, with nulls. The dimension is
-    bounded by its date range (at most 3.65 million days), so it is broadcast
-    and the fact side is never shuffled.
+    A left join keeps rows outside the calendar, with nulls. A dimension has
+    one row per date (at most 3.65 million); it is counted first and, below
+    ``BROADCAST_DIMENSION_ROWS``, broadcast so the fact side is never
+    shuffled. A larger dimension is joined with a shuffle.
     """
     side = dim.select(F.col(dim_date).alias("_dim_date"), *attributes)
-    return (facts.join(F.broadcast(side), day == F.col("_dim_date"), "left").drop("_dim_date"))
+    if side.count() <= BROADCAST_DIMENSION_ROWS:
+        side = F.broadcast(side)
+    return facts.join(side, day == F.col("_dim_date"), "left").drop("_dim_date")
+
+
+# Largest dimension (rows) that enrichment broadcasts; 200 years is 73,049 rows.
+BROADCAST_DIMENSION_ROWS = 1_000_000
 
 
 def rollup_by_period(facts: DataFrame, d: Column, aggs: list[Column]) -> DataFrame:

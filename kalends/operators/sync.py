@@ -76,7 +76,7 @@ def apply_runs(published: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFr
     kept = survivors.select("level", "id", F.col("key").alias("_old_key"),
                             F.col("modified_timestamp").alias("_old_stamp"))
     keyed = (final_ids.join(inserted, ["level", "id"], "left").join(kept, ["level", "id"], "left")
-             .join(F.broadcast(stamps), "_ins_seq", "left").join(F.broadcast(hw), ["level", "_ins_seq"], "left"))
+             .join(stamps, "_ins_seq", "left").join(hw, ["level", "_ins_seq"], "left"))
     keyed = keyed.select(
         "level", "id",
         F.when(F.col("_ins_seq").isNull(), F.col("_old_key"))
