@@ -75,29 +75,63 @@ def check_columns(levels: dict[str, DataFrame]) -> DataFrame:
 
 
 def integrity_report(levels: dict[str, DataFrame]) -> DataFrame:
-    """Every failed check of every row: ``(level, key, id, check)``."""
-    parts = []
-    for level in LEVELS:
-        df = levels[level]
-        dup_ids = (df.where(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).alias("_n"))
-                   .where(F.col("_n") > 1).select(F.col("id").alias("_dup_id")))
-        df = df.join(dup_ids, F.col("id") == F.col("_dup_id"), "left")
-        checks = {"duplicate_id": F.col("_dup_id").isNotNull()}
-        if level in PARENT:
-            parent = levels[PARENT[level]].select(F.col("key").alias("_pk"), F.col("id").alias("_pid"))
-            parent = parent.where(F.col("_pk").isNotNull()).dropDuplicates(["_pk"])
-            df = df.join(parent, F.col(PARENT[level]) == F.col("_pk"), "left")
-            checks["orphan"] = F.col("_pk").isNull()
-        checks.update(column_rules(level))
-        d, ok = period_of_id(level, F.col("id"))
-        checks["bad_id"] = ~F.coalesce(ok, F.lit(False))
-        checks["wrong_name"] = ok & ~F.coalesce(F.col("name") == expected_name(level, d), F.lit(False))
-        if level in PARENT:
-            checks["wrong_parent"] = ok & F.col("_pk").isNotNull() & ~F.coalesce(
-                F.col("_pid") == expected_parent_id(level, d), F.lit(False))
-        if level == "day":
-            checks["wrong_weekday"] = ok & F.coalesce(F.col("weekday") != F.dayofweek(d), F.lit(False))
-            checks["wrong_weekend"] = F.coalesce(F.col("is_weekend") != F.col("weekday").isin(1, 7), F.lit(False))
-        failed = F.filter(F.array(*[F.when(v, F.lit(k)) for k, v in checks.items()]), lambda x: x.isNotNull())
-        parts.append(df.select(F.lit(level).alias("level"), "key", "id", F.explode(failed).alias("check")))
-    return _union(parts).dropDuplicates(["level", "key", "id", "check"])
+    """Every failed check of every row: ``(level, key, id, check)``.
+
+    Checks: ``duplicate_id``, ``orphan``, each column rule, ``bad_id`` (the id
+    names no real period of its level), ``wrong_name``, ``wrong_parent`` (the
+    parent row's id is not the one the child's id implies), ``wrong_weekday``
+    and ``wrong_weekend``. Rows with a bad id skip the checks that need it.
+    All levels are checked in one pass: one grouping finds duplicate ids and
+    one join finds parents.
+    """
+    from kalends.operators.hierarchy import unify
+
+    u = unify(levels)
+    lvl = F.col("level")
+    dups = (u.where(F.col("id").isNotNull()).groupBy("level", "id").agg(F.count(F.lit(1)).alias("_n"))
+            .where(F.col("_n") > 1).select("level", "id", F.lit(True).alias("_dup")))
+    parents = (u.where(F.col("key").isNotNull())
+               .select(F.col("level").alias("_pl"), F.col("key").alias("_pk"), F.col("id").alias("_pid"))
+               .dropDuplicates(["_pl", "_pk"]))
+    child_of = F.create_map(*[F.lit(x) for c, p in PARENT.items() for x in (c, p)])
+    u = (u.join(dups, ["level", "id"], "left")
+         .withColumn("_plevel", F.try_element_at(child_of, lvl))
+         .join(parents, (F.col("_plevel") == F.col("_pl")) & (F.col("parent_key") == F.col("_pk")), "left"))
+
+    def by_level(make):
+        expr = None
+        for level in LEVELS:
+            value = make(level)
+            if value is None:
+                continue
+            expr = F.when(lvl == level, value) if expr is None else expr.when(lvl == level, value)
+        return expr
+
+    u = u.withColumn("_d", by_level(lambda level: period_of_id(level, F.col("id"))[0]))
+    d = F.col("_d")
+    ok = d.isNotNull()
+    has_parent = lvl != "year"
+    is_day = lvl == "day"
+    false = F.lit(False)
+    checks = {
+        "duplicate_id": F.coalesce(F.col("_dup"), false),
+        "orphan": has_parent & F.col("_pk").isNull(),
+        "key_not_null": F.col("key").isNull(),
+        "id_not_null": F.col("id").isNull(),
+        "id_max_32": F.coalesce(F.char_length("id") > 32, false),
+        "name_max_128": F.coalesce(F.char_length("name") > 128, false),
+        "parent_not_null": has_parent & F.col("parent_key").isNull(),
+        "weekday_not_null": is_day & F.col("weekday").isNull(),
+        "weekday_1_to_7": is_day & F.coalesce(~F.col("weekday").between(1, 7), false),
+        "is_weekend_not_null": is_day & F.col("is_weekend").isNull(),
+        "holiday_name_max_128": is_day & F.coalesce(F.char_length("holiday_name") > 128, false),
+        "bad_id": ~ok,
+        "wrong_name": ok & ~F.coalesce(F.col("name") == by_level(lambda level: expected_name(level, d)), false),
+        "wrong_parent": ok & has_parent & F.col("_pk").isNotNull() & ~F.coalesce(
+            F.col("_pid") == by_level(lambda level: expected_parent_id(level, d) if level in PARENT else None), false),
+        "wrong_weekday": is_day & ok & F.coalesce(F.col("weekday") != F.dayofweek(d), false),
+        "wrong_weekend": is_day & F.coalesce(F.col("is_weekend") != F.col("weekday").isin(1, 7), false),
+    }
+    failed = F.filter(F.array(*[F.when(v, F.lit(k)) for k, v in checks.items()]), lambda x: x.isNotNull())
+    out = u.select("level", "key", "id", F.explode(failed).alias("check"))
+    return out.dropDuplicates(["level", "key", "id", "check"])
