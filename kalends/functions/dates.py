@@ -199,10 +199,3 @@ def safe_add_months(d: Column, months: int) -> Column:
     if limit is None:
         return F.add_months(d, months)
     return F.when(d <= limit, F.add_months(d, months))
-
-
-def safe_date_add(d: Column, days: int) -> Column:
-    """``date_add`` that gives null instead of failing past 9999-12-31."""
-    if days <= 0:
-        return F.date_add(d, days)
-    return F.when(d <= F.date_sub(F.lit(MAX_DATE).cast("date"), days), F.date_add(d, days))

@@ -179,11 +179,6 @@ def rule_hits(rule: HolidayRule, d: Column, rules: tuple[HolidayRule, ...] = BUI
     raise ValueError(f"unknown rule kind {rule.kind!r}")
 
 
-def _ranked(rules: tuple[HolidayRule, ...]) -> list[HolidayRule]:
-    order = {r: i for i, r in enumerate(rules)}
-    return sorted(rules, key=lambda r: (-r.priority, order[r]))
-
-
 def easter_offset(d: Column) -> Column:
     """Days from Easter Sunday of the date's own year to the date."""
     return F.datediff(d, easter_sunday(F.year(d)))

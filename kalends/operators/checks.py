@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kalends.functions import dates as D
 from kalends.operators.hierarchy import expected_name, expected_parent_id, period_of_id
 from kalends.sources.tables import LEVELS, PARENT
 

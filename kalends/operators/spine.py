@@ -11,7 +11,6 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kalends.functions.dates import MAX_DATE
 
 LAST_DAY = dt.date(9999, 12, 31)
 
@@ -50,16 +49,6 @@ def date_spine(spark: SparkSession, start: dt.date, years: int, partitions: int
     return ids.select(F.date_add(F.lit(start), F.col("id").cast("int")).alias("date"))
 
 
-def spine_between(first: Column, last: Column) -> Column:
-    """Array of every date from ``first`` to ``last``; empty when last < first."""
-    return F.when(last >= first, F.sequence(first, last)).otherwise(F.array().cast("array<date>"))
-
-
-def years_spine(bounds: DataFrame, first_col: str, last_col: str) -> DataFrame:
-    """One row per year from ``first_col`` to ``last_col`` of each bounds row."""
-    return bounds.select(F.explode(F.sequence(F.col(first_col), F.col(last_col))).alias("year"))
-
-
 def year_bounds(df: DataFrame, date_col: Column) -> DataFrame:
     """One row: the earliest and latest year of a date column (nulls ignored)."""
     return df.agg(F.min(F.year(date_col)).alias("first_year"), F.max(F.year(date_col)).alias("last_year"))
@@ -77,10 +66,6 @@ def whole_years_spine(bounds: DataFrame) -> DataFrame:
             .select(F.explode(F.sequence(lo, hi)).alias("date"), lo.alias("lo"), hi.alias("hi")))
 
 
-def max_date() -> Column:
-    return F.lit(MAX_DATE).cast("date")
-
-
 def spread_days(ranges: DataFrame, first_col: str, last_col: str, partitions: int | None = None) -> DataFrame:
     """Every date of each row's ``[first_col, last_col]`` range, in column ``date``.
 

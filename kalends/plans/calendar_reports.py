@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kalends.functions import dates as D
-from kalends.functions.holidays import BUILTIN_RULES, holiday_text
+from kalends.functions.holidays import BUILTIN_RULES
 from kalends.operators import holiday_tables as HT
 from kalends.operators.dimension import date_dimension, dimension_of
 from kalends.operators.facts import BLANKS, normalise_code
@@ -180,7 +180,10 @@ def validate_rules(rules: DataFrame) -> DataFrame:
 
     The output keeps every normalised rule field plus ``status`` and ``reason``.
     """
-    trim = lambda c: F.btrim(F.col(c), F.lit(BLANKS))
+
+    def trim(c):
+        return F.btrim(F.col(c), F.lit(BLANKS))
+
     r = rules.select("rule_id", F.upper(trim("calendar")).alias("calendar"), trim("holiday_text").alias("holiday_text"),
                      F.lower(trim("kind")).alias("kind"), "month", "day", "weekday", "nth",
                      trim("anchor").alias("anchor"), "offset_days", "is_holiday", "priority")
@@ -250,10 +253,6 @@ def custom_rule_holidays(spark: SparkSession, folder: str) -> DataFrame:
         "calendar", "date", "_w.holiday_text", "_w.is_holiday", "_w.priority", "_w.rule_id")
 
 
-def usa_holiday_text(d):
-    return holiday_text(d, "USA")
-
-
 # DuckDB statements of the generated calendar tables (Easter by the same
 # published Gregorian algorithm, written out in SQL).
 DATE_SPINE_SQL = """

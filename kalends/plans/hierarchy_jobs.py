@@ -25,7 +25,7 @@ from kalends.operators.sync import apply_runs, preview, sync_dimension as merge_
 from kalends.plans.calendar_reports import validate_requests
 from kalends.session import work_path
 from kalends.sources.publish import latest_run, publish_levels, read_run, run_token
-from kalends.sources.tables import LEVELS, PARENT, read_levels, read_table
+from kalends.sources.tables import PARENT, read_levels, read_table
 
 BUILD_START, BUILD_YEARS, BUILD_COUNTRY = dt.date(1995, 1, 1), 7, "USA"
 BUILD_NOW = dt.datetime(2027, 1, 1, 0, 0, 0)

@@ -294,7 +294,10 @@ def holiday_lift(spark: SparkSession, folder: str) -> DataFrame:
         F.avg(F.when(t == "holiday", F.col("postings"))).alias("_h"),
         F.avg(F.when(t == "weekend", F.col("postings"))).alias("_w"),
         F.avg(F.when(t == "working", F.col("postings"))).alias("_k"))
-    lift = lambda c: F.when(F.col("_k") != 0, F.col(c) / F.col("_k"))
+
+    def lift(c):
+        return F.when(F.col("_k") != 0, F.col(c) / F.col("_k"))
+
     return agg.select("code", "year", "holiday_days", "weekend_days", "working_days",
                       lift("_h").alias("holiday_lift"), lift("_w").alias("weekend_lift"))
 

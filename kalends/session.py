@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -117,8 +116,3 @@ def fs_read_text(spark: SparkSession, path: str) -> str:
     finally:
         stream.close()
     return data.decode("utf-8")
-
-
-def new_local_dir(prefix: str = "kalends-run-") -> str:
-    """A fresh local folder for local-mode runs and tests."""
-    return tempfile.mkdtemp(prefix=prefix, dir=os.environ.get("TMPDIR", "/tmp"))
