@@ -1,7 +1,7 @@
 """Calendar reports over orders, line items and events.
 
 Orders and line items carry ``TIMESTAMP_NTZ`` dates, read as the stored
-wall-clock date. The reference calendar for these reports is the US
+wall-clock date. The calendar these reports use is the US
 calendar of 1995-01-01 for seven years, clipped to that range.
 """
 

@@ -97,6 +97,7 @@ def test_checks_find_injected_faults(spark):
     levels = _levels_2019(spark)
     assert C.check_unique(levels).count() == 0 and C.check_foreign_keys(levels).count() == 0
     day = levels["day"]
+    # made-up faults for the test: a repeated id, an orphan and bad weekdays
     dup = day.where("id = '20190105'").withColumn("key", F.lit(9999).cast("long"))
     orphan = F.when(F.col("id") == "20190106", F.lit(99999).cast("long")).otherwise(F.col("week"))
     bad_wd = (F.when(F.col("id") == "20190107", F.lit(0)).when(F.col("id") == "20190108", F.lit(8))

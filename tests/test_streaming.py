@@ -95,6 +95,7 @@ def test_ingest_quarantines_and_is_restart_safe(spark, odd):
 
 
 def test_entry_date_formats(spark):
+    # made-up business-date texts for the test, valid and malformed
     rows = [("20231124",), ("  2024-07-04  ",), ("12/31/2023",), ("31/12/2023",), ("2023-02-30",), ("N/A",),
             ("",), (None,), ("٢٠٢٣٠١٠٥",), (" 20230105",)]
     df = spark.createDataFrame(rows, "t string")
