@@ -134,3 +134,10 @@ def integrity_report(levels: dict[str, DataFrame]) -> DataFrame:
     failed = F.filter(F.array(*[F.when(v, F.lit(k)) for k, v in checks.items()]), lambda x: x.isNotNull())
     out = u.select("level", "key", "id", F.explode(failed).alias("check"))
     return out.dropDuplicates(["level", "key", "id", "check"])
+
+
+def key_problems(levels: dict[str, DataFrame]) -> int:
+    """Number of duplicate keys or ids plus orphan rows, counted in one job."""
+    unique = check_unique(levels).select(F.lit(1).alias("_p"))
+    orphans = check_foreign_keys(levels).select(F.lit(1).alias("_p"))
+    return unique.unionByName(orphans).count()

@@ -50,9 +50,9 @@ def initialize(spark: SparkSession, path: str, start: dt.date | None = None, yea
     merged, high_water = apply_runs(H.unify(published_levels(spark, path)), runs)
     merged = merged.checkpoint(eager=True)
     levels = H.split(merged)
-    problems = (C.check_unique(levels).count(), C.check_foreign_keys(levels).count())
-    if any(problems):
-        raise RuntimeError(f"merged hierarchy fails integrity checks: {problems}")
+    problems = C.key_problems(levels)
+    if problems:
+        raise RuntimeError(f"merged hierarchy fails {problems} key or foreign-key checks")
     if previous is not None:
         before = H.unify(read_run(spark, previous))
         if merged.exceptAll(before).isEmpty() and before.exceptAll(merged).isEmpty():

@@ -196,9 +196,9 @@ def build_and_publish(spark: SparkSession, folder: str, runs: DataFrame, token:
     merged, high_water = apply_runs(published, runs)
     merged = merged.checkpoint(eager=True)
     levels = H.split(merged)
-    problems = (C.check_unique(levels).count(), C.check_foreign_keys(levels).count())
-    if any(problems):
-        raise RuntimeError(f"merged hierarchy fails integrity checks: {problems}")
+    problems = C.key_problems(levels)
+    if problems:
+        raise RuntimeError(f"merged hierarchy fails {problems} key or foreign-key checks")
     last = high_water.groupBy("level").agg(F.max_by("high_water", "seq").alias("hw")).collect()
     marks = {r["level"]: int(r["hw"]) for r in last}
     root = work_path(spark, "builds", run_token(folder))

@@ -102,7 +102,8 @@ def stream_current_postings_upsert(spark: SparkSession, folder: str) -> DataFram
     return read_current(spark, table, s.schema)
 
 
-UPSERT_CUTOFF = "2024-01-01 00:00:00"
+# 2024-01-01 00:00:00 UTC, as seconds since the epoch.
+UPSERT_CUTOFF_SECONDS = 1_704_067_200
 
 
 def upsert_postings(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,7 +112,7 @@ def upsert_postings(spark: SparkSession, folder: str) -> DataFrame:
     p = read_table(spark, folder, "postings").select(*CURRENT_COLUMNS)
     root = work_path(spark, "upsert", run_token(folder))
     table = root + "/table"
-    cutoff = F.lit(UPSERT_CUTOFF).cast("timestamp")
+    cutoff = F.timestamp_seconds(F.lit(UPSERT_CUTOFF_SECONDS))
     marker = root + "/_initial_loaded"
     if not fs_exists(spark, marker):
         merge_latest(spark, table, p.where(F.col("sent_at") < cutoff))
