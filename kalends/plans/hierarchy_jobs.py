@@ -28,7 +28,7 @@ from kalends.sources.publish import latest_run, publish_levels, read_run, run_to
 from kalends.sources.tables import PARENT, read_levels, read_table
 
 BUILD_START, BUILD_YEARS, BUILD_COUNTRY = dt.date(1995, 1, 1), 7, "USA"
-BUILD_NOW = dt.datetime(2027, 1, 1, 0, 0, 0)
+BUILD_NOW = dt.datetime(2027, 1, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 
 def _derived(spark: SparkSession) -> DataFrame:
@@ -216,7 +216,7 @@ def initialize_calendar(spark: SparkSession, folder: str, start: dt.date = BUILD
     return build_and_publish(spark, folder, runs, run_token(start, years, country, now))
 
 
-DEPLOY_NOW = dt.datetime(2027, 1, 9, 12, 0, 0)
+DEPLOY_NOW = dt.datetime(2027, 1, 9, 12, 0, 0, tzinfo=dt.timezone.utc)
 
 
 def deploy_default_calendar(spark: SparkSession, folder: str, now: dt.datetime = DEPLOY_NOW) -> DataFrame:
