@@ -141,3 +141,18 @@ def key_problems(levels: dict[str, DataFrame]) -> int:
     unique = check_unique(levels).select(F.lit(1).alias("_p"))
     orphans = check_foreign_keys(levels).select(F.lit(1).alias("_p"))
     return unique.unionByName(orphans).count()
+
+
+def unified_key_problems(unified: DataFrame) -> int:
+    """:func:`key_problems` on the unified relation of all levels: one grouping
+    per key column and one anti join for orphans."""
+    dup_keys = (unified.where(F.col("key").isNotNull()).groupBy("level", "key").count()
+                .where(F.col("count") > 1).select(F.lit(1).alias("_p")))
+    dup_ids = (unified.where(F.col("id").isNotNull()).groupBy("level", "id").count()
+               .where(F.col("count") > 1).select(F.lit(1).alias("_p")))
+    child_of = F.create_map(*[F.lit(x) for c, p in PARENT.items() for x in (c, p)])
+    parents = unified.select(F.col("level").alias("_pl"), F.col("key").alias("_pk")).where(F.col("_pk").isNotNull())
+    children = unified.where(F.col("level") != "year").withColumn("_plevel", F.try_element_at(child_of, F.col("level")))
+    orphans = children.join(parents, (F.col("_plevel") == F.col("_pl")) & (F.col("parent_key") == F.col("_pk")),
+                            "left_anti").select(F.lit(1).alias("_p"))
+    return dup_keys.unionByName(dup_ids).unionByName(orphans).count()

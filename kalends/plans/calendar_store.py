@@ -50,7 +50,7 @@ def initialize(spark: SparkSession, path: str, start: dt.date | None = None, yea
     merged, high_water = apply_runs(H.unify(published_levels(spark, path)), runs)
     merged = merged.checkpoint(eager=True)
     levels = H.split(merged)
-    problems = C.key_problems(levels)
+    problems = C.unified_key_problems(merged)
     if problems:
         raise RuntimeError(f"merged hierarchy fails {problems} key or foreign-key checks")
     if previous is not None:

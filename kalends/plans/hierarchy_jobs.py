@@ -196,7 +196,7 @@ def build_and_publish(spark: SparkSession, folder: str, runs: DataFrame, token:
     merged, high_water = apply_runs(published, runs)
     merged = merged.checkpoint(eager=True)
     levels = H.split(merged)
-    problems = C.key_problems(levels)
+    problems = C.unified_key_problems(merged)
     if problems:
         raise RuntimeError(f"merged hierarchy fails {problems} key or foreign-key checks")
     last = high_water.groupBy("level").agg(F.max_by("high_water", "seq").alias("hw")).collect()
