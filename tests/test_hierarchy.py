@@ -130,3 +130,15 @@ def test_assign_keys_is_dense_and_ordered(spark):
     ids = spark.createDataFrame([(i,) for i in [50, 3, 3, 17, None, 99, 4, 50]], "x long").repartition(3)
     got = [(r.x, r.key) for r in assign_keys(ids, "x", high_water=10, partitions=4).orderBy("x").collect()]
     assert got == [(3, 11), (4, 12), (17, 13), (50, 14), (99, 15)]
+
+
+def test_unified_key_check_counts_faults(spark):
+    levels = _levels_2019(spark)
+    assert C.unified_key_problems(H.unify(levels)) == 0
+    # made-up faults for the test: a repeated day id and a week pointing nowhere
+    broken = dict(levels)
+    broken["day"] = levels["day"].unionByName(
+        levels["day"].where("id = '20190301'").withColumn("key", F.lit(99999).cast("long")))
+    broken["week"] = levels["week"].withColumn(
+        "month", F.when(F.col("id") == "20190310", F.lit(-5).cast("long")).otherwise(F.col("month")))
+    assert C.unified_key_problems(H.unify(broken)) == C.key_problems(broken) == 2
