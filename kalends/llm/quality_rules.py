@@ -143,6 +143,8 @@ def judge_quality(df: DataFrame, keep: list[str | Column], text: str = "text") -
 def keep_good(df: DataFrame, text: str = "text") -> DataFrame:
     """The rows whose text passes, with the columns of ``df``. The texts are read twice, once to fit the rules."""
     rows = text_measures(df.select(F.struct("*").alias("_row"), df[text].alias("_text")), "_text")
+    # A column that isn't deterministic keeps the filter above the measures, else each use would compute them anew.
+    rows = rows.withColumn("_once", F.monotonically_increasing_id()).where("_once >= 0")
     return rows.where(~base_failed() & (quality(rows) >= 0.5)).select("_row.*")
 
 
