@@ -34,7 +34,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """
     cut = repeated_text.cut_repeats(docs, [F.struct("*").alias("doc")])
     text = F.when(F.size("removed") == 0, F.col("doc.text")).otherwise(
-        F.regexp_replace(F.decode(F.col("kept"), "UTF-8"), "�", ""))
+        F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit("")))
     left = cut.select("doc.*", text.alias("_left"))
     changed = {"text": F.col("_left"), "n_chars": F.char_length("_left").cast("long")}
     return left.where("_left is null or trim(_left) != ''").withColumns(changed).select(*docs.columns)
