@@ -24,7 +24,7 @@ from kalends.llm.textbatch import slices
 
 #: Cuts a text into the pieces that are encoded separately; it belongs to the published vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHE_ENTRIES = 400_000
+CACHE_ENTRIES = 150_000
 
 
 def read_ranks(path: str) -> dict[bytes, int]:

@@ -22,7 +22,7 @@ MIN_BYTES = 400
 ANCHOR_BYTES = 128
 #: Stretches that one index takes from an anchor. Larger groups are split and their indexes compared afterwards.
 GROUP_STRETCHES = 1000
-INDEX_BYTES = 1 << 19
+INDEX_BYTES = 1 << 18
 
 
 def repeated_starts(data: np.ndarray, offsets: np.ndarray, length: int = MIN_BYTES) -> np.ndarray:
