@@ -158,7 +158,7 @@ def flatten_hierarchy(levels: dict[str, DataFrame]) -> DataFrame:
 # ------------------------------------------------------------------ id parsing
 
 def _digits(c: Column, n: int) -> Column:
-    return c.rlike(f"^[0-9]{{{n}}}$")
+    return c.rlike(rf"^[0-9]{{{n}}}\z")
 
 
 def _safe_date(y: Column, m: Column, d: Column) -> Column:

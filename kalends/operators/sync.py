@@ -32,12 +32,14 @@ def _survivors(unified: DataFrame) -> DataFrame:
             .where(F.col("_r") == 1).drop("_r"))
 
 
-def apply_runs(published: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def apply_runs(published: DataFrame, runs: DataFrame,
+               marks: dict[str, int] | None = None) -> tuple[DataFrame, DataFrame]:
     """Merge runs into published levels, in ``seq`` order.
 
     ``published`` is the unified relation. ``runs`` has one row per run with
     ``seq`` (1, 2, ... in application order), ``start_date``, ``last_date``,
-    ``country`` and ``now``. Returns the unified levels after the last run and
+    ``country`` and ``now``. ``marks`` holds the highest key each level ever
+    had, so that keys of deleted rows aren't used again. Returns the unified levels after the last run and
     the high-water mark of every level after every run
     ``(seq, level, high_water)``.
     """
@@ -58,8 +60,8 @@ def apply_runs(published: DataFrame, runs: DataFrame) -> tuple[DataFrame, DataFr
     new = new.withColumn("_rank", F.row_number().over(w_rank)).checkpoint(eager=True)
 
     base = published.groupBy("level").agg(F.max("key").alias("_hw0"))
-    levels = spark.createDataFrame([(lv,) for lv in LEVELS], "level STRING")
-    base = levels.join(base, "level", "left").select("level", F.coalesce("_hw0", F.lit(0)).alias("_hw0"))
+    levels = spark.createDataFrame([(lv, (marks or {}).get(lv, 0)) for lv in LEVELS], "level STRING, _mark LONG")
+    base = levels.join(base, "level", "left").select("level", F.greatest("_hw0", "_mark").alias("_hw0"))
     counts = new.groupBy("level", "seq").agg(F.count(F.lit(1)).alias("_n"))
     per_run = (runs.select("seq", F.explode(F.array(*[F.lit(lv) for lv in LEVELS])).alias("level"))
                .join(counts, ["level", "seq"], "left").join(F.broadcast(base), "level"))

@@ -72,7 +72,8 @@ def business_calendar(spark, years: list[int], countries: tuple[str, ...] = COUN
     w = Window.partitionBy("country").orderBy("date")
     days = days.withColumn("_n", F.sum(F.col("is_working_day").cast("int")).over(
         w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    ahead = w.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    # From the last date back, each row adds one date to the minimum so far.
+    ahead = Window.partitionBy("country").orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     days = days.withColumn("next_working_day", F.min(F.when(F.col("is_working_day"), F.col("date"))).over(ahead))
     if steps > 0:
         working = days.where("is_working_day").select(F.col("country").alias("_c"), (F.col("_n") - steps).alias("_k"),

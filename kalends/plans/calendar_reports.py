@@ -100,8 +100,8 @@ def build_date_dimension_unclipped(spark: SparkSession, folder: str) -> DataFram
 
 def _strict_date(text):
     """A date from ``yyyyMMdd`` or ``yyyy-MM-dd`` text of ASCII digits; null if not real."""
-    compact = text.rlike("^[0-9]{8}$")
-    dashed = text.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+    compact = text.rlike(r"^[0-9]{8}\z")
+    dashed = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
     y = F.when(compact | dashed, F.substring(text, 1, 4).cast("int"))
     m = F.when(compact, F.substring(text, 5, 2).cast("int")).when(dashed, F.substring(text, 6, 2).cast("int"))
     d = F.when(compact, F.substring(text, 7, 2).cast("int")).when(dashed, F.substring(text, 9, 2).cast("int"))
@@ -118,7 +118,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     start = F.when(text.isNull() | (text == ""), default).otherwise(_strict_date(text))
     n = F.col("number_of_years")
     s = F.col("_start")
-    end_year = F.year(s) + n
+    end_year = F.year(s) + n.cast("long")
     years_ok = n.isNotNull() & (n >= 1) & ((end_year < 10000)
                                            | ((end_year == 10000) & (F.month(s) == 1) & (F.dayofmonth(s) == 1)))
     country = normalise_code(F.col("country_holiday"))

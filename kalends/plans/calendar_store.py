@@ -19,7 +19,7 @@ from kalends.operators import hierarchy as H
 from kalends.operators.dimension import date_dimension, resolve_start
 from kalends.operators.spine import range_end
 from kalends.operators.sync import apply_runs, preview
-from kalends.sources.publish import latest_run, publish_levels, read_run, run_token
+from kalends.sources.publish import latest_run, publish_levels, read_run, run_high_water, run_token
 from kalends.sources.tables import LEVEL_SCHEMAS, LEVELS
 
 
@@ -47,7 +47,8 @@ def initialize(spark: SparkSession, path: str, start: dt.date | None = None, yea
     runs = spark.createDataFrame([(1, first, last, code, now)],
                                  "seq INT, start_date DATE, last_date DATE, country STRING, now TIMESTAMP")
     previous = latest_run(spark, path)
-    merged, high_water = apply_runs(H.unify(published_levels(spark, path)), runs)
+    used = run_high_water(spark, previous) if previous is not None else None
+    merged, high_water = apply_runs(H.unify(published_levels(spark, path)), runs, used)
     merged = merged.checkpoint(eager=True)
     levels = H.split(merged)
     problems = C.unified_key_problems(merged)

@@ -24,8 +24,10 @@ from kalends.operators.spine import range_end
 from kalends.operators.sync import apply_runs, preview, sync_dimension as merge_level
 from kalends.plans.calendar_reports import validate_requests
 from kalends.session import work_path
-from kalends.sources.publish import latest_run, publish_levels, read_run, run_token
-from kalends.sources.tables import PARENT, read_levels, read_table
+from kalends.sources.publish import input_token, publish_levels, read_run, run_token
+from kalends.sources.tables import LEVELS, PARENT, read_levels, read_table
+
+LEVEL_TABLES = [f"cal_{level}" for level in LEVELS]
 
 BUILD_START, BUILD_YEARS, BUILD_COUNTRY = dt.date(1995, 1, 1), 7, "USA"
 BUILD_NOW = dt.datetime(2027, 1, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -155,7 +157,9 @@ def hierarchy_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
     levels = read_levels(spark, folder)
     out = work_path(spark, "quarantine", "hierarchy", run_token(folder))
     report = C.integrity_report(levels).checkpoint(eager=True)
-    offending = H.unify(levels).join(report.select("level", "key", "check"), ["level", "key"], "inner")
+    found = report.select(F.col("level").alias("_level"), F.col("key").alias("_key"), "check")
+    offending = H.unify(levels).join(found, (F.col("level") == F.col("_level")) & F.col("key").eqNullSafe(F.col("_key")))
+    offending = offending.drop("_level", "_key")
     offending.write.mode("overwrite").parquet(out)
     return report
 
@@ -168,7 +172,7 @@ def cascade_delete(spark: SparkSession, folder: str) -> DataFrame:
     levels = read_levels(spark, folder)
     remaining, removed = H.cascade_delete(levels, CASCADE_LEVEL, F.col("id") == CASCADE_ID)
     root = work_path(spark, "cascade", run_token(folder))
-    publish_levels(spark, root, remaining, run_token(folder, CASCADE_LEVEL, CASCADE_ID))
+    publish_levels(spark, root, remaining, input_token(spark, folder, LEVEL_TABLES, CASCADE_LEVEL, CASCADE_ID))
     return removed
 
 
@@ -176,8 +180,7 @@ def publish_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the six levels as they are and read them back by name."""
     levels = read_levels(spark, folder)
     root = work_path(spark, "published", run_token(folder))
-    publish_levels(spark, root, levels, run_token(folder, "as-is"))
-    return H.unify(read_run(spark, latest_run(spark, root)))
+    return H.unify(read_run(spark, publish_levels(spark, root, levels, input_token(spark, folder, LEVEL_TABLES))))
 
 
 # ------------------------------------------------------------------ builds
@@ -202,6 +205,7 @@ def build_and_publish(spark: SparkSession, folder: str, runs: DataFrame, token:
     last = high_water.groupBy("level").agg(F.max_by("high_water", "seq").alias("hw")).collect()
     marks = {r["level"]: int(r["hw"]) for r in last}
     root = work_path(spark, "builds", run_token(folder))
+    token = input_token(spark, folder, [*LEVEL_TABLES, "calendar_requests"], token)
     folder_out = publish_levels(spark, root, levels, token, marks)
     return H.unify(read_run(spark, folder_out))
 

@@ -362,8 +362,8 @@ def period_restatements(spark: SparkSession, folder: str) -> DataFrame:
                 .agg(F.first("code").alias("code"), F.first("booking_date").alias("booking_date"),
                      F.first("amount").alias("amount")))
     w = Window.partitionBy("posting_id")
-    ranked = per_post.withColumn("_top", F.max("revision").over(w))
-    ranked = ranked.where(F.col("code").isNotNull()).withColumn("month_id", D.month_id(F.col("booking_date")))
+    ranked = per_post.withColumns({"_top": F.max("revision").over(w), "_first": F.min("revision").over(w)})
+    ranked = ranked.where((F.col("_first") == 0) & F.col("code").isNotNull()).withColumn("month_id", D.month_id(F.col("booking_date")))
     is_cur = F.col("revision") == F.col("_top")
     agg = ranked.groupBy("code", "month_id").agg(
         F.coalesce(F.sum(F.when(F.col("revision") == 0, F.col("amount"))), F.lit(0)).cast(AMOUNT)

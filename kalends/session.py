@@ -59,8 +59,13 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
-    """A path below the shared folder, for tables a job writes."""
-    base = shared_dir(spark).rstrip("/")
+    """A path below the shared folder, for tables a job writes.
+
+    Spark adds a random folder for each session to ``spark.checkpoint.dir``. The configured folder itself is used here,
+    so that a later session finds the progress and the tables of an earlier one.
+    """
+    own = shared_dir(spark)
+    base = (spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or own).rstrip("/")
     return "/".join([base, "kalends", *parts])
 
 
@@ -90,6 +95,15 @@ def fs_list(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
 
+def fs_stamp(spark: SparkSession, path: str) -> str:
+    """Names, sizes and times of a file, or of the files directly in a folder; it changes when they do."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return ""
+    return ",".join(sorted(f"{s.getPath().getName()}:{s.getLen()}:{s.getModificationTime()}" for s in fs.listStatus(p)))
+
+
 def fs_write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (a marker) through the Hadoop file system."""
     jvm = spark._jvm

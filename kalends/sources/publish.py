@@ -18,7 +18,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kalends.session import fs_exists, fs_list, fs_read_text, fs_write_text
+from kalends.session import fs_exists, fs_list, fs_read_text, fs_stamp, fs_write_text
 from kalends.sources.tables import LEVEL_SCHEMAS, LEVELS
 
 MARKER = "_COMPLETE"
@@ -29,6 +29,11 @@ def run_token(*parts: object) -> str:
     return hashlib.sha256("|".join(map(str, parts)).encode()).hexdigest()[:16]
 
 
+def input_token(spark: SparkSession, folder: str, tables: list[str], *parts: object) -> str:
+    """A token for a run over tables of ``folder`` that changes with their files."""
+    return run_token(folder, *(fs_stamp(spark, f"{folder}/{name}.parquet") for name in tables), *parts)
+
+
 def complete_runs(spark: SparkSession, root: str) -> list[str]:
     """Run folder names under ``root`` that carry a completion marker, oldest first."""
     return [n for n in fs_list(spark, root) if n.startswith("run-") and fs_exists(spark, f"{root}/{n}/{MARKER}")]

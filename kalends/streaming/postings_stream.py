@@ -17,26 +17,24 @@ from kalends.functions import dates as D
 from kalends.operators.facts import BLANKS, normalise_code, tag_calendar
 from kalends.session import fs_exists, fs_is_dir, fs_write_text, work_path
 from kalends.sources.current_table import merge_latest, read_current
-from kalends.sources.publish import run_token
+from kalends.sources.publish import input_token, run_token
 from kalends.sources.tables import EVENTS_SCHEMA, POSTINGS_SCHEMA, read_table, table_path
 
 CURRENT_COLUMNS = ["posting_id", "revision", "account_id", "calendar", "booking_ts", "value_date", "amount",
                    "sent_at"]
 LATE_AFTER_HOURS = 48
-# How far files may arrive out of sent_at order before the deduplicating
-# stream treats a row as late; state older than this is dropped.
-DEDUPE_DELAY = "24 hours"
+FILES_PER_BATCH = 100
 AMOUNT = "decimal(18,2)"
 
 
 def _stream(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
-    """A file stream over table ``name`` in ``folder``, one file per micro-batch.
+    """A file stream over table ``name`` in ``folder``, up to 100 files per micro-batch.
 
     The table is either a folder of Parquet files (a live feed) or a single
     file; files are taken in the order the file source lists them.
     """
     path = table_path(folder, name)
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH)
     if fs_is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", path.rsplit("/", 1)[1]).parquet(folder)
@@ -76,15 +74,28 @@ def stream_postings_tagging(spark: SparkSession, folder: str) -> DataFrame:
 def stream_dedupe_postings(spark: SparkSession, folder: str) -> DataFrame:
     """Drop resent copies on the stream: each posting revision is emitted once.
 
-    A resend repeats ``sent_at``, so deduplicating on (posting_id, revision,
-    sent_at) under a watermark on ``sent_at`` is exact and lets old state expire.
+    A resend repeats ``sent_at``, so a batch is compared with the rows that
+    earlier batches delivered for the days it touches, however late it comes.
+    Each batch has a folder of its own, which a replay writes again.
     """
     root = _root(spark, "dedupe", folder)
     s = _stream(spark, folder, "postings", POSTINGS_SCHEMA).select(*CURRENT_COLUMNS)
-    unique = s.withWatermark("sent_at", DEDUPE_DELAY).dropDuplicates(["posting_id", "revision", "sent_at"])
-    _run(unique.writeStream.format("parquet").option("path", root + "/out")
-         .option("checkpointLocation", root + "/checkpoint").outputMode("append"))
-    return spark.read.parquet(root + "/out")
+    layout = s.schema.add("sent_day", "string").add("batch", "long")
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        day = F.coalesce(F.date_format(D.utc_date(F.col("sent_at")), "yyyy-MM-dd"), F.lit("none"))
+        rows = batch.dropDuplicates(["posting_id", "revision"]).withColumn("sent_day", day)
+        if batch_id:
+            days = [r[0] for r in rows.select("sent_day").distinct().collect()]
+            known = batch.sparkSession.read.schema(layout).parquet(root + "/out").where(
+                (F.col("batch") < batch_id) & F.col("sent_day").isin(days)).select(
+                F.col("posting_id").alias("_id"), F.col("revision").alias("_revision"))
+            rows = rows.join(known, F.col("posting_id").eqNullSafe(F.col("_id"))
+                             & F.col("revision").eqNullSafe(F.col("_revision")), "left_anti")
+        rows.write.mode("overwrite").partitionBy("sent_day").parquet(f"{root}/out/batch={batch_id}")
+
+    _run(s.writeStream.foreachBatch(deliver).option("checkpointLocation", root + "/checkpoint"))
+    return spark.read.schema(layout).parquet(root + "/out").select(*CURRENT_COLUMNS)
 
 
 # ------------------------------------------------------------------ current state
@@ -110,7 +121,7 @@ def upsert_postings(spark: SparkSession, folder: str) -> DataFrame:
     """Build the current-state table from rows sent before the cutoff, then
     merge the rows sent later into it as one batch."""
     p = read_table(spark, folder, "postings").select(*CURRENT_COLUMNS)
-    root = work_path(spark, "upsert", run_token(folder))
+    root = work_path(spark, "upsert", input_token(spark, folder, ["postings"]))
     table = root + "/table"
     cutoff = F.timestamp_seconds(F.lit(UPSERT_CUTOFF_SECONDS))
     marker = root + "/_initial_loaded"
@@ -166,12 +177,6 @@ def stream_late_postings(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------------ events
 
-def _event_instant(ts):
-    """The instant whose wall clock in the session time zone equals a
-    TIMESTAMP_NTZ value, shifted so that its UTC date is the stored date."""
-    return F.to_utc_timestamp(ts.cast("timestamp"), F.current_timezone())
-
-
 def stream_events_day_type_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Events and distinct users per day (US day type), counted on the stream.
 
@@ -183,8 +188,7 @@ def stream_events_day_type_counts(spark: SparkSession, folder: str) -> DataFrame
     s = _stream(spark, folder, "events", EVENTS_SCHEMA)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        day = F.to_date(F.window(_event_instant(F.col("ts")), "1 day").start)
-        (batch.select(day.alias("event_date"), "user_id")
+        (batch.where(F.col("ts").isNotNull()).select(F.to_date("ts").alias("event_date"), "user_id")
          .groupBy("event_date", "user_id").agg(F.count(F.lit(1)).alias("events"))
          .write.mode("overwrite").parquet(f"{root}/partials/batch={batch_id}"))
 
@@ -201,9 +205,9 @@ def stream_events_day_type_counts(spark: SparkSession, folder: str) -> DataFrame
 def parse_entry_date(text):
     """Business date from ``yyyyMMdd``, ``MM/dd/yyyy`` or ``yyyy-MM-dd`` text."""
     t = F.btrim(text, F.lit(BLANKS))
-    compact = t.rlike("^[0-9]{8}$")
-    us = t.rlike("^[0-9]{2}/[0-9]{2}/[0-9]{4}$")
-    iso = t.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
+    compact = t.rlike(r"^[0-9]{8}\z")
+    us = t.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z")
+    iso = t.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
     y = (F.when(compact | iso, F.substring(t, 1, 4)).when(us, F.substring(t, 7, 4))).cast("int")
     m = (F.when(compact, F.substring(t, 5, 2)).when(iso, F.substring(t, 6, 2))
          .when(us, F.substring(t, 1, 2))).cast("int")
@@ -218,7 +222,7 @@ def ingest_postings(spark: SparkSession, folder: str) -> DataFrame:
     """Read the raw feed with its declared schema, normalise it, drop resends,
     quarantine bad rows with a reason and write the accepted postings.
 
-    Output folders are fixed per input, written whole, and sealed by a marker
+    Output folders are named after the input's files, written whole, and sealed by a marker
     written last: a restart rewrites an unsealed output and leaves a sealed
     one alone, so no row is lost or repeated.
     """
@@ -227,7 +231,7 @@ def ingest_postings(spark: SparkSession, folder: str) -> DataFrame:
     entry = parse_entry_date(F.col("entry_date_text"))
     reason = F.when(code.isNull(), F.lit("calendar")).when(entry.isNull(), F.lit("entry_date"))
     rows = raw.withColumns({"_code": code, "entry_date": entry, "_reason": reason})
-    root = work_path(spark, "ingest", run_token(folder))
+    root = work_path(spark, "ingest", input_token(spark, folder, ["postings"]))
     if not fs_exists(spark, root + "/_SEALED"):
         # Both outputs read the parsed rows; keep them (memory, then disk) for
         # the second write. Lost blocks are recomputed from the source.
