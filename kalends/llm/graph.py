@@ -21,7 +21,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         both = stars.union(stars.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m"))
         large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        large = large.union(both.join(least, "a").where("m < a").select("a", F.col("m").alias("b"))).where("a != b").distinct()
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
         stars = small.where("a != b").distinct().checkpoint()
