@@ -22,26 +22,29 @@ MIN_BYTES = 400
 ANCHOR_BYTES = 128
 #: Stretches that one index takes from an anchor. Larger groups are split and their indexes compared afterwards.
 GROUP_STRETCHES = 1000
-INDEX_BYTES = 1 << 18
+INDEX_BYTES = 1 << 16
+HIGH = np.uint64(0xFFFFFFFF00000000)
 
 
 def repeated_starts(data: np.ndarray, offsets: np.ndarray, length: int = MIN_BYTES) -> np.ndarray:
     """For each byte of the rows laid end to end, whether the ``length`` bytes from it on occur elsewhere too.
 
-    Strings never cross rows. The rows' suffixes are sorted by doubling prefixes; matches are measured at the ends of
-    runs of equal preceding bytes only.
+    Strings never cross rows. The rows' suffixes are sorted by ever longer prefixes: several names of short prefixes in a
+    row make the next key. Matches are measured at the ends of runs of equal preceding bytes only.
     """
     size = len(data)
-    row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    ends = offsets[1:][row]
+    ends = np.repeat(offsets[1:], np.diff(offsets))
+    left = ends - np.arange(size)
+    padded = np.append(data.astype(np.int64) + 1, np.zeros(7, np.int64))
     key = np.zeros(size, np.int64)
     for k in range(7):
-        at = np.flatnonzero(np.arange(k, size + k) < ends)
-        key[at] += (data[at + k].astype(np.int64) + 1) << (9 * (6 - k))
+        key = (key << 9) + np.where(left > k, padded[k:k + size], 0)
+    bits = max(size.bit_length(), 1)
+    joined = 63 // bits
     width, names = 7, []
     longest = int(np.diff(offsets).max(initial=0))
     while True:
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         ordered = key[order]
         step = np.ones(size, np.int64)
         step[1:] = ordered[1:] != ordered[:-1]
@@ -50,23 +53,27 @@ def repeated_starts(data: np.ndarray, offsets: np.ndarray, length: int = MIN_BYT
         names.append((width, name))
         if width >= longest or name[order[-1:]].sum() == size:
             break
-        after = np.zeros(size, np.int64)
-        inside = np.flatnonzero(np.arange(size) + width < ends)
-        after[inside] = name[inside + width]
-        key = name * (size + 1) + after
-        width *= 2
-    before = np.where(np.isin(order, offsets[:-1]), -1 - order, data[order - 1].astype(np.int64))
+        key = name.copy()
+        for k in range(1, joined):
+            key <<= bits
+            near = max(size - k * width, 0)
+            key[:near] += np.where(left[:near] > k * width, name[size - near:], 0)
+        width *= joined
+    before = np.append(-1, data.astype(np.int64))[order]
+    first = np.zeros(size + 1, bool)
+    first[offsets] = True
+    before = np.where(first[order], -1 - order, before)
     border = np.flatnonzero(before[1:] != before[:-1])
     one, two = order[border], order[border + 1]
     match = np.zeros(len(border), np.int64)
+    most = np.minimum(left[one], left[two])
     for width, name in reversed(names):
-        a, b = one + match, two + match
-        fits = np.flatnonzero((a + width <= ends[one]) & (b + width <= ends[two]))
-        match[fits[name[a[fits]] == name[b[fits]]]] += width
-    for _ in range(7):
-        a, b = one + match, two + match
-        fits = np.flatnonzero((a < ends[one]) & (b < ends[two]))
-        match[fits[data[a[fits]] == data[b[fits]]]] += 1
+        for _ in range(joined - 1):
+            fits = np.flatnonzero(match + width <= most)
+            match[fits[name[one[fits] + match[fits]] == name[two[fits] + match[fits]]]] += width
+    for _ in range(6):
+        fits = np.flatnonzero(match < most)
+        match[fits[data[one[fits] + match[fits]] == data[two[fits] + match[fits]]]] += 1
     reach = np.zeros(size, np.int64)
     np.maximum.at(reach, one, one + match)
     np.maximum.at(reach, two, two + match)
@@ -89,18 +96,16 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             continue
         hasher = SpanHasher(data)
         gram = np.arange(len(data) - ANCHOR_BYTES + 1)
-        least, place = hasher.spans(gram, gram + ANCHOR_BYTES), gram
-        code, span, count = least, 1, MIN_BYTES - ANCHOR_BYTES + 1
+        code = hasher.spans(gram, gram + ANCHOR_BYTES)
+        # Half a hash above its place: the least of a window is the first of its least strings.
+        least, span, count = code & HIGH | gram.astype(np.uint64), 1, MIN_BYTES - ANCHOR_BYTES + 1
         while span < count:
             step = min(span, count - span)
-            lower = least[step:] < least[:-step]
-            least = np.where(lower, least[step:], least[:-step])
-            place = np.where(lower, place[step:], place[:-step])
+            least = np.minimum(least[step:], least[:-step])
             span += step
-        start = np.arange(len(place))
-        row = np.searchsorted(offsets, start, side="right") - 1
-        whole = start + MIN_BYTES <= offsets[row + 1]
-        start, place, row = start[whole], place[whole], row[whole]
+        row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:len(least)]
+        start = np.flatnonzero(np.arange(len(least)) + MIN_BYTES <= offsets[1:][row])
+        place, row = (least[start] & ~HIGH).view(np.int64), row[start]
         head = np.ones(len(start) + 1, bool)
         head[1:-1] = (place[1:] != place[:-1]) | (row[1:] != row[:-1])
         first, last, row = start[head[:-1]], start[head[1:]], row[head[:-1]]
