@@ -73,6 +73,22 @@ def check_columns(levels: dict[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
+def unified_column_rules() -> dict[str, object]:
+    """:func:`column_rules` of every level, as columns of the unified relation of all levels."""
+    has_parent, is_day, false = F.col("level") != "year", F.col("level") == "day", F.lit(False)
+    return {
+        "key_not_null": F.col("key").isNull(),
+        "id_not_null": F.col("id").isNull(),
+        "id_max_32": F.coalesce(F.char_length("id") > 32, false),
+        "name_max_128": F.coalesce(F.char_length("name") > 128, false),
+        "parent_not_null": has_parent & F.col("parent_key").isNull(),
+        "weekday_not_null": is_day & F.col("weekday").isNull(),
+        "weekday_1_to_7": is_day & F.coalesce(~F.col("weekday").between(1, 7), false),
+        "is_weekend_not_null": is_day & F.col("is_weekend").isNull(),
+        "holiday_name_max_128": is_day & F.coalesce(F.char_length("holiday_name") > 128, false),
+    }
+
+
 def integrity_report(levels: dict[str, DataFrame]) -> DataFrame:
     """Every failed check of every row: ``(level, key, id, check)``.
 
@@ -115,15 +131,7 @@ def integrity_report(levels: dict[str, DataFrame]) -> DataFrame:
     checks = {
         "duplicate_id": F.coalesce(F.col("_dup"), false),
         "orphan": has_parent & F.col("_pk").isNull(),
-        "key_not_null": F.col("key").isNull(),
-        "id_not_null": F.col("id").isNull(),
-        "id_max_32": F.coalesce(F.char_length("id") > 32, false),
-        "name_max_128": F.coalesce(F.char_length("name") > 128, false),
-        "parent_not_null": has_parent & F.col("parent_key").isNull(),
-        "weekday_not_null": is_day & F.col("weekday").isNull(),
-        "weekday_1_to_7": is_day & F.coalesce(~F.col("weekday").between(1, 7), false),
-        "is_weekend_not_null": is_day & F.col("is_weekend").isNull(),
-        "holiday_name_max_128": is_day & F.coalesce(F.char_length("holiday_name") > 128, false),
+        **unified_column_rules(),
         "bad_id": ~ok,
         "wrong_name": ok & ~F.coalesce(F.col("name") == by_level(lambda level: expected_name(level, d)), false),
         "wrong_parent": ok & has_parent & F.col("_pk").isNotNull() & ~F.coalesce(
@@ -156,3 +164,14 @@ def unified_key_problems(unified: DataFrame) -> int:
     orphans = children.join(parents, (F.col("_plevel") == F.col("_pl")) & (F.col("parent_key") == F.col("_pk")),
                             "left_anti").select(F.lit(1).alias("_p"))
     return dup_keys.unionByName(dup_ids).unionByName(orphans).count()
+
+
+def require_valid(unified: DataFrame) -> None:
+    """Raise an error if the unified relation breaks a key, parent or column rule."""
+    problems = unified_key_problems(unified)
+    if problems:
+        raise RuntimeError(f"merged hierarchy fails {problems} key or foreign-key checks")
+    counts = unified.agg(*[F.count_if(rule).alias(name) for name, rule in unified_column_rules().items()]).first()
+    broken = {name: n for name, n in counts.asDict().items() if n}
+    if broken:
+        raise RuntimeError(f"merged hierarchy breaks column rules: {broken}")

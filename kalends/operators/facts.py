@@ -131,18 +131,24 @@ def enrich_with_calendar(facts: DataFrame, day: Column, dim: DataFrame, attribut
 BROADCAST_DIMENSION_ROWS = 1_000_000
 
 
-def rollup_by_period(facts: DataFrame, d: Column, aggs: list[Column]) -> DataFrame:
-    """Aggregate along year, quarter and month of date ``d``, with subtotals.
-
-    ``grouping_level`` names the grain of each row (month, quarter, year or
-    total); ids below that grain are null. ``rollup`` expands the grouping sets
-    before a single partial-and-final aggregation.
+def rollup_by_period(facts: DataFrame, d: Column, aggs: list[Column],
+                     levels: tuple[str, ...] = ("year", "quarter", "month")) -> DataFrame:
+    """Aggregate along calendar levels of date ``d``, with subtotals.
+
+    ``levels`` are any of year, half, quarter, month, week and day, widest
+    first. ``grouping_level`` names the grain of each row (a level or total);
+    ids below that grain are null. ``rollup`` expands the grouping sets before
+    a single partial-and-final aggregation.
     """
-    keyed = facts.withColumns({"_y": D.year_id(d), "_q": D.quarter_id(d), "_m": D.month_id(d)})
-    g = F.col("_g")
-    level = (F.when(g == 0, F.lit("month")).when(g == 1, F.lit("quarter"))
-             .when(g == 3, F.lit("year")).otherwise(F.lit("total")))
-    out = keyed.rollup("_y", "_q", "_m").agg(*aggs, F.grouping_id("_y", "_q", "_m").alias("_g"))
-    names = [c for c in out.columns if c not in ("_y", "_q", "_m", "_g")]
-    return out.select(level.alias("grouping_level"), F.col("_y").alias("year_id"),
-                      F.col("_q").alias("quarter_id"), F.col("_m").alias("month_id"), *names)
+    keys = {level: f"_{level}" for level in levels}
+    keyed = facts.withColumns({key: PERIOD_IDS[level](d) for level, key in keys.items()})
+    grain = F.lit("total")
+    for depth, level in enumerate(levels, start=1):
+        grain = F.when(F.col("_g") == 2 ** (len(levels) - depth) - 1, F.lit(level)).otherwise(grain)
+    out = keyed.rollup(*keys.values()).agg(*aggs, F.grouping_id(*keys.values()).alias("_g"))
+    names = [c for c in out.columns if c not in (*keys.values(), "_g")]
+    return out.select(grain.alias("grouping_level"), *[F.col(key).alias(f"{level}_id") for level, key in keys.items()], *names)
+
+
+PERIOD_IDS = {"year": D.year_id, "half": D.half_id, "quarter": D.quarter_id, "month": D.month_id, "week": D.week_id,
+              "day": D.day_id}

@@ -51,9 +51,7 @@ def initialize(spark: SparkSession, path: str, start: dt.date | None = None, yea
     merged, high_water = apply_runs(H.unify(published_levels(spark, path)), runs, used)
     merged = merged.checkpoint(eager=True)
     levels = H.split(merged)
-    problems = C.unified_key_problems(merged)
-    if problems:
-        raise RuntimeError(f"merged hierarchy fails {problems} key or foreign-key checks")
+    C.require_valid(merged)
     if previous is not None:
         before = H.unify(read_run(spark, previous))
         if merged.exceptAll(before).isEmpty() and before.exceptAll(merged).isEmpty():

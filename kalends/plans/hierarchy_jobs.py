@@ -239,6 +239,7 @@ def replay_calendar_requests(spark: SparkSession, folder: str) -> DataFrame:
 
     All runs are merged in one plan (see ``apply_runs``); the high-water mark
     of every level after every run is written next to the published result.
+    Without such a request the published levels stay as they are.
     """
     checked = validate_requests(read_table(spark, folder, "calendar_requests"))
     ok = checked.where((F.col("status") == "valid") & ~F.col("preview")).withColumn(
@@ -247,6 +248,8 @@ def replay_calendar_requests(spark: SparkSession, folder: str) -> DataFrame:
     runs = ok.join(seq, "_order").select(F.col("seq").cast("int").alias("seq"), "start_date", "last_date",
                                          "country", F.col("requested_at").alias("now"))
     published = H.unify(read_levels(spark, folder))
+    if runs.isEmpty():
+        return published
     merged, high_water = apply_runs(published, runs)
     root = work_path(spark, "replay", run_token(folder))
     high_water.write.mode("overwrite").parquet(root + "/high_water")

@@ -1,10 +1,12 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from kalends.operators import checks as C
 from kalends.operators import hierarchy as H
 from kalends.operators.dimension import date_dimension
+from kalends.operators.facts import rollup_by_period
 from kalends.operators.keys import assign_keys
 from kalends.operators.sync import apply_runs, preview
 from kalends.sources.tables import LEVEL_SCHEMAS, LEVELS
@@ -142,3 +144,24 @@ def test_unified_key_check_counts_faults(spark):
     broken["week"] = levels["week"].withColumn(
         "month", F.when(F.col("id") == "20190310", F.lit(-5).cast("long")).otherwise(F.col("month")))
     assert C.unified_key_problems(H.unify(broken)) == C.key_problems(broken) == 2
+
+
+def test_builds_reject_rows_that_break_column_rules(spark):
+    unified = H.unify(_levels_2019(spark))
+    C.require_valid(unified)
+    first = (F.col("level") == "day") & (F.col("id") == "20190101")
+    for column, value, rule in (("weekday", F.lit(8), "weekday_1_to_7"), ("is_weekend", F.lit(None), "is_weekend_not_null"),
+                                ("name", F.repeat(F.lit("x"), F.lit(129)), "name_max_128")):
+        broken = unified.withColumn(column, F.when(first, value).otherwise(F.col(column)))
+        with pytest.raises(RuntimeError, match=f"{rule}': 1"):
+            C.require_valid(broken)
+
+
+def test_rollup_along_all_levels(spark):
+    days = [dt.date(2024, 1, 31), dt.date(2024, 2, 1), dt.date(2024, 2, 1), dt.date(2024, 7, 1)]
+    facts = spark.createDataFrame([(d,) for d in days], "d date")
+    rows = rollup_by_period(facts, F.col("d"), [F.count("*").alias("n")], LEVELS).collect()
+    grains = {level: sorted(r.n for r in rows if r.grouping_level == level) for level in (*LEVELS, "total")}
+    assert grains == {"year": [4], "half": [1, 3], "quarter": [1, 3], "month": [1, 1, 2], "week": [1, 1, 2],
+                      "day": [1, 1, 2], "total": [4]}
+    assert {(r.half_id, r.day_id) for r in rows if r.grouping_level == "half"} == {("202401", None), ("202402", None)}

@@ -58,3 +58,12 @@ def test_restatements_leave_out_postings_without_first_revision(spark, sf0001, t
     rows.union(late).write.parquet(str(tmp_path / "postings.parquet"))
     want = posting_reports.period_restatements(spark, sf0001)
     assert posting_reports.period_restatements(spark, str(tmp_path)).exceptAll(want).isEmpty()
+
+
+def test_replay_of_previews_alone_keeps_the_published_levels(spark, sf0001, tmp_path):
+    for level in ("year", "half", "quarter", "month", "week", "day"):
+        shutil.copy(f"{sf0001}/cal_{level}.parquet", tmp_path)
+    requests = spark.read.parquet(f"{sf0001}/calendar_requests.parquet")
+    requests.withColumn("debug", F.lit(True)).write.parquet(str(tmp_path / "calendar_requests.parquet"))
+    rows = hierarchy_jobs.replay_calendar_requests(spark, str(tmp_path))
+    assert rows.where("level = 'day'").count() == spark.read.parquet(f"{sf0001}/cal_day.parquet").count() > 0
