@@ -27,6 +27,10 @@ BANDS, BAND_WIDTH = 32, 6
 COORDINATES = BANDS * BAND_WIDTH
 #: Estimates from signatures decide outside these limits (over three standard deviations off); the bags do between them.
 SURELY_LESS, SURELY_MORE = 0.7, 0.88
+#: Centres are tried again while this share of the comparisons with them finds a link; the rest is compared in blocks.
+WORTHWHILE = 0.05
+#: Elements of the bags that are compared at once, each with each; a bag counts as ``LEAST_BAG`` at least.
+BLOCK, LEAST_BAG = 1 << 20, 1 << 11
 
 
 def bag_elements(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -120,13 +124,76 @@ def _jaccard(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([n / (len(x) + len(y) - n) for n, x, y in zip(both, a, b, strict=True)])
 
 
+def _similar_pairs(bags: pa.ListArray) -> np.ndarray:
+    """Which of the bags, each with each, are similar."""
+    count, sizes = len(bags), np.diff(bags.offsets.to_numpy())
+    _, element, seen = np.unique(bags.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    shared = seen[element] > 1
+    row, column = np.repeat(np.arange(count), sizes)[shared], (np.cumsum(seen > 1) - 1)[element[shared]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    both = np.zeros((count, count))
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, 4096):
+        begin, end = np.searchsorted(column, [start, start + 4096])
+        has = np.zeros((count, column[end - 1] - start + 1), np.float32)
+        has[row[begin:end], column[begin:end] - start] = 1
+        both += has @ has.T
+    return both / (sizes[:, None] + sizes - both) >= SIMILARITY
+
+
+def _block_links(block: pa.Table) -> pa.Table:
+    """Links that join all similar texts of a block, no more than it has texts, without those inside a component."""
+    node, component = block.column("node").to_numpy(), block.column("component").to_numpy()
+    similar = _similar_pairs(pa.concat_arrays(block.column("bag").chunks)) | (component[:, None] == component)
+    left, links = np.ones(len(node), bool), []
+    for first in range(len(node)):
+        reached = [first] if left[first] else []
+        left[first] = False
+        while reached:
+            at = reached.pop()
+            near = np.flatnonzero(similar[at] & left)
+            left[near] = False
+            reached.extend(near.tolist())
+            links.extend((at, to) for to in near if component[at] != component[to])
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table({"a": node[a], "b": node[b]})
+
+
+def _links_between(shared: DataFrame, classes: DataFrame, bags: DataFrame) -> DataFrame:
+    """Links between similar texts of one bucket that ``classes`` keep apart, from whole bags.
+
+    Texts outside the largest component of a bucket are compared with all its texts. Both sides are cut into parts of
+    bounded size, and each two parts make a block, so a large bucket is spread over many tasks. Buckets with the same
+    texts are compared once. Two texts alone in a bucket have met already.
+    """
+    size = bags.select("node", F.greatest(F.size("bag"), F.lit(LEAST_BAG)).cast("long").alias("size"))
+    members = shared.where("n > 2").select("bucket", "node").join(classes, "node", "left").join(size, "node").select(
+        "bucket", "node", "size", F.coalesce("component", "node").alias("component"))
+    parts = members.groupBy("bucket", "component").agg(F.sum("size").alias("size"), F.bit_xor(F.xxhash64("node")).alias("texts"))
+    mixed = parts.groupBy("bucket").agg(
+        F.sum("size").alias("all"), F.max(F.struct("size", "component")).alias("main"), F.bit_xor("texts").alias("texts"),
+        F.count("*").alias("components")).where("components > 1")
+    once = mixed.groupBy("texts", "all").agg(F.min(F.struct("bucket", "main")).alias("one")).select(
+        "one.bucket", F.col("one.main.component").alias("main"),
+        F.ceil((F.col("all") - F.col("one.main.size")) / BLOCK).alias("rows"), F.ceil(F.col("all") / BLOCK).alias("columns"))
+    own = F.xxhash64("node")
+    as_column = F.transform(F.sequence(F.lit(0).cast("long"), F.col("rows") - 1), lambda r: F.struct(
+        r.alias("r"), F.pmod(own, "columns").alias("c")))
+    as_row = F.transform(F.sequence(F.lit(0).cast("long"), F.col("columns") - 1), lambda c: F.struct(
+        F.pmod(own, "rows").alias("r"), c.alias("c")))
+    blocks = members.join(once, "bucket").select("bucket", "node", "component", F.explode(
+        F.when(F.col("component") == F.col("main"), as_column).otherwise(F.array_union(as_column, as_row))).alias("block"))
+    return blocks.join(bags, "node").groupBy("bucket", "block").applyInArrow(_block_links, "a long, b long").distinct()
+
+
 def near_duplicate_classes(df: DataFrame, keep: list[str | Column], text: str = "text") -> DataFrame:
     """The columns ``keep`` of every row and ``class_key``, equal for texts linked by similarities of 0.8 or more.
 
     Texts with the same bag are one node from the start, so copies cost nothing more. Nodes that share a band of their
     signature meet in a bucket. There all are compared with one of them, the one that shares most buckets with others;
-    those it isn't linked to meet again around the next, until a round finds no further link. So a bucket of any size
-    gives a row for each member and round, never all pairs. A text without words (null, empty, blank) has a null key
+    those it isn't linked to meet again around the next, while rounds find links enough. That joins large classes with
+    a row for each member and round. Texts of a bucket that are still apart are then compared each with each, in
+    blocks, so all similar texts that share a bucket end in one class. A text without words (null, empty, blank) has a null key
     and belongs to no other.
     """
     shared_dir(df.sparkSession)
@@ -145,23 +212,25 @@ def near_duplicate_classes(df: DataFrame, keep: list[str | Column], text: str =
     signatures = nodes.join(known, "node", "left_semi").checkpoint()
     bags = df.select(df[text].alias("_text")).mapInArrow(_bags, "node long, bag array<int>").join(
         known, "node", "left_semi").dropDuplicates(["node"]).checkpoint()
-    links = None
+    classes = shared.select("node", F.col("node").alias("component")).limit(0)
     while True:
         hubs = open_.groupBy("bucket").agg(F.max(F.struct("met", "node", "component")).alias("hub"))
         met = open_.join(hubs, "bucket").where("component != hub.component").select(
             "bucket", "node", "met", F.col("hub.node").alias("hub")).checkpoint()
         new = _linked(met.select("node", "hub").distinct(), signatures, bags).checkpoint()
-        if new.isEmpty():
+        found = new.count()
+        if found:
+            classes = connected_components(classes.toDF("a", "b").union(new))
+        if found <= WORTHWHILE * met.count():
             break
-        links = new if links is None else links.union(new)
-        classes = connected_components(links)
         own = classes.select("node", F.col("component").alias("_own"))
         hub = classes.select(F.col("node").alias("hub"), F.col("component").alias("_hub"))
         left = met.join(own, "node", "left").join(hub, "hub", "left").withColumns(
             {"component": F.coalesce("_own", "node"), "_hub": F.coalesce("_hub", "hub")})
         open_ = left.where("component != _hub").select("bucket", "node", "met", "component")
-    if links is None:
-        return signed.select("_keep.*", F.col("_node").alias("class_key"))
+    between = _links_between(shared, classes, bags).checkpoint()
+    if not between.isEmpty():
+        classes = connected_components(classes.toDF("a", "b").union(between))
     return signed.join(classes.withColumnRenamed("node", "_node"), "_node", "left").select(
         "_keep.*", F.coalesce("component", "_node").alias("class_key"))
 

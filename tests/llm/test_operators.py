@@ -90,6 +90,31 @@ def test_near_duplicates_share_a_class_and_others_do_not(spark):
     assert near_dedup.drop_near_duplicates(docs, "doc_id").count() == 3 + len(set(texts)) - 3 - len(near) + 1
 
 
+def test_classes_equal_exact_components_among_texts_on_one_template(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK", 40 * near_dedup.LEAST_BAG)
+    rng = random.Random(3)
+    template = prose(8, 400).split()
+
+    def changed(words, count):
+        at = set(rng.sample(range(0, len(words), 5), count))
+        return [f"w{rng.random()}" if i in at else w for i, w in enumerate(words)]
+
+    texts = []
+    for _ in range(60):
+        one = changed(template, 3)
+        texts += [" ".join(changed(one, 4)), " ".join(changed(one, 4))]
+    bags = [{tuple(t.split()[i:i + 5]) for i in range(396)} for t in texts]
+    group = list(range(len(texts)))
+    for i, a in enumerate(bags):
+        for j, b in enumerate(bags[:i]):
+            if len(a & b) >= 0.8 * len(a | b):
+                group = [group[j] if g == group[i] else g for g in group]
+    rows = near_dedup.near_duplicate_classes(table(spark, texts), ["text"]).collect()
+    key = {r.text: r.class_key for r in rows}
+    assert 10 < len(set(group)) < 100
+    assert len(set(group)) == len(set(key.values())) == len({(g, key[t]) for g, t in zip(group, texts, strict=True)})
+
+
 def test_passages_are_found_with_edits_and_clean_texts_are_left(spark):
     items = [(1, prose(50, 40)), (2, prose(51, 60)), (3, "short"), (4, None)]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
