@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +41,15 @@ THIS SOFTWARE.""",
     "CC-BY-4.0": ["Licensed under CC BY 4.0."],
 }
 
+#: Titles that short licences often have above their text.
+TITLES = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)", "MIT License (MIT)"],
+    "ISC": ["ISC License", "The ISC License", "ISC License (ISC)", "The ISC License (ISC)"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The BSD 2-Clause License", "Simplified BSD License", "BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The BSD 3-Clause License", "New BSD License", "BSD License"],
+    "Unlicense": ["The Unlicense", "Unlicense"],
+}
+
 #: Spellings that the licence does not depend on, as (found, used), at the start of a word.
 EQUIVALENT_WORDS = [
     ("licence", "license"), ("sublicence", "sublicense"), ("sub license", "sublicense"), ("acknowledgement", "acknowledgment"),
@@ -50,6 +61,24 @@ EQUIVALENT_WORDS = [
 ]
 
 
+def known_texts() -> dict[str, list[str]]:
+    """``KNOWN_TEXTS`` and the full texts in ``license_texts``, in the forms in which they are handed on.
+
+    That is with and without a usual title, the numbers of a short list, and the advice after the end of the terms.
+    """
+    known = {name: list(texts) for name, texts in KNOWN_TEXTS.items()}
+    for file in files("kalends.llm").joinpath("license_texts").iterdir():
+        whole = file.read_text(encoding="utf-8")
+        terms = re.split(r"(END OF TERMS AND CONDITIONS)", whole)
+        forms = [whole, terms[0], "".join(terms[:2])]
+        if file.name.startswith("BSD"):
+            forms.append(re.sub(r"(?m)^\d\. ", "* ", whole))
+        known.setdefault(file.name.removesuffix(".txt"), []).extend(dict.fromkeys(forms))
+    for name, titles in TITLES.items():
+        known[name] += [f"{title}\n{text}" for title in titles for text in known[name] if len(text) > 400]
+    return known
+
+
 def canonical_text(text: Column) -> Column:
     """Lower case, without copyright lines and punctuation, one blank before each word and one of equivalent spellings."""
     plain = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}©]*(?:copyright|©|\(c\))[^\n]*\d{4}[^\n]*$", " ")
@@ -65,10 +94,10 @@ def find_licenses(df: DataFrame, keep: list[str | Column], text: str = "text",
 
     Returns the columns ``keep``, ``license`` (its identifier) and ``scope`` (``text`` where the whole text is that licence,
     else ``line``, once for each such line). Null, empty and unlicensed texts give no
-    row. Only lines that speak of a licence in some spelling are looked up. The join's other side is made of ``known``.
+    row. Only lines that speak of a licence in some spelling are looked up. The join's other side is made of ``known`` (``known_texts``).
     """
     spark = df.sparkSession
-    texts = [(name, text) for name, own in (KNOWN_TEXTS if known is None else known).items() for text in own]
+    texts = [(name, text) for name, own in (known_texts() if known is None else known).items() for text in own]
     digests = spark.createDataFrame(texts, "license string, _known string").select(
         "license", F.sha2(canonical_text(F.col("_known")), 256).alias("_digest")).dropDuplicates(["_digest"])
     body = F.coalesce(df[text], F.lit(""))

@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+from importlib.resources import files
 
 import numpy as np
 import pyarrow as pa
@@ -167,6 +168,16 @@ def test_licences_are_known_in_any_spelling(spark):
     assert found == {(texts[-2], "MIT", "text"), (texts[-1], "MIT", "line")}
 
 
+def test_whole_licence_files_are_known_with_their_titles(spark):
+    own = files("kalends.llm").joinpath("license_texts")
+    whole = {name: own.joinpath(f"{name}.txt").read_text() for name in ("Apache-2.0", "GPL-3.0", "MPL-2.0", "Unlicense")}
+    holder = "Copyright (c) 2001, A. Person\nAll rights reserved.\n\n"
+    whole["BSD-3-Clause"] = "BSD 3-Clause License\n\n" + holder + own.joinpath("BSD-3-Clause.txt").read_text()
+    whole["MIT"] = "MIT License\n\nCopyright (c) 2001 A. Person\n\n" + licenses.KNOWN_TEXTS["MIT"][2]
+    found = licenses.find_licenses(table(spark, list(whole.values())), ["text"]).where("scope = 'text'").collect()
+    assert {r.license: r.text for r in found} == whole and len(found) == len(whole)
+
+
 def test_shards_are_stable_gapless_and_grow_into_the_new_one(spark):
     docs = spark.range(3000).selectExpr("if(id < 5, null, id) as doc_id", "id as slot", "'x' as shard").repartition(7)
     rows = sharding.assign_shards(docs, "doc_id", 5).collect()
