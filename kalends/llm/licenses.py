@@ -61,6 +61,11 @@ EQUIVALENT_WORDS = [
 ]
 
 
+#: A line that names a holder. "Copyright" or "(c)" alone also begin lines of the terms, so those need a year.
+HOLDER_LINE = (r"(?m)^[^\p{L}\p{N}©(]*(?:(?:copyright[ \t]*)?©|copyright[ \t]*\(c\)|(?:copyright|\(c\))[^\n]*(?:\d{4}|yyyy))[^\n]*$"
+               r"|^[^\p{L}\p{N}]*all rights reserved[^\p{L}\p{N}\n]*$")
+
+
 def known_texts() -> dict[str, list[str]]:
     """``KNOWN_TEXTS`` and the full texts in ``license_texts``, in the forms in which they are handed on.
 
@@ -81,27 +86,37 @@ def known_texts() -> dict[str, list[str]]:
 
 def canonical_text(text: Column) -> Column:
     """Lower case, without copyright lines and punctuation, one blank before each word and one of equivalent spellings."""
-    plain = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}©]*(?:copyright|©|\(c\))[^\n]*\d{4}[^\n]*$", " ")
+    plain = F.regexp_replace(F.lower(text), HOLDER_LINE, " ")
     spaced = F.concat(F.lit(" "), F.trim(F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " ")), F.lit(" "))
     for found, used in EQUIVALENT_WORDS:
         spaced = F.replace(spaced, F.lit(f" {found}"), F.lit(f" {used}"))
     return F.trim(spaced)
 
 
+def _mark(canonical: str) -> str:
+    """A pattern that occurs in every spelling of a known text."""
+    if " license" in f" {canonical}":
+        return "licen[sc]e"
+    varied = tuple(word for _, used in EQUIVALENT_WORDS for word in used.split())
+    return max((word for word in canonical.split() if not word.startswith(varied)), key=len, default="")
+
+
 def find_licenses(df: DataFrame, keep: list[str | Column], text: str = "text",
                   known: Mapping[str, list[str]] | None = None) -> DataFrame:
     """One row for each known licence that a text is, or has as a line.
 
     Returns the columns ``keep``, ``license`` (its identifier) and ``scope`` (``text`` where the whole text is that licence,
     else ``line``, once for each such line). Null, empty and unlicensed texts give no
-    row. Only lines that speak of a licence in some spelling are looked up. The join's other side is made of ``known`` (``known_texts``).
+    row. Only lines with a word that some known text has are looked up. The join's other side is made of ``known`` (``known_texts``).
     """
     spark = df.sparkSession
     texts = [(name, text) for name, own in (known_texts() if known is None else known).items() for text in own]
-    digests = spark.createDataFrame(texts, "license string, _known string").select(
-        "license", F.sha2(canonical_text(F.col("_known")), 256).alias("_digest")).dropDuplicates(["_digest"])
+    forms = spark.createDataFrame(texts, "license string, _known string").select(
+        "license", canonical_text(F.col("_known")).alias("_form")).where("_form != ''")
+    marks = "|".join(sorted({_mark(row[0]) for row in forms.select("_form").collect()})) or "(?!)"
+    digests = forms.select("license", F.sha2("_form", 256).alias("_digest")).dropDuplicates(["_digest"])
     body = F.coalesce(df[text], F.lit(""))
-    lines = F.filter(F.split(body, "\n"), lambda line: line.rlike("(?i)licen[sc]e|released under"))
+    lines = F.filter(F.split(body, "\n"), lambda line: F.lower(line).rlike(marks))
     units = F.concat(F.array(F.struct(F.lit("text").alias("scope"), body.alias("body"))),
                      F.when(F.instr(body, "\n") > 0, F.transform(lines, lambda line: F.struct(
                          F.lit("line").alias("scope"), line.alias("body")))).otherwise(F.array()))

@@ -178,6 +178,15 @@ def test_whole_licence_files_are_known_with_their_titles(spark):
     assert {r.license: r.text for r in found} == whole and len(found) == len(whole)
 
 
+def test_holders_without_a_year_and_notices_without_the_word_licence(spark):
+    isc = licenses.KNOWN_TEXTS["ISC"][0]
+    texts = ["Copyright (c) Some Company\n\n" + isc, "A tool.\n" + isc.replace("\n", " ") + "\nThe end."]
+    found = {(r.text, r.license, r.scope) for r in licenses.find_licenses(table(spark, texts), ["text"]).collect()}
+    assert found == {(texts[0], "ISC", "text"), (texts[1], "ISC", "line")}
+    own = licenses.find_licenses(table(spark, ["One.\nFree for all!"]), ["text"], known={"own": ["free for all"]})
+    assert [(r.license, r.scope) for r in own.collect()] == [("own", "line")]
+
+
 def test_shards_are_stable_gapless_and_grow_into_the_new_one(spark):
     docs = spark.range(3000).selectExpr("if(id < 5, null, id) as doc_id", "id as slot", "'x' as shard").repartition(7)
     rows = sharding.assign_shards(docs, "doc_id", 5).collect()
