@@ -59,17 +59,24 @@ class Slices:
         seen = np.zeros((len(parts), self.words), np.uint64)
         radius = np.full(len(parts), max(self.radius, 1))
         waiting = np.arange(len(parts))
+        entries = self.entries
+        if max(np.abs(parts).max(initial=0), np.abs(entries).max()) < 1 << 22:  # sums of squares are exact, and faster
+            parts, entries = parts.astype(np.float64), entries.astype(np.float64)
         while len(waiting):
             mask = self.within(parts[waiting], radius[waiting])
             fresh = mask & ~seen[waiting]
             seen[waiting] = mask
             inside = np.unpackbits(fresh.astype("<u8").view(np.uint8), axis=1, bitorder="little").T
-            for entry in np.flatnonzero(inside.any(axis=1)):
-                rows = waiting[np.flatnonzero(inside[entry])]
-                gap = parts[rows] - self.entries[entry]
-                distance = np.einsum("ij,ij->i", gap, gap)
-                closer = (distance < best[rows]) | ((distance == best[rows]) & (entry < number[rows]))
-                best[rows[closer]], number[rows[closer]] = distance[closer], entry
+            distances = np.full((len(entries), len(waiting)), FAR)
+            for entry, near in enumerate(np.ascontiguousarray(inside[:len(entries)])):
+                rows = np.flatnonzero(near)
+                gap = parts.take(waiting.take(rows), axis=0)
+                gap -= entries[entry]
+                distances[entry, rows] = np.einsum("ij,ij->i", gap, gap)
+            entry = distances.argmin(axis=0)
+            distance = distances[entry, np.arange(len(waiting))]
+            closer = (distance < best[waiting]) | ((distance == best[waiting]) & (entry < number[waiting]))
+            best[waiting[closer]], number[waiting[closer]] = distance[closer], entry[closer]
             found = best[waiting] < FAR
             done = found & (best[waiting] <= radius[waiting] ** 2)
             reach = np.ceil(np.sqrt(best[waiting].astype(np.float64))).astype(np.int64) + 1

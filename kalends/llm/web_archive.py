@@ -29,7 +29,7 @@ CHUNK_BYTES = 4 << 10
 BATCH_BYTES = 8 << 20
 
 RECORD_END = b"\r\n\r\n"
-NEXT_RECORD = RECORD_END + b"WARC/1."
+RECORD_START = b"WARC/1."
 
 RECORD_SCHEMA = """record_id string, url string, record_type string, payload binary, payload_bytes long,
     payload_digest string, refers_to string, intact boolean"""
@@ -131,8 +131,8 @@ def _raw_records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict[str,
         for value, file in zip(batch.column("value"), batch.column("file"), strict=True):
             piece, file = value.as_py(), file.as_py()
             if missing > 0 and file == source:
-                parts += [NEXT_RECORD, piece]
-                missing -= len(NEXT_RECORD) + len(piece)
+                parts += [RECORD_START, piece]
+                missing -= len(RECORD_START) + len(piece)
             else:
                 if missing > 0:
                     yield headers or {}, b"".join(parts)
@@ -241,7 +241,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     and size are null. Gzipped files are read as a stream. In plain ones that Spark splits, a payload must not hold the
     start of a record. Only segments are shuffled, and only those of one record meet in a group.
     """
-    pieces = spark.read.option("lineSep", NEXT_RECORD.decode()).text(path).select(
+    pieces = spark.read.option("lineSep", RECORD_START.decode()).text(path).select(
         F.col("value").cast("binary"), F.col("_metadata.file_path").alias("file"))
     numbered = pieces.mapInArrow(_segments, SEGMENT_SCHEMA)
     # Equal rows were written as equal records: count them, so that copies don't gather in one group.
