@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kalends.operators.hierarchy import expected_name, expected_parent_id, period_of_id
+from kalends.session import shared_dir
 from kalends.sources.tables import LEVELS, PARENT
 
 
@@ -175,3 +176,26 @@ def require_valid(unified: DataFrame) -> None:
     broken = {name: n for name, n in counts.asDict().items() if n}
     if broken:
         raise RuntimeError(f"merged hierarchy breaks column rules: {broken}")
+
+
+def checked_rows(levels: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Every row of the six levels with ``reason``, the first rule it breaks; null if it is accepted.
+
+    Rules are the column rules of its level, ``orphan`` (its parent is not an accepted row one level up) and
+    ``duplicate_id`` (an otherwise sound row with a lower key has the same id). Levels are checked from year to day, so
+    a rejected row takes all its descendants with it. Loading the accepted rows again accepts them all.
+    """
+    shared_dir(levels["year"].sparkSession)
+    out: dict[str, DataFrame] = {}
+    for level in LEVELS:
+        reason = F.coalesce(*[F.when(broken, F.lit(name)) for name, broken in column_rules(level).items()])
+        rows = levels[level].withColumn("reason", reason)
+        if level in PARENT:
+            parents = out[PARENT[level]].where("reason IS NULL").select(F.col("key").alias("_parent")).distinct()
+            rows = rows.join(parents, F.col(PARENT[level]) == F.col("_parent"), "left").withColumn(
+                "reason", F.coalesce("reason", F.when(F.col("_parent").isNull(), F.lit("orphan")))).drop("_parent")
+        lowest = rows.where("reason IS NULL").groupBy(F.col("id").alias("_id")).agg(F.min("key").alias("_lowest"))
+        rows = rows.join(lowest, F.col("id") == F.col("_id"), "left").withColumn(
+            "reason", F.coalesce("reason", F.when(F.col("key") > F.col("_lowest"), F.lit("duplicate_id"))))
+        out[level] = rows.drop("_id", "_lowest").checkpoint()
+    return out

@@ -9,6 +9,8 @@ below the session's shared folder (``spark.checkpoint.dir``).
 from __future__ import annotations
 
 import datetime as dt
+import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -183,6 +185,23 @@ def publish_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
     return H.unify(read_run(spark, publish_levels(spark, root, levels, input_token(spark, folder, LEVEL_TABLES))))
 
 
+def load_hierarchy_checked(spark: SparkSession, folder: str) -> DataFrame:
+    """Load six delivered levels, turning away every row that breaks a column, parent or id rule.
+
+    Accepted rows are published as a complete run. Rejected ones are written with their reason to a quarantine table
+    beside it. Returns every row with its verdict.
+    """
+    checked = C.checked_rows(read_levels(spark, folder))
+    root = work_path(spark, "loads", uuid.uuid4().hex)
+    publish_levels(spark, root, {level: rows.where("reason IS NULL") for level, rows in checked.items()}, "accepted")
+    reasons = reduce(DataFrame.unionByName, [
+        rows.select(F.lit(level).alias("level"), "key", "id",
+                    (F.col(PARENT[level]) if level in PARENT else F.lit(None)).cast("long").alias("parent_key"),
+                    F.col("reason").isNull().alias("accepted"), "reason") for level, rows in checked.items()])
+    reasons.where("NOT accepted").write.parquet(f"{root}/rejected")
+    return reasons
+
+
 # ------------------------------------------------------------------ builds
 
 def _runs_frame(spark: SparkSession, runs: list[tuple[dt.date, int, str, dt.datetime]]) -> DataFrame:
