@@ -32,14 +32,15 @@ def _survivors(unified: DataFrame) -> DataFrame:
             .where(F.col("_r") == 1).drop("_r"))
 
 
-def apply_runs(published: DataFrame, runs: DataFrame,
-               marks: dict[str, int] | None = None) -> tuple[DataFrame, DataFrame]:
+def apply_runs(published: DataFrame, runs: DataFrame, marks: dict[str, int] | None = None,
+               clip: bool = True) -> tuple[DataFrame, DataFrame]:
     """Merge runs into published levels, in ``seq`` order.
 
     ``published`` is the unified relation. ``runs`` has one row per run with
     ``seq`` (1, 2, ... in application order), ``start_date``, ``last_date``,
     ``country`` and ``now``. ``marks`` holds the highest key each level ever
-    had, so that keys of deleted rows aren't used again. Returns the unified levels after the last run and
+    had, so that keys of deleted rows aren't used again. Without ``clip``, holidays
+    are those of whole years. Returns the unified levels after the last run and
     the high-water mark of every level after every run
     ``(seq, level, high_water)``.
     """
@@ -86,18 +87,25 @@ def apply_runs(published: DataFrame, runs: DataFrame,
         F.when(F.col("_ins_seq").isNull(), F.col("_old_stamp")).otherwise(F.col("_ins_now"))
         .cast("timestamp").alias("modified_timestamp"))
 
-    last_run = runs.join(F.broadcast(last_seq), F.col("seq") == F.col("_last"))
-    spine = last_run.select(F.explode(F.sequence("start_date", "last_date")).alias("date"),
-                            F.col("start_date").alias("lo"), F.col("last_date").alias("hi"), "country")
-    dim = dimension_of(spine, F.col("country"), clip=True, keep=[])
-    derived = derived_levels(dim)
+    return keyed_rows(built_levels(runs.join(F.broadcast(last_seq), F.col("seq") == F.col("_last")), clip), keyed), high_water
+
+
+def built_levels(run: DataFrame, clip: bool = True) -> DataFrame:
+    """:func:`derived_levels` of the calendar that one run (``start_date``, ``last_date``, ``country``) builds."""
+    spine = run.select(F.explode(F.sequence("start_date", "last_date")).alias("date"),
+                       F.col("start_date").alias("lo"), F.col("last_date").alias("hi"), "country")
+    return derived_levels(dimension_of(spine, F.col("country"), clip, keep=[]))
+
+
+def keyed_rows(derived: DataFrame, keyed: DataFrame) -> DataFrame:
+    """The unified relation of ``derived`` rows with the keys and stamps of ``keyed`` (``level, id, key, modified_timestamp``)."""
     rows = derived.join(keyed, ["level", "id"], "inner")
     parent_keys = keyed.select(F.col("level").alias("_plevel"), F.col("id").alias("parent_id"),
                                F.col("key").alias("parent_key"))
     child_of = F.create_map(*[F.lit(x) for c, p in PARENT.items() for x in (c, p)])
     rows = rows.withColumn("_plevel", F.try_element_at(child_of, F.col("level")))
     rows = rows.join(parent_keys, ["_plevel", "parent_id"], "left")
-    return rows.select(*UNIFIED_COLUMNS), high_water
+    return rows.select(*UNIFIED_COLUMNS)
 
 
 def preview(published: DataFrame, source: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reports that depend on which calendar was in force at a given time."""
+"""The published calendar over time: its builds in order, what they changed, and which was in force when."""
 
 from __future__ import annotations
 
@@ -7,14 +7,89 @@ from pyspark.sql import functions as F
 
 from kalends.functions import dates as D
 from kalends.operators.as_of import join_in_force
+from kalends.operators.checks import require_valid
 from kalends.operators.facts import distinct_revisions, tag_calendar
+from kalends.operators.hierarchy import split, unify
+from kalends.operators.keys import assign_keys
+from kalends.operators.replay import build_log, replay_runs
 from kalends.plans.calendar_reports import validate_requests
-from kalends.sources.tables import read_table
+from kalends.session import shared_dir, work_path
+from kalends.sources.publish import complete_runs, input_token, publish_levels, read_run, run_notes, run_token
+from kalends.sources.tables import LEVELS, read_levels, read_table
+
+LOG_SCHEMA = """run_id BIGINT, level STRING, inserted BIGINT, updated BIGINT, deleted BIGINT, unchanged BIGINT, first_key BIGINT,
+    last_key BIGINT, high_water BIGINT"""
 
 
 def applied_builds(spark: SparkSession, folder: str) -> DataFrame:
-    """Every valid calendar request that was not a preview, once each."""
-    return validate_requests(read_table(spark, folder, "calendar_requests")).where("status = 'valid' AND NOT preview")
+    """Every valid calendar request that was not a preview, once each.
+
+    The checked requests are checkpointed: a filter that moves below the checks would repeat them many times over.
+    """
+    shared_dir(spark)
+    checked = validate_requests(read_table(spark, folder, "calendar_requests")).checkpoint()
+    return checked.where("status = 'valid' AND NOT preview")
+
+
+def ordered_builds(spark: SparkSession, folder: str) -> DataFrame:
+    """:func:`applied_builds` as runs: ``seq`` (from 1, by time and id), ``run_id, start_date, last_date, country, now``."""
+    builds = applied_builds(spark, folder).withColumn("_order", F.struct("requested_at", "run_id"))
+    return builds.join(assign_keys(builds, "_order", key_col="seq"), "_order").select(
+        F.col("seq").cast("int").alias("seq"), "run_id", "start_date", "last_date", "country", F.col("requested_at").alias("now"))
+
+
+def calendar_build_log(spark: SparkSession, folder: str) -> DataFrame:
+    """What each calendar build changed in every published level, and which surrogate keys it handed out."""
+    runs = ordered_builds(spark, folder).checkpoint()
+    if runs.isEmpty():
+        return spark.createDataFrame([], LOG_SCHEMA)
+    log = build_log(unify(read_levels(spark, folder)), runs)
+    return log.join(runs.select("seq", "run_id"), "seq").select("run_id", *log.drop("seq").columns)
+
+
+def applied_part(runs: DataFrame) -> str:
+    """A mark of which runs these are and in which order; the same for the same runs only."""
+    row = runs.agg(F.count("*"), F.sum(F.xxhash64(*sorted(runs.columns)).cast("decimal(38,0)"))).first()
+    return f"{row[0]}:{row[1]}"
+
+
+def replay_requests(spark: SparkSession, root: str, published: DataFrame, runs: DataFrame, step: int = 1000) -> str:
+    """Apply ``runs`` in order to the published levels, publishing a complete run below ``root`` after every ``step``.
+
+    A restart, or a call with later requests added, goes on from the last complete run whose requests are the first of
+    ``runs``. Each run folder holds the log of its builds. Returns the folder of the last one.
+    """
+    total = runs.count()
+    done, levels, marks, folder = 0, published, None, None
+    for name in reversed(complete_runs(spark, root)):
+        notes = run_notes(spark, f"{root}/{name}")
+        if notes["builds"] <= total and notes["applied"] == applied_part(runs.where(F.col("seq") <= notes["builds"])):
+            done, marks, folder = notes["builds"], notes["high_water"], f"{root}/{name}"
+            levels = unify(read_run(spark, folder))
+            break
+    while done < total:
+        part = runs.where(F.col("seq").between(done + 1, done + step)).withColumn("seq", F.col("seq") - done)
+        merged, log = replay_runs(levels, part, marks)
+        require_valid(merged)
+        marks = {r["level"]: r["top"] for r in log.groupBy("level").agg(F.max("high_water").alias("top")).collect()}
+        done = min(done + step, total)
+        applied = applied_part(runs.where(F.col("seq") <= done))
+        folder = publish_levels(spark, root, split(merged), run_token(applied), marks, log, {"builds": done, "applied": applied})
+        levels = unify(read_run(spark, folder))
+    return folder
+
+
+def replay_calendar_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply every valid non-preview calendar request in request order and publish the result.
+
+    Without such a request the published levels stay as they are.
+    """
+    published = unify(read_levels(spark, folder))
+    runs = ordered_builds(spark, folder).checkpoint()
+    if runs.isEmpty():
+        return published
+    root = work_path(spark, "replay", input_token(spark, folder, [f"cal_{level}" for level in LEVELS]))
+    return unify(read_run(spark, replay_requests(spark, root, published, runs)))
 
 
 def postings_calendar_in_force(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,12 +32,14 @@ def published_levels(spark: SparkSession, path: str) -> dict[str, DataFrame]:
 
 
 def initialize(spark: SparkSession, path: str, start: dt.date | None = None, years: int = 1,
-               country: str = "ITA", now: dt.datetime | None = None) -> str:
+               country: str = "ITA", now: dt.datetime | None = None, clip: bool = True) -> str:
     """Build ``[start, start + years)`` for ``country``, merge it into the store
     and publish it; returns the run folder.
 
     Arguments are validated before anything is read or written. ``start=None``
-    means 1 January of the current UTC year. A rerun with the same arguments
+    means 1 January of the current UTC year. Without ``clip``, a range that starts or
+    ends inside a year has the holidays of the whole year; with it, nth and last
+    weekdays are counted inside the range. A rerun with the same arguments
     and clock publishes nothing new.
     """
     now = now or dt.datetime.now(dt.timezone.utc)
@@ -48,7 +50,7 @@ def initialize(spark: SparkSession, path: str, start: dt.date | None = None, yea
                                  "seq INT, start_date DATE, last_date DATE, country STRING, now TIMESTAMP")
     previous = latest_run(spark, path)
     used = run_high_water(spark, previous) if previous is not None else None
-    merged, high_water = apply_runs(H.unify(published_levels(spark, path)), runs, used)
+    merged, high_water = apply_runs(H.unify(published_levels(spark, path)), runs, used, clip)
     merged = merged.checkpoint(eager=True)
     levels = H.split(merged)
     C.require_valid(merged)
@@ -57,13 +59,13 @@ def initialize(spark: SparkSession, path: str, start: dt.date | None = None, yea
         if merged.exceptAll(before).isEmpty() and before.exceptAll(merged).isEmpty():
             return previous
     marks = {r["level"]: int(r["high_water"]) for r in high_water.collect()}
-    return publish_levels(spark, path, levels, run_token(previous, first, years, code, now), marks)
+    return publish_levels(spark, path, levels, run_token(previous, first, years, code, now, clip), marks)
 
 
 def preview_sync(spark: SparkSession, path: str, start: dt.date | None, years: int = 1,
-                 country: str = "ITA", now: dt.datetime | None = None) -> DataFrame:
+                 country: str = "ITA", now: dt.datetime | None = None, clip: bool = True) -> DataFrame:
     """``(level, id, target_key, action)`` of the merge ``initialize`` would make."""
-    dim = date_dimension(spark, start, years, country, clip=True, now=now)
+    dim = date_dimension(spark, start, years, country, clip=clip, now=now)
     return preview(H.unify(published_levels(spark, path)), H.derived_levels(dim))
 
 

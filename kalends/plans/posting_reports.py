@@ -356,19 +356,23 @@ def period_close_late_postings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def period_restatements(spark: SparkSession, folder: str) -> DataFrame:
-    """Each month's total as first sent (revision 0) against after corrections."""
+    """Each month's total as first sent (revision 0) against after corrections.
+
+    A posting that has no revision 0 is in neither total, but counts as corrected.
+    """
     df = postings(spark, folder).select("posting_id", "revision", "calendar", "booking_ts", "amount")
     per_post = (with_code(df).groupBy("posting_id", "revision")
                 .agg(F.first("code").alias("code"), F.first("booking_date").alias("booking_date"),
                      F.first("amount").alias("amount")))
     w = Window.partitionBy("posting_id")
     ranked = per_post.withColumns({"_top": F.max("revision").over(w), "_first": F.min("revision").over(w)})
-    ranked = ranked.where((F.col("_first") == 0) & F.col("code").isNotNull()).withColumn("month_id", D.month_id(F.col("booking_date")))
+    ranked = ranked.where(F.col("code").isNotNull()).withColumn("month_id", D.month_id(F.col("booking_date")))
     is_cur = F.col("revision") == F.col("_top")
+    has_first = F.col("_first") == 0
     agg = ranked.groupBy("code", "month_id").agg(
         F.coalesce(F.sum(F.when(F.col("revision") == 0, F.col("amount"))), F.lit(0)).cast(AMOUNT)
         .alias("original_amount"),
-        F.coalesce(F.sum(F.when(is_cur, F.col("amount"))), F.lit(0)).cast(AMOUNT).alias("current_amount"),
+        F.coalesce(F.sum(F.when(is_cur & has_first, F.col("amount"))), F.lit(0)).cast(AMOUNT).alias("current_amount"),
         F.count_if(is_cur & (F.col("revision") > 0)).alias("corrected"))
     return agg.select("code", "month_id", "original_amount", "current_amount",
                       (F.col("current_amount") - F.col("original_amount")).cast(AMOUNT).alias("delta"),

@@ -45,10 +45,11 @@ def latest_run(spark: SparkSession, root: str) -> str | None:
 
 
 def publish_levels(spark: SparkSession, root: str, levels: dict[str, DataFrame], token: str,
-                   high_water: dict[str, int] | None = None) -> str:
+                   high_water: dict[str, int] | None = None, log: DataFrame | None = None, notes: dict | None = None) -> str:
     """Write the six levels as one run (marker last); return the run folder.
 
-    A run with the same token that is already complete is left as it is.
+    ``log`` is written beside the levels and ``notes`` into the marker. A run with the same token that is already
+    complete is left as it is.
     """
     existing = [n for n in fs_list(spark, root) if n.startswith("run-") and n.endswith("-" + token)]
     if existing:
@@ -63,12 +64,14 @@ def publish_levels(spark: SparkSession, root: str, levels: dict[str, DataFrame],
         schema = LEVEL_SCHEMAS[level]
         df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]) \
             .write.mode("overwrite").parquet(f"{folder}/{level}")
+    if log is not None:
+        log.write.mode("overwrite").parquet(f"{folder}/log")
     if high_water is None:
         high_water = {}
         for level in LEVELS:
             row = spark.read.schema(LEVEL_SCHEMAS[level]).parquet(f"{folder}/{level}").agg(F.max("key")).first()
             high_water[level] = int(row[0]) if row[0] is not None else 0
-    fs_write_text(spark, f"{folder}/{MARKER}", json.dumps({"high_water": high_water}))
+    fs_write_text(spark, f"{folder}/{MARKER}", json.dumps({"high_water": high_water, **(notes or {})}))
     return folder
 
 
@@ -77,8 +80,13 @@ def read_run(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {level: spark.read.schema(LEVEL_SCHEMAS[level]).parquet(f"{folder}/{level}") for level in LEVELS}
 
 
+def run_notes(spark: SparkSession, folder: str) -> dict:
+    """What the completion marker of a run says."""
+    return json.loads(fs_read_text(spark, f"{folder}/{MARKER}"))
+
+
 def run_high_water(spark: SparkSession, folder: str) -> dict[str, int]:
-    return json.loads(fs_read_text(spark, f"{folder}/{MARKER}"))["high_water"]
+    return run_notes(spark, folder)["high_water"]
 
 
 def publish_hierarchy(tables: dict[str, DataFrame], path: str, token: str | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ import shutil
 
 from pyspark.sql import functions as F
 
-from kalends.plans import calendar_store, hierarchy_jobs, posting_reports
+from kalends.plans import calendar_history, calendar_store, hierarchy_jobs, posting_reports
 from kalends.operators.hierarchy import parse_day_id
 from kalends.streaming import postings_stream
 
@@ -51,13 +51,15 @@ def test_day_id_with_a_newline_is_no_date(spark):
     assert [r[0] for r in ids.select(parse_day_id(F.col("id"))).collect()] == [dt.date(2024, 2, 29), None]
 
 
-def test_restatements_leave_out_postings_without_first_revision(spark, sf0001, tmp_path):
+def test_restatements_only_count_postings_without_first_revision(spark, sf0001, tmp_path):
     rows = spark.read.parquet(f"{sf0001}/postings.parquet")
     late = rows.where("calendar = 'ITA' and revision = 0").limit(1).withColumns(
         {"posting_id": F.lit(-5).cast("long"), "revision": F.lit(2)})
     rows.union(late).write.parquet(str(tmp_path / "postings.parquet"))
-    want = posting_reports.period_restatements(spark, sf0001)
-    assert posting_reports.period_restatements(spark, str(tmp_path)).exceptAll(want).isEmpty()
+    want = {r[:2]: r for r in posting_reports.period_restatements(spark, sf0001).collect()}
+    got = {r[:2]: r for r in posting_reports.period_restatements(spark, str(tmp_path)).collect()}
+    assert {k: r[2:5] for k, r in got.items()} == {k: r[2:5] for k, r in want.items()}
+    assert sorted(r.corrected - want[k].corrected for k, r in got.items())[-2:] == [0, 1]
 
 
 def test_replay_of_previews_alone_keeps_the_published_levels(spark, sf0001, tmp_path):
@@ -65,5 +67,5 @@ def test_replay_of_previews_alone_keeps_the_published_levels(spark, sf0001, tmp_
         shutil.copy(f"{sf0001}/cal_{level}.parquet", tmp_path)
     requests = spark.read.parquet(f"{sf0001}/calendar_requests.parquet")
     requests.withColumn("debug", F.lit(True)).write.parquet(str(tmp_path / "calendar_requests.parquet"))
-    rows = hierarchy_jobs.replay_calendar_requests(spark, str(tmp_path))
+    rows = calendar_history.replay_calendar_requests(spark, str(tmp_path))
     assert rows.where("level = 'day'").count() == spark.read.parquet(f"{sf0001}/cal_day.parquet").count() > 0
