@@ -9,6 +9,7 @@ so they are sampled there and streamed along the text: one byte on, a match is a
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -88,31 +89,31 @@ def _runs(flags: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at[new[:-1]], at[new[1:]]
 
 
-def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The stretches of each text: neighbouring strings of 400 bytes with one anchor."""
+def _stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """The stretches of each text: neighbouring strings of ``length`` bytes with one anchor."""
     for part in slices(batches, "text"):
         data, offsets = flat_bytes(part.column("text"))
-        if len(data) < MIN_BYTES:
+        if len(data) < length:
             continue
         hasher = SpanHasher(data)
         gram = np.arange(len(data) - ANCHOR_BYTES + 1)
         code = hasher.spans(gram, gram + ANCHOR_BYTES)
         # Half a hash above its place: the least of a window is the first of its least strings.
-        least, span, count = code & HIGH | gram.astype(np.uint64), 1, MIN_BYTES - ANCHOR_BYTES + 1
+        least, span, count = code & HIGH | gram.astype(np.uint64), 1, length - ANCHOR_BYTES + 1
         while span < count:
             step = min(span, count - span)
             least = np.minimum(least[step:], least[:-step])
             span += step
         row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:len(least)]
-        start = np.flatnonzero(np.arange(len(least)) + MIN_BYTES <= offsets[1:][row])
+        start = np.flatnonzero(np.arange(len(least)) + length <= offsets[1:][row])
         place, row = (least[start] & ~HIGH).view(np.int64), row[start]
         head = np.ones(len(start) + 1, bool)
         head[1:-1] = (place[1:] != place[:-1]) | (row[1:] != row[:-1])
         first, last, row = start[head[:-1]], start[head[1:]], row[head[:-1]]
         yield pa.RecordBatch.from_pydict({
             "doc": part.column("doc").take(pa.array(row)), "start": (first - offsets[row]).astype(np.int32),
-            "size": (last - first + MIN_BYTES).astype(np.int32), "anchor": code[place[head[:-1]]].view(np.int64),
-            "stretch": hasher.spans(first, last + MIN_BYTES).view(np.int64)})
+            "size": (last - first + length).astype(np.int32), "anchor": code[place[head[:-1]]].view(np.int64),
+            "stretch": hasher.spans(first, last + length).view(np.int64)})
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,13 +124,15 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_pydict({
                 "anchor": [w["anchor"] for w in own], "part": pa.array([w["part"] for w in own], pa.int32()),
                 "parts": pa.array([w["parts"] for w in own], pa.int32()), "stretch": [w["stretch"] for w in own],
+                "doc": [w["doc"] for w in own], "start": pa.array([w["start"] for w in own], pa.int32()),
                 "body": pa.array([data[w["start"]:w["start"] + w["size"]] for w in own], pa.binary())})
 
 
-def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeated byte ranges of the stretches, one index at a time; rows of a group come together.
+def _match(batches: Iterator[pa.RecordBatch], length: int, keep_first: bool) -> Iterator[pa.RecordBatch]:
+    """Repeated byte ranges of the stretches, one index at a time; rows of a group come together, in text order.
 
     Stretches of split groups also give a hash for each string: with its place where it is new to the index, else once.
+    With ``keep_first``, the first of equal strings isn't a repeat, and the hash of each string comes with its first place.
     """
     def search(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(rows).combine_chunks()
@@ -137,18 +140,21 @@ def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         data = np.frombuffer(b"".join(bodies), np.uint8)
         offsets = np.concatenate([[0], np.cumsum([len(b) for b in bodies])])
         row = np.repeat(np.arange(len(bodies)), np.diff(offsets))
-        again = repeated_starts(data, offsets)
+        again = repeated_starts(data, offsets, length)
+        if keep_first and again.any():
+            at = np.flatnonzero(again)
+            again[at[np.unique(SpanHasher(data).spans(at, at + length), return_index=True)[1]]] = False
         first, last = _runs(again, row)
         stretch = table.column("stretch").to_numpy()
-        out = [(stretch[row[first]], first - offsets[row[first]], last - offsets[row[first]] + MIN_BYTES, np.zeros(len(first), np.int64))]
+        out = [(stretch[row[first]], first - offsets[row[first]], last - offsets[row[first]] + length, np.zeros(len(first), np.int64))]
         split = table.column("parts").to_numpy()[row] > 1
-        at = np.flatnonzero(split & (np.arange(len(data)) + MIN_BYTES <= offsets[1:][row]))
+        at = np.flatnonzero(split & (np.arange(len(data)) + length <= offsets[1:][row]))
         if len(at):
-            code = SpanHasher(data).spans(at, at + MIN_BYTES).view(np.int64)
+            code = SpanHasher(data).spans(at, at + length).view(np.int64)
             place = at - offsets[row[at]]
             new = ~again[at]
-            out.append((stretch[row[at]][new], place[new], place[new] + MIN_BYTES, code[new]))
-            known = np.unique(code[~new])
+            out.append((stretch[row[at]][new], place[new], place[new] + length, code[new]))
+            known = np.unique(code[~new])[:0 if keep_first else None]
             out.append((np.zeros(len(known), np.int64), np.full(len(known), -1), np.full(len(known), -1), known))
         columns = [np.concatenate(c) for c in zip(*out, strict=True)]
         return pa.RecordBatch.from_arrays(
@@ -190,35 +196,48 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["_keep", "removed", "kept"])
 
 
-def cut_repeats(df: DataFrame, keep: list[str | Column], text: str = "text") -> DataFrame:
+def cut_repeats(df: DataFrame, keep: list[str | Column], text: str = "text", length: int = MIN_BYTES,
+                keep_first: bool = False) -> DataFrame:
     """The columns ``keep`` of every row, ``removed`` and ``kept``: the byte ranges of repeats and the bytes left over.
 
-    A byte goes if any string of 400 bytes over it also starts elsewhere, in the same text or another; all its places
-    go, the first one too. Strings never cross texts and are judged on the input. Null and short texts lose nothing
+    A byte goes if any string of ``length`` bytes over it also starts elsewhere, in the same text or another; all its
+    places go, the first one too. With ``keep_first`` the first place of each string stays, in an order of the texts that
+    depends on their bytes only; texts that are equal as a whole then keep the same bytes. Strings never cross texts and are judged on the input. Null and short texts lose nothing
     unless they hold such a string; null gives no bytes. A cut may split a character of several bytes.
     """
+    if length < ANCHOR_BYTES:
+        raise ValueError(f"length must be at least {ANCHOR_BYTES}")
     spark = df.sparkSession
     shared_dir(spark)
     rows = df.select(F.struct(*keep).alias("_keep"), df[text].alias("text"), F.md5(df[text]).alias("doc"))
-    places = rows.select("text", F.unhex("doc").alias("doc")).where("octet_length(text) >= 400").mapInArrow(
-        _stretches, "doc binary, start int, size int, anchor long, stretch long").checkpoint()
+    places = rows.select("text", F.unhex("doc").alias("doc")).where(F.octet_length("text") >= length).mapInArrow(
+        partial(_stretches, length=length), "doc binary, start int, size int, anchor long, stretch long").checkpoint()
     distinct = places.groupBy("anchor", "stretch").agg(F.count("*").alias("n"), F.min(F.struct("doc", "start", "size")).alias("at"))
     groups = places.groupBy("anchor").agg(F.count("*").alias("all")).where("all > 1").select("anchor")
     shared = distinct.join(groups, "anchor").checkpoint()
     sizes = shared.groupBy("anchor").agg(F.count("*").alias("d")).where("d > 1").select(
         "anchor", F.ceil(F.col("d") / GROUP_STRETCHES).cast("int").alias("parts"))
     wanted = shared.join(sizes, "anchor").select("at.doc", F.struct(
-        "anchor", F.pmod("stretch", "parts").cast("int").alias("part"), "parts", "stretch", "at.start", "at.size").alias("w"))
+        "anchor", F.pmod("stretch", "parts").cast("int").alias("part"), "parts", "stretch", "at.doc", "at.start", "at.size").alias("w"))
     wanted = wanted.groupBy("doc").agg(F.collect_list("w").alias("wanted"))
     bodies = rows.select(F.unhex("doc").alias("doc"), "text").join(wanted, "doc").dropDuplicates(["doc"]).select("text", "wanted")
-    cut = bodies.mapInArrow(_cut, "anchor long, part int, parts int, stretch long, body binary")
-    found = cut.repartition("anchor", "part").sortWithinPartitions("anchor", "part").mapInArrow(
-        _match, "stretch long, begin int, end int, string long").checkpoint()
+    cut = bodies.mapInArrow(_cut, "anchor long, part int, parts int, stretch long, doc binary, start int, body binary")
+    found = cut.repartition("anchor", "part").sortWithinPartitions("anchor", "part", "doc", "start").mapInArrow(
+        partial(_match, length=length, keep_first=keep_first), "stretch long, begin int, end int, string long").checkpoint()
     across = found.where("string != 0").groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
-    partial = found.where("string = 0").union(found.where("string != 0 and begin >= 0").join(across, "string").select(*found.columns))
-    ranges = partial.select("stretch", "begin", "end").union(
-        shared.where("n > 1").select("stretch", F.lit(0), F.col("at.size")))
-    ranges = places.join(ranges, "stretch").select("doc", (F.col("start") + F.col("begin")).alias("begin"), (F.col("start") + F.col("end")).alias("end"))
+    split = found.where("string != 0 and begin >= 0").join(across, "string")
+    whole = shared.where("n > 1").select("stretch", F.lit(0).alias("begin"), F.col("at.size").alias("end"), "at")
+    if keep_first:
+        order = F.struct(F.col("at.doc"), F.col("at.start") + F.col("begin"))
+        split = split.join(shared.select("stretch", "at"), "stretch").withColumn("order", order)
+        split = split.join(split.groupBy("string").agg(F.min("order").alias("first")), "string").where("order != first")
+    else:
+        whole = whole.withColumn("at", F.when(F.lit(False), F.col("at")))
+    none = F.lit(None).cast(whole.schema["at"].dataType)
+    ranges = found.where("string = 0").select("stretch", "begin", "end", none.alias("at")).union(
+        split.select("stretch", "begin", "end", none)).union(whole)
+    elsewhere = F.col("at").isNull() | (F.col("at.doc") != F.col("doc")) | (F.col("at.start") != F.col("start"))
+    ranges = places.join(ranges, "stretch").where(elsewhere).select("doc", (F.col("start") + F.col("begin")).alias("begin"), (F.col("start") + F.col("end")).alias("end"))
     ranges = ranges.distinct().groupBy("doc").agg(F.collect_list(F.struct("begin", "end")).alias("ranges"))
     marked = rows.withColumn("doc", F.unhex("doc")).join(ranges, "doc", "left").select("_keep", "text", "ranges")
     schema = marked.select("_keep").limit(0).selectExpr(

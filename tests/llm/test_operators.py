@@ -244,3 +244,17 @@ def test_digest_columns(spark, ranks):
     row = byte_bpe.token_digests(spark.createDataFrame([(1, "hi there")], "doc_id long, text string"), ranks).first()
     assert row.decoded_sha256 == hashlib.sha256(b"hi there").hexdigest() and row.n_tokens == 2
     assert pa.array([row.ids_sha256])[0].as_py() == row.ids_sha256
+
+
+@pytest.mark.parametrize("stretches", [1000, 1])
+def test_first_copies_stay(spark, monkeypatch, stretches):
+    monkeypatch.setattr(repeated_text, "GROUP_STRETCHES", stretches)
+    shared = prose(7, 90)[:340]
+    texts = [prose(20 + i, 30) + " " + shared + " " + prose(40 + i, 30) for i in range(6)] + [None, "", "short", prose(60, 90)]
+    rows = repeated_text.cut_repeats(table(spark, texts), ["text"], length=300, keep_first=True).collect()
+    kept = [bytes(r.kept).decode() for r in rows]
+    assert sum(shared in text for text in kept) == 1
+    # Neighbouring letters that happen to agree with those of another copy go too.
+    for row, text in zip(rows, kept, strict=True):
+        lost = len(row.text or "") - len(text)
+        assert lost == 0 or (shared in row.text and 340 <= lost <= 360 and len(row.removed) == 1)
