@@ -17,6 +17,10 @@ from kalends.llm import byte_bpe, decontamination, near_dedup, quality_rules, re
 from kalends.session import work_path
 
 
+#: Shortest repeated passage: 50 words of some five letters, with the spaces between them.
+PASSAGE_BYTES = 300
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
     return quality_rules.keep_good(docs)
@@ -28,11 +32,11 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 400 bytes or more that repeat within or across documents; ``n_chars`` follows the text.
+    """Cut passages that repeat within or across documents, all but their first copy; ``n_chars`` follows the text.
 
-    Documents with nothing left go. A character that a cut splits goes too.
+    Documents with nothing left go. A character that a cut splits goes too. Null texts stay as they are.
     """
-    cut = repeated_text.cut_repeats(docs, [F.struct("*").alias("doc")])
+    cut = repeated_text.cut_repeats(docs, [F.struct("*").alias("doc")], length=PASSAGE_BYTES, keep_first=True)
     text = F.when(F.size("removed") == 0, F.col("doc.text")).otherwise(
         F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit("")))
     left = cut.select("doc.*", text.alias("_left"))
