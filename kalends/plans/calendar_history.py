@@ -68,7 +68,7 @@ def replay_requests(spark: SparkSession, root: str, published: DataFrame, runs:
             levels = unify(read_run(spark, folder))
             break
     while done < total:
-        part = runs.where(F.col("seq").between(done + 1, done + step)).withColumn("seq", F.col("seq") - done)
+        part = runs.where(F.col("seq").between(done + 1, done + step)).withColumn("seq", F.col("seq") - done).checkpoint()
         merged, log = replay_runs(levels, part, marks)
         require_valid(merged)
         marks = {r["level"]: r["top"] for r in log.groupBy("level").agg(F.max("high_water").alias("top")).collect()}

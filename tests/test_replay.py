@@ -74,7 +74,7 @@ def test_replay_goes_on_after_the_last_complete_run(spark, odd, tmp_path):
     assert same(unify(read_run(spark, last)), whole)
     assert len(complete_runs(spark, root)) == 3
     assert all(os.stat(f"{root}/{name}/day").st_mtime_ns == at for name, at in done.items())
-    changed = runs.withColumn("country", F.when(F.col("seq") == 2, "ITA").otherwise("USA"))
+    changed = runs.withColumn("country", F.when(F.col("seq") == 2, "ITA").otherwise("USA")).checkpoint()
     other = calendar_history.replay_requests(spark, root, published, changed, step=3)
     assert same(unify(read_run(spark, other)), replay_runs(published, changed)[0])
 
