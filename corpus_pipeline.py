@@ -17,8 +17,8 @@ from kalends.llm import byte_bpe, decontamination, near_dedup, quality_rules, re
 from kalends.session import work_path
 
 
-#: Shortest repeated passage: 50 words of some five letters, with the spaces between them.
-PASSAGE_BYTES = 300
+#: Shortest repeated passage: some 50 short words, with the spaces between them.
+PASSAGE_BYTES = 256
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
