@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from kalends.functions import dates as D
 from kalends.functions.holidays import BUILTIN_RULES, COUNTRIES, HolidayRule
-from kalends.operators.facts import tag_calendar
+from kalends.functions.workdays import shared_holiday_years, with_working_day_index
+from kalends.operators.facts import normalise_code, tag_calendar
 
 
 def country_days(spine: DataFrame, countries: tuple[str, ...] = COUNTRIES, date_col: str = "date",
@@ -97,3 +98,18 @@ def join_business_calendar(facts: DataFrame, country: Column, day: Column, calen
         side = F.broadcast(side)
     joined = facts.join(side, (country == F.col("_bc_country")) & (day == F.col("_bc_date")), "left")
     return joined.drop("_bc_country", "_bc_date")
+
+
+def working_days_between(df: DataFrame, first: str, last: str, country: str, out: str = "working_days") -> DataFrame:
+    """Add ``out``: the working days after ``first`` up to and including ``last`` in each row's country.
+
+    Both columns may be dates or timestamps. If ``first`` is the later one, the number is that of the swapped dates with
+    a minus sign. It is null if a date is, or the country is neither ITA nor USA in any case and spacing.
+    """
+    years = shared_holiday_years(df.sparkSession, COUNTRIES)
+    rows = df.withColumns({"_first": D.calendar_date(df, first), "_last": D.calendar_date(df, last),
+                           "_country": normalise_code(F.col(country))})
+    rows = with_working_day_index(rows, "_first", "_country", "_upto_first", years)
+    rows = with_working_day_index(rows, "_last", "_country", "_upto_last", years)
+    days = (F.col("_upto_last") - F.col("_upto_first")).cast("int")
+    return rows.withColumn(out, days).drop("_first", "_last", "_country", "_upto_first", "_upto_last")

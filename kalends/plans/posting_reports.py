@@ -27,12 +27,13 @@ from kalends.functions.holidays import COUNTRIES
 from kalends.functions.workdays import shared_holiday_years, with_working_day_index
 from kalends.operators import attributes as A
 from kalends.operators.facts import latest_per_key, normalise_code, rollup_by_period, tag_calendar
+from kalends.operators.hierarchy import level_entries
 from kalends.operators.keys import assign_keys
 from kalends.operators.spine import whole_years_spine, year_bounds
 from kalends.operators.workday_tables import (business_calendar, country_days, join_business_calendar,
-                                              month_working_days, nth_working_day, years_present)
+                                              month_working_days, nth_working_day, working_days_between, years_present)
 from kalends.session import shared_dir
-from kalends.sources.tables import read_table
+from kalends.sources.tables import LEVELS, read_table
 
 # The reporting range of the daily series: every day from the first to the last.
 SERIES_FIRST, SERIES_LAST = dt.date(2018, 1, 1), dt.date(2025, 12, 31)
@@ -213,6 +214,25 @@ def rollup_postings(spark: SparkSession, folder: str) -> DataFrame:
                             [F.count(F.lit(1)).alias("postings"), _sum_amount().alias("amount")])
 
 
+def rollup_six_levels(spark: SparkSession, folder: str, levels: tuple[str, ...] = LEVELS) -> DataFrame:
+    """Current posting counts and amounts of every period of the chosen hierarchy levels, with its parent's id.
+
+    Postings are totalled by day first, so only one row per day is spread over the levels.
+    """
+    days = current(postings(spark, folder), ["booking_ts", "amount"]).groupBy(
+        D.utc_date(F.col("booking_ts")).alias("date")).agg(F.count(F.lit(1)).alias("postings"), _sum_amount().alias("amount"))
+    rows = days.select("postings", "amount", F.inline(level_entries(F.col("date")))).where(F.col("level").isin(*levels))
+    return rows.groupBy("level", "id", "name", "parent_id").agg(F.sum("postings").alias("postings"), _sum_amount().alias("amount"))
+
+
+def value_date_working_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Working days between the value date and the sending date of every posting row, in its own country."""
+    rows = postings(spark, folder).select("posting_id", "revision", "calendar", "value_date", "sent_at")
+    return working_days_between(rows, "value_date", "sent_at", "calendar").select(
+        "posting_id", "revision", normalise_code(F.col("calendar")).alias("code"), F.col("value_date").alias("from_date"),
+        D.utc_date(F.col("sent_at")).alias("to_date"), "working_days")
+
+
 def _posting_years(spark: SparkSession, folder: str) -> DataFrame:
     df = postings(spark, folder)
     return year_bounds(df, D.utc_date(F.col("booking_ts")))
@@ -561,3 +581,25 @@ SELECT CASE GROUPING(year_id, quarter_id, month_id) WHEN 0 THEN 'month' WHEN 1 T
        year_id, quarter_id, month_id, COUNT(*) AS postings, CAST(SUM(amount) AS DECIMAL(18,2)) AS amount
 FROM keyed GROUP BY ROLLUP (year_id, quarter_id, month_id)
 """
+
+ROLLUP_SIX_LEVELS_SQL = """
+WITH cur AS (
+  SELECT CAST(timezone('UTC', booking_ts) AS DATE) AS d, amount
+  FROM (SELECT *, row_number() OVER (PARTITION BY posting_id ORDER BY revision DESC) AS rn FROM postings) WHERE rn = 1
+), parts AS (
+  SELECT amount, year(d) AS yr, strftime(d, '%Y') AS y, month(d) AS m, day(d) AS n, strftime(d, '%B') AS mon,
+         strftime(d, '%Y0') || (month(d) + 5) // 6 AS h, strftime(d, '%Y0') || quarter(d) AS q, strftime(d, '%Y%m') AS ym,
+         (dayofyear(d) + dayofweek(date_trunc('year', d)) - 1) // 7 + 1 AS w, strftime(d, '%Y%m%d') AS day_id
+  FROM cur
+), periods AS (
+  SELECT 'year' AS level, y AS id, y AS name, NULL AS parent_id, amount FROM parts
+  UNION ALL SELECT 'half', h, 'H' || (m + 5) // 6 || ' ' || y, y, amount FROM parts
+  UNION ALL SELECT 'quarter', q, 'Q' || (m + 2) // 3 || ' ' || y, h, amount FROM parts
+  UNION ALL SELECT 'month', ym, mon || ' ' || y, q, amount FROM parts
+  UNION ALL SELECT 'week', ym || lpad(CAST(w AS VARCHAR), 2, '0'), 'W' || w || ' ' || y, ym, amount FROM parts
+  UNION ALL SELECT 'day', day_id, n || CASE WHEN n BETWEEN 10 AND 19 THEN 'th' WHEN n % 10 = 1 THEN 'st' WHEN n % 10 = 2 THEN 'nd'
+                                            WHEN n % 10 = 3 THEN 'rd' ELSE 'th' END || ' ' || mon || ' ' || y,
+                   ym || lpad(CAST(w AS VARCHAR), 2, '0'), amount FROM parts
+)
+SELECT level, id, name, parent_id, COUNT(*) AS postings, CAST(SUM(amount) AS DECIMAL(18,2)) AS amount FROM periods GROUP BY ALL
+"""

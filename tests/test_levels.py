@@ -96,3 +96,14 @@ def test_floating_holidays(spark, folder):
     want = {(d, name) for y in range(min(years), max(years) + 1) for d, (name, _) in P.holidays("USA", y).items() if name in floating}
     got = calendar_reports.floating_holidays(spark, folder).collect()
     assert len(got) == len(want) and {(r.date, r.holiday_text) for r in got} == want and {r.country for r in got} == {"USA"}
+
+
+def test_working_days_between_any_dates(spark, folder):
+    rows = posting_reports.value_date_working_days(spark, folder).collect()
+    assert len(rows) == read_table(spark, folder, "postings").count()
+    for r in rows:
+        if None in (r.code, r.from_date, r.to_date):
+            assert r.working_days is None
+        elif abs((r.to_date - r.from_date).days) < 100:
+            assert r.working_days == P.working_days_between(r.code, r.from_date, r.to_date)
+    assert any(r.from_date and r.from_date.year in (1899, 9999) and r.working_days for r in rows)

@@ -18,7 +18,7 @@ CASES = [
     (TR.period_bounds, TR.PERIOD_BOUNDS_SQL), (TR.calendar_labels, TR.CALENDAR_LABELS_SQL),
     (TR.weekday_attributes, TR.WEEKDAY_ATTRIBUTES_SQL), (TR.orders_day_type_by_quarter, TR.ORDERS_DAY_TYPE_BY_QUARTER_SQL),
     (PR.calendar_coverage_gaps, PR.CALENDAR_COVERAGE_GAPS_SQL), (PR.posting_key_map, PR.POSTING_KEY_MAP_SQL),
-    (PR.rollup_postings, PR.ROLLUP_BY_PERIOD_SQL), (CR.date_spine, CR.DATE_SPINE_SQL),
+    (PR.rollup_postings, PR.ROLLUP_BY_PERIOD_SQL), (PR.rollup_six_levels, PR.ROLLUP_SIX_LEVELS_SQL), (CR.date_spine, CR.DATE_SPINE_SQL),
     (CR.easter_holidays, CR.EASTER_HOLIDAYS_SQL), (CR.fixed_holidays, CR.FIXED_HOLIDAYS_SQL),
     (HJ.year_level, HJ.YEAR_LEVEL_SQL), (HJ.weekday_names, HJ.WEEKDAY_NAMES_SQL),
     (HJ.high_water_marks, HJ.HIGH_WATER_MARKS_SQL), (HJ.check_foreign_keys, HJ.CHECK_FOREIGN_KEYS_SQL),
