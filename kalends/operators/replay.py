@@ -82,13 +82,16 @@ def build_log(published: DataFrame, runs: DataFrame, marks: dict[str, int] | Non
     Arguments are those of :func:`apply_runs`. ``first_key`` and ``last_key`` are null where nothing was inserted.
     """
     spark = published.sparkSession
+    shared_dir(spark)
     spans = _before(_spans(runs), ["first", "last"], ("seq", "level")).where("seq > 1")
     size, old_size = F.expr("last - first + 1"), F.expr("old_last - old_first + 1")
     common = F.greatest(F.least("last", "old_last") - F.greatest("first", "old_first") + 1, F.lit(0))
     later = spans.join(_renamed_days(runs), ["seq", "level"], "left").select(
         "seq", "level", (size - common).alias("inserted"), F.coalesce("updated", F.lit(0)).alias("updated"),
         (old_size - common).alias("deleted"), (common - F.coalesce("updated", F.lit(0))).alias("unchanged"))
-    actions = preview(published, built_levels(runs.where("seq = 1"))).groupBy("level").agg(
+    # The merge reads these rows several times.
+    first = built_levels(runs.where("seq = 1")).checkpoint()
+    actions = preview(published, first).groupBy("level").agg(
         *[F.count_if(F.col("action") == a).alias(n) for a, n in
           (("insert", "inserted"), ("update", "updated"), ("delete", "deleted"), ("unchanged", "unchanged"))])
     log = later.unionByName(actions.withColumn("seq", F.lit(1)))
