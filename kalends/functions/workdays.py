@@ -14,6 +14,7 @@ working day such as Black Friday still works).
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -70,6 +71,16 @@ def add_working_days(d: Column, n: int, country: str | Column,
     return F.try_element_at(works, F.lit(n))
 
 
+def add_common_working_days(d: Column, n: int, countries: tuple[str, ...],
+                            rules: tuple[HolidayRule, ...] = BUILTIN_RULES) -> Column:
+    """The ``n``-th date after ``d`` on which all ``countries`` work (n >= 1)."""
+    if n < 1:
+        raise ValueError("n must be at least 1")
+    works = F.filter(_window(d, 1, n * (MAX_NON_WORKING_RUN + 1)),
+                     lambda x: reduce(Column.__and__, [is_working_day(x, c, rules) for c in countries]))
+    return F.try_element_at(works, F.lit(n))
+
+
 def weekdays_through(d: Column) -> Column:
     """Number of Monday-to-Friday dates from 1969-12-29 (a Monday) to ``d``.
 

@@ -50,3 +50,41 @@ def account_inactivity(spark: SparkSession, folder: str) -> DataFrame:
     days = current.select("account_id", normalise_code(F.col("calendar")).alias("code"),
                           D.utc_date(F.col("booking_ts")).alias("date")).where("code IS NOT NULL").distinct()
     return longest_pauses(days, ["account_id"], "date", "code", upto)
+
+
+TRAILING_DAYS = 20
+
+
+def with_trailing_activity(days: DataFrame, keys: list[str], date: str, country: str, length: int = TRAILING_DAYS) -> DataFrame:
+    """Add what each key did in the ``length`` working days before each of its active dates, and on days off in between.
+
+    ``days`` has one row per key, country and active date, with ``postings`` and ``amount``. Adds ``trailing_postings``,
+    ``trailing_amount`` and ``trailing_active_days``.
+    """
+    years = shared_holiday_years(days.sparkSession, COUNTRIES)
+    rows = with_working_day_index(days.withColumn("_eve", F.date_sub(date, 1)), date, country, "_n", years)
+    rows = with_working_day_index(rows, "_eve", country, "_n_eve", years)
+    # A day off carries the number of the working day before it. So a working day looks back at whole numbers only, a day
+    # off also at the earlier dates of its own number.
+    group = Window.partitionBy(*keys, country)
+    back, less = (group.orderBy("_n").rangeBetween(-n, -1) for n in (length, length - 1))
+    same = Window.partitionBy(*keys, country, "_n").orderBy(date).rowsBetween(Window.unboundedPreceding, -1)
+    works = F.col("_n") > F.col("_n_eve")
+    zero = F.lit(0)
+
+    def trailing(total):
+        own = F.coalesce(total.over(less), zero) + F.coalesce(total.over(same), zero)
+        return F.when(works, F.coalesce(total.over(back), zero)).otherwise(own)
+
+    return rows.withColumns({
+        "trailing_postings": trailing(F.sum("postings")), "trailing_amount": trailing(F.sum("amount")).cast("decimal(18,2)"),
+        "trailing_active_days": trailing(F.count("*"))}).drop("_eve", "_n", "_n_eve")
+
+
+def account_trailing_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each account's current postings on a day beside those of the 20 working days before."""
+    feed = read_table(spark, folder, "postings").select("posting_id", "revision", "account_id", "calendar", "booking_ts", "amount")
+    days = latest_per_key(feed, ["posting_id"], "revision").groupBy(
+        "account_id", normalise_code(F.col("calendar")).alias("code"), D.utc_date(F.col("booking_ts")).alias("booking_date")) \
+        .agg(F.count("*").alias("postings"), F.sum("amount").cast("decimal(18,2)").alias("amount")).where("code IS NOT NULL")
+    return with_trailing_activity(days, ["account_id"], "booking_date", "code")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kalends.functions import dates as D
@@ -12,6 +14,7 @@ from kalends.operators.facts import distinct_revisions, tag_calendar
 from kalends.operators.hierarchy import split, unify
 from kalends.operators.keys import assign_keys
 from kalends.operators.replay import build_log, replay_runs
+from kalends.operators.spine import spread_days
 from kalends.plans.calendar_reports import validate_requests
 from kalends.session import shared_dir, work_path
 from kalends.sources.publish import complete_runs, input_token, publish_levels, read_run, run_notes, run_token
@@ -92,6 +95,33 @@ def replay_calendar_requests(spark: SparkSession, folder: str) -> DataFrame:
     return unify(read_run(spark, replay_requests(spark, root, published, runs)))
 
 
+def day_versions(runs: DataFrame) -> DataFrame:
+    """How long each calendar day held which holiday while ``runs`` replaced one another.
+
+    A version is a longest run of consecutive builds that all hold the date with the same name and flag: ``date``,
+    ``run_id`` (its first build), ``holiday_text``, ``is_holiday``, ``valid_from`` and ``valid_to`` (null if it still holds).
+    """
+    days = tag_calendar(spread_days(runs, "start_date", "last_date"), F.col("date"), F.col("country"),
+                        bounds=(F.col("start_date"), F.col("last_date")), only=["holiday_text", "is_holiday"])
+    order = Window.partitionBy("date").orderBy("seq")
+    state = F.struct("holiday_text", "is_holiday")
+    follows = (F.lag("seq").over(order) == F.col("seq") - 1) & F.lag(state).over(order).eqNullSafe(state)
+    days = days.select("date", "seq", "run_id", "now", "holiday_text", "is_holiday", F.coalesce(follows, F.lit(False)).alias("_same"))
+    days = days.withColumn("_version", F.count_if(~F.col("_same")).over(order))
+    versions = days.groupBy("date", "_version").agg(
+        F.min_by(F.struct("run_id", "holiday_text", "is_holiday", F.col("now").alias("valid_from")), "seq").alias("v"),
+        (F.max("seq") + 1).alias("seq"))
+    return versions.join(runs.select("seq", F.col("now").alias("valid_to")), "seq", "left").select("date", "v.*", "valid_to")
+
+
+def calendar_day_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and read back every version of every calendar day across all builds, with its period of validity."""
+    history = day_versions(ordered_builds(spark, folder).checkpoint())
+    path = work_path(spark, "day_history", uuid.uuid4().hex)
+    history.write.parquet(path)
+    return spark.read.schema(history.schema).parquet(path)
+
+
 def postings_calendar_in_force(spark: SparkSession, folder: str) -> DataFrame:
     """Every posting revision with the booking day's attributes in the calendar that was in force when it was sent.
 

@@ -13,16 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kalends.functions import dates as D
+from kalends.functions.holidays import holiday_text
 from kalends.functions.workdays import shared_holiday_years, with_working_day_index
 from kalends.operators import attributes as A
 from kalends.operators.dimension import date_dimension
 from kalends.operators.facts import enrich_with_calendar, tag_calendar
+from kalends.operators.holiday_tables import holiday_table
 from kalends.operators.spine import range_end
+from kalends.session import shared_dir
 from kalends.sources.tables import read_table
 
 TRADE_START = dt.date(1995, 1, 1)
 TRADE_YEARS = 7
 TRADE_COUNTRY = "USA"
+#: Most named days that can follow each other a week apart; Christmas and New Year Day do.
+MAX_NAMED_WEEKS = 5
 
 
 def _trade_dates() -> tuple[dt.date, dt.date]:
@@ -194,6 +199,38 @@ def order_to_ship_working_days(spark: SparkSession, folder: str) -> DataFrame:
                          (F.col("_is") - F.col("_io")).alias("working_days"))
 
 
+def comparable_dates(days: DataFrame, date: str, country: str = TRADE_COUNTRY) -> DataFrame:
+    """Add ``comparable_date`` to a table of distinct dates: the day a year before that trade is best compared with.
+
+    A named day has the day of that name in the calendar year before. Any other has the same weekday 52 weeks earlier,
+    moved back by whole weeks while that is a named day.
+    """
+    rows = tag_calendar(days, F.col(date), country, only=["holiday_text"])
+    years = rows.where("holiday_text IS NOT NULL").select((F.year(date) - 1).alias("year")).distinct()
+    named = holiday_table(years, countries=(country,)).select(
+        F.col("holiday_text").alias("_name"), (F.year("date") + 1).alias("_year"), F.col("date").alias("_named"))
+    weeks = F.array(*[F.date_sub(date, 364 + 7 * k) for k in range(MAX_NAMED_WEEKS + 1)])
+    plain = F.try_element_at(F.filter(weeks, lambda d: holiday_text(d, country).isNull()), F.lit(1))
+    # At most 9,999 years of the country's rules.
+    joined = rows.join(F.broadcast(named), (F.col("holiday_text") == F.col("_name")) & (F.year(date) == F.col("_year")), "left")
+    return joined.withColumn("comparable_date", F.when(F.col("holiday_text").isNull(), plain).otherwise(F.col("_named"))) \
+        .drop("holiday_text", "_name", "_year", "_named")
+
+
+def comparable_day_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and revenue of each day beside those of its comparable day a year before."""
+    orders = _order_day(read_table(spark, folder, "orders").select("o_orderdate", "o_totalprice"))
+    shared_dir(spark)
+    days = orders.where("order_date IS NOT NULL").groupBy("order_date").agg(
+        F.count("*").alias("orders"), F.sum("o_totalprice").alias("revenue")).checkpoint()
+    before = days.select(F.col("order_date").alias("comparable_date"), F.col("orders").alias("previous_orders"),
+                         F.col("revenue").alias("previous_revenue"))
+    ratio = F.when(F.col("previous_revenue") != 0, F.col("revenue") / F.col("previous_revenue"))
+    return comparable_dates(days, "order_date").join(before, "comparable_date", "left").select(
+        "order_date", "comparable_date", "orders", "revenue", F.coalesce("previous_orders", F.lit(0)).alias("previous_orders"),
+        "previous_revenue", ratio.alias("ratio"))
+
+
 def events_by_day_type(spark: SparkSession, folder: str) -> DataFrame:
     """Events, users and value per day under the Italian and the US calendar.
 

@@ -12,6 +12,7 @@ from kalends.operators.facts import enrich_with_calendar
 from kalends.operators.hierarchy import lowest_key_by_id
 from kalends.operators.holiday_tables import holiday_table
 from kalends.plans.calendar_history import applied_builds
+from kalends.plans.hierarchy_jobs import initialize_calendar
 from kalends.session import work_path
 from kalends.sources.publish import input_token
 from kalends.sources.tables import read_table
@@ -66,6 +67,39 @@ def holiday_calendar_export(spark: SparkSession, folder: str) -> DataFrame:
                            work_path(spark, "holiday_calendar", token))
 
 
+def retag_orders(orders: DataFrame, old_days: DataFrame, new_days: DataFrame) -> tuple[str, DataFrame]:
+    """Write ``orders`` by month with the holiday names of ``old_days``, then correct them to those of ``new_days``.
+
+    Only months with a changed name are written a second time. Returns the table's folder and the changed orders with
+    both names. Among days that share an id the lowest key counts; orders without a date or day have no name.
+    """
+    spark = orders.sparkSession
+
+    def tagged(rows: DataFrame, days: DataFrame, name: str) -> DataFrame:
+        names = days.groupBy("id").agg(F.min_by("holiday_name", "key").alias(name))
+        return enrich_with_calendar(rows, D.day_id(F.col("order_date")), names, [name], dim_date="id")
+
+    dated = orders.withColumn("order_date", D.calendar_date(orders, "o_orderdate")).drop("o_orderdate")
+    table = tagged(dated, old_days, "holiday_name").withColumn("month_id", D.month_id(F.col("order_date")))
+    path = work_path(spark, "tagged_orders", uuid.uuid4().hex)
+    table.repartition("month_id").write.partitionBy("month_id").parquet(path)
+    fresh = tagged(spark.read.schema(table.schema).parquet(path), new_days, "new_holiday_name")
+    changed = fresh.where(~F.col("holiday_name").eqNullSafe(F.col("new_holiday_name"))).select(
+        "o_orderkey", "order_date", F.col("holiday_name").alias("old_holiday_name"), "new_holiday_name", "month_id").checkpoint()
+    months = [row[0] for row in changed.select("month_id").distinct().collect()]
+    if months:
+        again = fresh.where(F.col("month_id").isin(months)).withColumn("holiday_name", F.col("new_holiday_name"))
+        again.select(*table.columns).repartition("month_id").write.partitionBy("month_id") \
+            .option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
+    return path, changed.drop("month_id")
+
+
+def retag_orders_after_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders whose holiday tag changes when the published calendar is rebuilt for 1995 to 2001 with US holidays."""
+    rebuilt = initialize_calendar(spark, folder).where("level = 'day'")
+    return retag_orders(read_table(spark, folder, "orders"), read_table(spark, folder, "cal_day"), rebuilt)[1]
+
+
 # DuckDB statement of the order-line fact table.
 ORDER_LINE_FACT_SQL = """
 WITH days AS (SELECT id, min(key) AS key FROM cal_day GROUP BY id)
