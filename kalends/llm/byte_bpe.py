@@ -16,9 +16,11 @@ from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kalends.llm.textbatch import slices
 
@@ -127,6 +129,11 @@ class BytePairTree:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
+def _loose(part: str) -> bool:
+    """Whether a part's ends may belong to pieces that reach beyond it."""
+    return not part or part[0].isspace() or part[-1].isspace()
+
+
 class TextEncoder(dict):
     """Maps a blank-separated part of a text to its token ids.
 
@@ -142,7 +149,7 @@ class TextEncoder(dict):
         return [self.tree.encode(piece.encode("utf-8")) for piece in self.pieces(text)]
 
     def __missing__(self, part: str) -> tuple[int, ...] | None:
-        if not part or part[0].isspace() or part[-1].isspace():
+        if _loose(part):
             return None
         _make_room(self)
         found = tuple(chain.from_iterable(self.whole(" " + part)))
@@ -150,12 +157,45 @@ class TextEncoder(dict):
             self[part] = found
         return found
 
-    def encode(self, text: str) -> list[tuple[int, ...]]:
-        first, *parts = text.split(" ")
-        found = list(map(self.__getitem__, parts))
-        if parts and (None in found or not first or self[first] is None):
-            return self.whole(text)
-        return [*self.whole(first), *found]
+    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts of a column and where each text starts (one more entry for the end).
+
+        Each distinct part is looked up once; numpy then lays out the ids of all its places.
+        """
+        texts = pc.fill_null(column, "")
+        parts = pc.split_pattern(texts, " ")
+        starts = parts.offsets.to_numpy().astype(np.int64) - parts.offsets[0].as_py()
+        coded = parts.flatten().dictionary_encode()
+        which, names = coded.indices.to_numpy().astype(np.int64), coded.dictionary.to_pylist()
+        # The first part of a text has no blank before it, so it is encoded by itself.
+        inner = np.ones(len(which), bool)
+        inner[starts[:-1]] = False
+        later = np.zeros(len(names), bool)
+        later[which[inner]] = True
+        known = [self[name] if own else None if _loose(name) else () for name, own in zip(names, later.tolist(), strict=True)]
+        row = np.repeat(np.arange(len(texts)), np.diff(starts))
+        odd = np.zeros(len(texts), bool)
+        odd[row[np.array([ids is None for ids in known], bool)[which]]] = True
+        heads: dict[tuple[str, bool], int] = {}
+        for i in range(len(texts)):
+            name = texts[i].as_py() if odd[i] else names[which[starts[i]]]
+            place = heads.get((name, odd[i]))
+            if place is None:
+                place = heads[name, odd[i]] = len(known)
+                known.append(tuple(chain.from_iterable(self.whole(name))))
+            which[starts[i]] = place
+        sizes = np.array([len(ids or ()) for ids in known], np.int64)
+        flat = np.fromiter(chain.from_iterable(ids or () for ids in known), np.int32, int(sizes.sum()))
+        shown = ~(odd[row] & inner)
+        which, row = which[shown], row[shown]
+        ids = gather(flat, np.cumsum(sizes) - sizes, sizes, which)
+        return ids, np.concatenate([[0], np.cumsum(np.bincount(row, sizes[which], len(texts)).astype(np.int64))])
+
+
+def gather(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray, which: np.ndarray) -> np.ndarray:
+    """The pieces ``which`` of ``flat`` one after another."""
+    n = sizes[which]
+    return flat[np.repeat(starts[which] - np.cumsum(n) + n, n) + np.arange(n.sum())]
 
 
 _encoders: list[tuple[dict[bytes, int], str, TextEncoder]] = []
@@ -168,11 +208,18 @@ def _encoder(ranks: dict[bytes, int], pattern: str) -> TextEncoder:
     return _encoders[0][2]
 
 
-def _keep(df: DataFrame, keep: list[str | Column], column: str, new: str) -> tuple[DataFrame, list[str], object]:
-    rows = df.select(*keep, df[column].alias("_in"))
-    kept = rows.columns[:-1]
+def _spellings(ranks: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of all tokens in a row, and each id's start and length in them."""
+    starts, sizes = np.zeros((2, max(ranks.values()) + 1), np.int64)
+    ids, lengths = np.fromiter(ranks.values(), np.int64), np.fromiter(map(len, ranks), np.int64)
+    starts[ids], sizes[ids] = np.cumsum(lengths) - lengths, lengths
+    return np.frombuffer(b"".join(ranks), np.uint8), starts, sizes
+
+
+def _keep(df: DataFrame, keep: list[str | Column], column: str, new: str) -> tuple[DataFrame, StructType]:
+    rows = df.select(F.struct(*keep).alias("_keep"), df[column].alias("_in"))
     name, kind = new.split()
-    return rows, kept, rows.drop("_in").limit(0).withColumn(name, F.lit(None).cast(kind)).schema
+    return rows, rows.limit(0).select("_keep", F.lit(None).cast(kind).alias(name)).schema
 
 
 def encode(df: DataFrame, ranks: dict[bytes, int], keep: list[str | Column], text: str = "text",
@@ -181,37 +228,38 @@ def encode(df: DataFrame, ranks: dict[bytes, int], keep: list[str | Column], tex
 
     The vocabulary is broadcast. Special tokens are ordinary text. Each task remembers a bounded number of parts.
     """
-    rows, kept, schema = _keep(df, keep, text, "tokens array<int>")
+    rows, schema = _keep(df, keep, text, "tokens array<int>")
     shared = df.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared.value, pattern)
         for part in slices(batches, "_in"):
-            ids, ends = [], [0]
-            for text in part.column("_in").to_pylist():
-                own = np.fromiter(chain.from_iterable(encoder.encode(text or "")), np.int32)
-                ids.append(own)
-                ends.append(ends[-1] + len(own))
-            tokens = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)))
-            yield pa.RecordBatch.from_arrays([*part.columns[:-1], tokens], names=[*kept, "tokens"])
+            ids, starts = encoder.encode(part.column("_in"))
+            tokens = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids))
+            yield pa.RecordBatch.from_arrays([part.column("_keep"), tokens], names=["_keep", "tokens"])
 
-    return rows.mapInArrow(run, schema)
+    return rows.mapInArrow(run, schema).select("_keep.*", "tokens")
 
 
 def decode(df: DataFrame, ranks: dict[bytes, int], keep: list[str | Column], tokens: str = "tokens") -> DataFrame:
     """The columns ``keep`` of every row with ``decoded``, the bytes of its token ids (none for null)."""
-    rows, kept, schema = _keep(df, keep, tokens, "decoded binary")
+    rows, schema = _keep(df, keep, tokens, "decoded binary")
     shared = df.sparkSession.sparkContext.broadcast(ranks)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree = BytePairTree(shared.value)
+        spelled = _spellings(shared.value)
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
-                texts = [tree.decode(ids or ()) for ids in part.column("_in").to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], pa.array(texts, pa.binary())], names=[*kept, "decoded"])
-
-    return rows.mapInArrow(run, schema)
+                lists = pc.fill_null(part.column("_in"), [])
+                ids, cuts = lists.flatten().to_numpy(), lists.offsets.to_numpy().astype(np.int64)
+                sizes = np.concatenate([[0], np.cumsum(spelled[2][ids])])
+                ends = sizes[cuts - cuts[0]]
+                data = gather(*spelled, ids)
+                texts = pa.Array.from_buffers(pa.large_binary(), part.num_rows, [None, pa.py_buffer(ends), pa.py_buffer(data)])
+                yield pa.RecordBatch.from_arrays([part.column("_keep"), texts.cast(pa.binary())], names=["_keep", "decoded"])
+
+    return rows.mapInArrow(run, schema).select("_keep.*", "decoded")
 
 
 def token_digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:

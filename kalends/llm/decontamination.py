@@ -44,16 +44,23 @@ class PassageIndex:
         ids, bodies = zip(*items, strict=True)
         data, starts, _ = plain_bytes(*flat_bytes(pa.array(bodies, pa.string())))
         self.item, self.body = [], []
+        short: dict[int, list[tuple[int, int]]] = {}
+        hasher = SpanHasher(data)
         for item, a, b in zip(ids, starts[:-1], starts[1:], strict=True):
             text = data[a:b]
             if len(text) and text[-1] == 32:
-                text = text[:-1]
+                text, b = text[:-1], b - 1
             if len(text) < MIN_ITEM_BYTES:
+                a += len(text) and text[0] == 32
+                if a < b:
+                    short.setdefault(int(b - a), []).append((int(hasher.spans(np.array([a]), np.array([b]))[0]), item))
                 continue
             last = max(0, len(text) - SEGMENT_BYTES)
             for at in sorted({*range(0, last, SEGMENT_BYTES // 2), last}):
                 self.item.append(item)
                 self.body.append(text[at:at + SEGMENT_BYTES])
+        self.short = {size: tuple(np.array(column, kind) for column, kind in zip(zip(*sorted(own)), (np.uint64, np.int64), strict=True))
+                      for size, own in short.items()}
         self.size = np.array([len(b) for b in self.body], np.int64)
         self.budget = (self.size * EDIT_SHARE).astype(np.int64)
         self.bound = self.size - QGRAM + 1 - QGRAM * self.budget
@@ -70,6 +77,26 @@ class PassageIndex:
         self.seen = np.zeros(1 << FILTER_BITS, bool)
         self.seen[self.code >> np.uint64(64 - FILTER_BITS)] = True
 
+    def short_items(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """Row, item, begin and end of every short item that stands in a text as whole words."""
+        found = [np.zeros((4, 0), np.int64)]
+        if self.short and len(data):
+            hasher, word, border = SpanHasher(data), data != 32, np.zeros(len(data) + 1, bool)
+            border[starts] = True
+            border[1:] |= ~word
+            border[:-1] |= ~word
+            begins = np.flatnonzero(word & border[:-1])
+            ends = starts[np.searchsorted(starts, begins, side="right")]
+            for size, (codes, items) in self.short.items():
+                at = begins[begins + size <= ends]
+                at = at[border[at + size] & word[at + size - 1]]
+                code = hasher.spans(at, at + size)
+                left = np.searchsorted(codes, code, "left")
+                n = np.searchsorted(codes, code, "right") - left
+                hit, at = np.repeat(left - np.cumsum(n) + n, n) + np.arange(n.sum()), np.repeat(at, n)
+                found.append(np.stack([np.searchsorted(starts, at, side="right") - 1, items[hit], at, at + size]))
+        return np.concatenate(found, axis=1)
+
     def regions(self, data: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """Row, segment and first diagonal of the bands that hold enough shared q-grams."""
         at = np.arange(max(0, len(data) - QGRAM + 1))
@@ -137,8 +164,8 @@ def find_passages(df: DataFrame, benchmark: DataFrame, keep: list[str | Column],
 
     Items are compared in segments of 100 characters, half overlapping, so a part of an item is found as well; each may
     differ by 5 % edits. Case, punctuation and spacing don't count. ``begin`` and ``end`` are byte positions in the text,
-    from the first to the last segment found; ``edits`` are those of the best one. Items under 32 characters name
-    nothing and aren't searched. The benchmark is broadcast in blocks of bounded size, each against all texts; an item
+    from the first to the last segment found; ``edits`` are those of the best one. Items under 32 characters count
+    only as whole words without edits; those without a letter or digit are never found. The benchmark is broadcast in blocks of bounded size, each against all texts; an item
     in two blocks is two items. Null and empty texts give no row.
     """
     rows = df.select(F.struct(*keep).alias("_keep"), df[text].alias("_text"))
@@ -162,6 +189,10 @@ def find_passages(df: DataFrame, benchmark: DataFrame, keep: list[str | Column],
                     span = int(place[a] - raw[1][r]), int(place[e - 1] + 1 - raw[1][r]), n
                     old = leaks.setdefault((r, index.item[s]), list(span))
                     old[:] = min(old[0], span[0]), max(old[1], span[1]), min(old[2], n)
+                for r, item, a, e in index.short_items(data, starts).T.tolist():
+                    span = int(place[a] - raw[1][r]), int(place[e - 1] + 1 - raw[1][r])
+                    old = leaks.setdefault((r, item), [*span, 0])
+                    old[:] = min(old[0], span[0]), max(old[1], span[1]), 0
                 keys, values = list(leaks), list(leaks.values())
                 yield pa.RecordBatch.from_arrays(
                     [part.column("_keep").take(pa.array([k[0] for k in keys], pa.int64())), pa.array([k[1] for k in keys], pa.int64()),
@@ -175,11 +206,11 @@ def find_passages(df: DataFrame, benchmark: DataFrame, keep: list[str | Column],
 
 
 def drop_contaminated(df: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
-    """The rows of ``df`` without a benchmark passage."""
+    """The rows of ``df`` without a benchmark passage. Null and empty texts have none and stay."""
     leaks = find_passages(df, benchmark, [F.xxhash64(text).alias("_code"), F.md5(text).alias("_digest")], text)
     leaks = leaks.select("_code", "_digest").distinct()
-    rows = df.withColumns({"_code": F.xxhash64(text), "_digest": F.md5(text)})
-    return rows.join(leaks, ["_code", "_digest"], "left_anti").select(*df.columns)
+    rows = df.select(F.struct("*").alias("_row"), F.xxhash64(text).alias("_code"), F.md5(text).alias("_digest"))
+    return rows.join(leaks, ["_code", "_digest"], "left_anti").select("_row.*")
 
 
 def document_leaks(spark: SparkSession, folder: str) -> DataFrame:

@@ -96,8 +96,7 @@ def predict(df: DataFrame, model: tuple[list[str], np.ndarray], keep: list[str |
     go to the first language in order.
     """
     shared = df.sparkSession.sparkContext.broadcast(model)
-    rows = df.select(*keep, df[text].alias("_text"))
-    kept = rows.columns[:-1]
+    rows = df.select(F.struct(*keep).alias("_keep"), df[text].alias("_text"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         langs, matrix = shared.value
@@ -117,12 +116,11 @@ def predict(df: DataFrame, model: tuple[list[str], np.ndarray], keep: list[str |
                 odds = np.exp(logs - logs.max(axis=1, keepdims=True))
                 best[full] = odds.argmax(axis=1)
                 sure[full] = odds.max(axis=1) / odds.sum(axis=1)
-            columns = [part.column(i) for i in range(len(kept))]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(names[best], pa.string()), pa.array(sure)],
-                                             names=[*kept, "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([part.column("_keep"), pa.array(names[best], pa.string()), pa.array(sure)],
+                                             names=["_keep", "lang_pred", "score"])
 
     schema = rows.drop("_text").limit(0).selectExpr("*", "cast(null as string) as lang_pred", "cast(null as double) as score").schema
-    return rows.mapInArrow(score, schema)
+    return rows.mapInArrow(score, schema).select("_keep.*", "lang_pred", "score")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -249,11 +249,12 @@ def _linked(pairs: DataFrame, signatures: DataFrame, bags: DataFrame) -> DataFra
 
 def drop_near_duplicates(df: DataFrame, order: str, text: str = "text") -> DataFrame:
     """One row of each class, that with the smallest ``order`` (then text), and every row without words."""
-    rows = df.withColumn("_row", F.struct(F.col(order), F.xxhash64(text), F.monotonically_increasing_id()))
-    classes = near_duplicate_classes(rows, ["_row"], text)
+    place = F.struct(F.col(order), F.xxhash64(text), F.monotonically_increasing_id())
+    rows = df.select(F.struct("*").alias("_doc"), df[text].alias("_text"), place.alias("_row"))
+    classes = near_duplicate_classes(rows, ["_row"], "_text")
     best = classes.where("class_key is not null").groupBy("class_key").agg(F.min("_row").alias("_row")).select("_row")
     kept = best.union(classes.where("class_key is null").select("_row"))
-    return rows.join(kept, "_row", "left_semi").drop("_row")
+    return rows.join(kept, "_row", "left_semi").select("_doc.*")
 
 
 def document_classes(spark: SparkSession, folder: str) -> DataFrame:

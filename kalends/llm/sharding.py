@@ -42,8 +42,8 @@ def assign_shards(df: DataFrame, key: str, shards: int) -> DataFrame:
     shared_dir(df.sparkSession)
     rows = df.drop("shard", "slot", "grown_shard")
     added = "shard int, grown_shard int, _part int, _place long"
-    keyed = rows.withColumns({"_key": F.xxhash64(rows[key]), "_part": F.spark_partition_id()})
-    schema = rows.limit(0).selectExpr("*", *(f"cast(null as {c.split()[1]}) as {c.split()[0]}" for c in added.split(", "))).schema
+    keyed = rows.select(F.struct("*").alias("_row"), F.xxhash64(rows[key]).alias("_key"), F.spark_partition_id().alias("_part"))
+    schema = keyed.limit(0).selectExpr("_row", *(f"cast(null as {c.split()[1]}) as {c.split()[0]}" for c in added.split(", "))).schema
     arrow_schema = to_arrow_schema(schema)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -55,17 +55,15 @@ def assign_shards(df: DataFrame, key: str, shards: int) -> DataFrame:
             counts = np.bincount(shard, minlength=shards)
             slot = np.empty(len(shard), np.int64)
             slot[order] = np.arange(len(shard)) - np.repeat(np.cumsum(counts) - counts, counts)
-            columns = [batch.column(i) for i in range(len(rows_columns))]
             new = [shard, jump_shards(keys, shards + 1), batch.column("_part"), slot + filled[shard]]
             filled += counts
-            yield pa.RecordBatch.from_arrays(columns + [pa.array(x) for x in new], schema=arrow_schema)
+            yield pa.RecordBatch.from_arrays([batch.column("_row"), *map(pa.array, new)], schema=arrow_schema)
 
-    rows_columns = rows.columns
     placed = keyed.mapInArrow(place, schema).checkpoint()
     sizes = placed.groupBy("_part", "shard").agg(F.count("*").alias("_rows"))
     sizes = sizes.select("_part", "shard", F.expr("sum(_rows) over (partition by shard order by _part) - _rows").alias("_before"))
     return placed.join(sizes, ["_part", "shard"]).select(
-        *rows_columns, "shard", (F.col("_before") + F.col("_place")).alias("slot"), "grown_shard")
+        "_row.*", "shard", (F.col("_before") + F.col("_place")).alias("slot"), "grown_shard")
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

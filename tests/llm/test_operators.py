@@ -130,6 +130,29 @@ def test_passages_are_found_with_edits_and_clean_texts_are_left(spark):
     assert decontamination.find_passages(table(spark, texts), benchmark.limit(0), ["n"]).count() == 0
 
 
+def test_short_items_count_as_whole_words_only(spark):
+    items = [(1, "What is 2+2?"), (2, "the capital of France"), (3, "ok"), (4, "¿?!"), (5, "What is 2+2?"), (6, None), (7, "'quoted'")]
+    texts = ["So, what is 2 + 2 then?", "WHAT IS 2+2", "what is 2+22", "On the capital of france.", "the capital of frances",
+             "book", "Ok", "a quoted b", None, "", "?!"]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = decontamination.find_passages(table(spark, texts), benchmark, ["text"]).collect()
+    assert {(texts.index(r.text), r.item) for r in found} == {(0, 1), (1, 1), (0, 5), (1, 5), (3, 2), (6, 3), (7, 7)}
+    assert {r.text.encode()[r.begin:r.end] for r in found if r.item == 1} == {b"what is 2 + 2", b"WHAT IS 2+2"}
+    assert all(r.edits == 0 for r in found)
+
+
+def test_columns_may_have_any_name(spark, ranks):
+    names = ["_row", "_doc", "_text", "_in", "_keep", "_key", "_part", "_place", "_code", "_digest"]
+    docs = table(spark, ODD + [prose(1, 60)]).select("doc_id", "text", *[F.lit(n).alias(n) for n in names])
+    tables = [
+        near_dedup.drop_near_duplicates(docs, "doc_id"),
+        decontamination.drop_contaminated(docs, spark.createDataFrame([(1, "no such words")], "item_id long, text string")),
+        sharding.assign_shards(docs, "doc_id", 3), language_id.predict(docs, language_id.train(docs, label="_in"), names),
+        byte_bpe.encode(docs, ranks, names)]
+    for got in tables:
+        assert got.select(names).distinct().collect() == [tuple(names)]
+
+
 def test_language_is_learned_and_odd_texts_are_undetermined(spark):
     rng = random.Random(9)
     words = {"aa": "lorem ipsum dolor sit amet".split(), "bb": "zwolf kuchen schone wurze gruss".split()}
