@@ -39,9 +39,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     cut = repeated_text.cut_repeats(docs, [F.struct("*").alias("doc")], length=PASSAGE_BYTES, keep_first=True)
     text = F.when(F.size("removed") == 0, F.col("doc.text")).otherwise(
         F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit("")))
-    left = cut.select("doc.*", text.alias("_left"))
-    changed = {"text": F.col("_left"), "n_chars": F.char_length("_left").cast("long")}
-    return left.where("_left is null or trim(_left) != ''").withColumns(changed).select(*docs.columns)
+    left = cut.select("doc", text.alias("left")).where("left is null or trim(left) != ''")
+    changed = {"text": F.col("left"), "n_chars": F.char_length("left").cast("long")}
+    return left.select(*[changed.get(c, F.col("doc")[c]).alias(c) for c in docs.columns])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
