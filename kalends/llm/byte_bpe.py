@@ -49,7 +49,7 @@ class BytePairTree:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self._known: dict[bytes, tuple[int, ...]] = {}
-        self._pairs: dict[tuple[int, int], bool] = {}
+        self._pairs: dict[tuple[int, int], tuple[int, ...]] = {}
 
     def merge(self, data: bytes) -> tuple[int, ...]:
         """The encoding of a window, remembered if it is short."""
@@ -85,22 +85,31 @@ class BytePairTree:
             i = after[i]
         return tuple(out)
 
-    def fits(self, a: int, b: int) -> bool:
-        """Whether two tokens stay as they are when they stand side by side."""
+    def beside(self, a: int, b: int) -> tuple[int, ...]:
+        """The encoding of the bytes of two tokens that stand side by side: the two themselves if they are stable."""
         known = self._pairs.get((a, b))
         if known is None:
             _make_room(self._pairs)
-            known = self._pairs[a, b] = self.merge(self.tokens[a] + self.tokens[b]) == (a, b)
+            known = self._pairs[a, b] = self.merge(self.tokens[a] + self.tokens[b])
         return known
 
+    def fits(self, a: int, b: int) -> bool:
+        """Whether two tokens stay as they are when they stand side by side."""
+        return self.beside(a, b) == (a, b)
+
     def join(self, left: tuple[int, ...], right: tuple[int, ...]) -> tuple[int, ...]:
         """The encoding of two neighbouring strings from their own encodings."""
-        if not left or not right or self._pairs.get((left[-1], right[0])) or self.fits(left[-1], right[0]):
+        if not left or not right:
+            return left + right
+        border = left[-1], right[0]
+        window = self._pairs.get(border) or self.beside(*border)
+        if window == border:
             return left + right
         width = 1
         while True:
             i, j = max(0, len(left) - width), min(width, len(right))
-            window = self.merge(self.decode(left[i:] + right[:j]))
+            if width > 1:
+                window = self.merge(self.decode(left[i:] + right[:j]))
             if (not i or self.fits(left[i - 1], window[0])) and (j == len(right) or self.fits(window[-1], right[j])):
                 return left[:i] + window + right[j:]
             width *= 2
@@ -138,7 +147,7 @@ class TextEncoder(dict):
     """Maps a blank-separated part of a text to its token ids.
 
     The split pattern always cuts before a single blank between two other characters, so such parts can be looked up by
-    themselves. A part that is empty or has white space at an end maps to None; its text is then split as a whole.
+    themselves. A text with a part that is empty or has white space at an end is split as a whole.
     """
 
     def __init__(self, tree: BytePairTree, pattern: str):
@@ -148,14 +157,22 @@ class TextEncoder(dict):
     def whole(self, text: str) -> list[tuple[int, ...]]:
         return [self.tree.encode(piece.encode("utf-8")) for piece in self.pieces(text)]
 
-    def __missing__(self, part: str) -> tuple[int, ...] | None:
-        if _loose(part):
-            return None
+    def inner(self, parts: list[str]) -> Iterator[tuple[int, ...]]:
+        """The ids of distinct parts that follow a blank.
+
+        New ones are split in one go, as each begins with a piece of its own. Long ones aren't remembered.
+        """
         _make_room(self)
-        found = tuple(chain.from_iterable(self.whole(" " + part)))
-        if len(part) <= 64:
-            self[part] = found
-        return found
+        new = [part for part in parts if part not in self]
+        pieces = self.pieces("".join([" " + part for part in new]))
+        coded = [self.tree.encode(piece.encode("utf-8")) for piece in pieces]
+        heads = [i for i, piece in enumerate(pieces) if piece[0] == " "]
+        for part, i, end in zip(new, heads, [*heads[1:], len(pieces)], strict=True):
+            self[part] = coded[i] if end == i + 1 else tuple(chain.from_iterable(coded[i:end]))
+        yield from [self[part] for part in parts]
+        for part in new:
+            if len(part) > 64:
+                del self[part]
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts of a column and where each text starts (one more entry for the end).
@@ -172,7 +189,10 @@ class TextEncoder(dict):
         inner[starts[:-1]] = False
         later = np.zeros(len(names), bool)
         later[which[inner]] = True
-        known = [self[name] if own else None if _loose(name) else () for name, own in zip(names, later.tolist(), strict=True)]
+        known: list[tuple[int, ...] | None] = [None if _loose(name) else () for name in names]
+        wanted = [i for i in np.flatnonzero(later).tolist() if known[i] is not None]
+        for i, ids in zip(wanted, self.inner([names[i] for i in wanted]), strict=True):
+            known[i] = ids
         row = np.repeat(np.arange(len(texts)), np.diff(starts))
         odd = np.zeros(len(texts), bool)
         odd[row[np.array([ids is None for ids in known], bool)[which]]] = True
