@@ -166,8 +166,8 @@ class TextEncoder(dict):
         new = [part for part in parts if part not in self]
         pieces = self.pieces("".join([" " + part for part in new]))
         coded = [self.tree.encode(piece.encode("utf-8")) for piece in pieces]
-        heads = [i for i, piece in enumerate(pieces) if piece[0] == " "]
-        for part, i, end in zip(new, heads, [*heads[1:], len(pieces)], strict=True):
+        heads = [i for i, piece in enumerate(pieces) if piece[0] == " "] + [len(pieces)]
+        for part, i, end in zip(new, heads[:-1], heads[1:], strict=True):
             self[part] = coded[i] if end == i + 1 else tuple(chain.from_iterable(coded[i:end]))
         yield from [self[part] for part in parts]
         for part in new:

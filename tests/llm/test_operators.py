@@ -46,6 +46,15 @@ def test_encoding_equals_the_reference_library_and_decodes(spark, ranks):
         assert bytes(row.decoded) == (row.text or "").encode()
 
 
+def test_remembered_words_are_encoded_alike(ranks, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "CACHE_ENTRIES", 30)
+    encoder = byte_bpe.TextEncoder(byte_bpe.BytePairTree(ranks), byte_bpe.SPLIT_PATTERN)
+    library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    texts = [prose(1, 40), prose(2, 40), "a " + "x1" * 90, None, "one"]
+    for text in texts + texts[::-1] + ["one", "one"]:
+        assert encoder.encode(pa.array([text, text], pa.string()))[0].tolist() == 2 * library.encode_ordinary(text or "")
+
+
 def test_repeats_equal_a_plain_search(spark, monkeypatch):
     shared, other = prose(2, 200), prose(3, 150)
     texts = ODD + [prose(4, 50) + shared, shared[:700] + prose(5, 40), prose(6, 30) + shared[300:] + other, other * 2, other]
