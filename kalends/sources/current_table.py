@@ -1,11 +1,13 @@
 """A current-state table keyed by posting id, merged batch by batch.
 
-Rows live in ``<root>/data/v=<version>/bucket=<b>/`` with ``b`` a hash bucket
-of the key. A merge reads only the buckets its batch touches (partition
-pruning), keeps the highest revision per key, writes those buckets under a
-new version, and then writes a manifest naming, for every bucket, the
-version that holds it. The manifest is written last, so readers see the
-previous state or the new one. Untouched buckets are never rewritten.
+Each merge writes the newest rows of its batch as one run, a folder
+``<root>/data/v=<version>/``, and then a manifest naming the runs that make up
+the table. The manifest is written last, so readers see the previous state or
+the new one. Readers keep the highest revision per key over all runs.
+
+Once ``FAN_IN`` runs of one tier have come together, they are merged into a run
+of the next tier. So few runs have to be read, and a row is rewritten only as
+often as the number of batches has digits to the base ``FAN_IN``.
 
 Merging is idempotent (a row replaces the held row only when its revision is
 higher), so replaying a batch after a restart changes nothing.
@@ -20,11 +22,7 @@ from pyspark.sql import functions as F
 
 from kalends.session import fs_list, fs_read_text, fs_write_text
 
-DEFAULT_BUCKETS = 16
-
-
-def _bucket(key: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+FAN_IN = 16
 
 
 def _manifests(spark: SparkSession, root: str) -> list[int]:
@@ -32,49 +30,48 @@ def _manifests(spark: SparkSession, root: str) -> list[int]:
                   if n.startswith("_manifest_") and n.endswith(".json"))
 
 
-def _manifest(spark: SparkSession, root: str) -> tuple[int, dict[int, int], int]:
+def _manifest(spark: SparkSession, root: str) -> tuple[int, list[dict]]:
+    """The newest version and its runs, each with its ``tier`` and the ``paths`` below ``root`` that hold it."""
     versions = _manifests(spark, root)
     if not versions:
-        return 0, {}, DEFAULT_BUCKETS
+        return 0, []
     doc = json.loads(fs_read_text(spark, f"{root}/_manifest_{versions[-1]}.json"))
-    return versions[-1], {int(b): v for b, v in doc["buckets"].items()}, int(doc["bucket_count"])
+    if "buckets" in doc:  # a table of the earlier layout: one run, dealt out by hash buckets
+        return versions[-1], [{"tier": 1, "paths": [f"data/v={v}/bucket={b}" for b, v in doc["buckets"].items()]}]
+    return versions[-1], doc["runs"]
+
+
+def _read(spark: SparkSession, root: str, runs: list[dict], schema) -> DataFrame:
+    return spark.read.schema(schema).parquet(*(f"{root}/{path}" for run in runs for path in run["paths"]))
 
 
-def read_current(spark: SparkSession, root: str, schema) -> DataFrame:
+def _newest(df: DataFrame, key: str, order: str) -> DataFrame:
+    w = Window.partitionBy(key).orderBy(F.col(order).desc())
+    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+
+
+def read_current(spark: SparkSession, root: str, schema, key: str = "posting_id", order: str = "revision") -> DataFrame:
     """The table's rows as of the newest manifest (empty before the first merge)."""
-    _, buckets, _ = _manifest(spark, root)
-    if not buckets:
+    _, runs = _manifest(spark, root)
+    if not runs:
         return spark.createDataFrame([], schema)
-    paths = [f"{root}/data/v={v}/bucket={b}" for b, v in sorted(buckets.items())]
-    return spark.read.schema(schema).parquet(*paths)
+    rows = _read(spark, root, runs, schema)
+    return rows if len(runs) == 1 else _newest(rows, key, order)
 
 
 def merge_latest(spark: SparkSession, root: str, batch: DataFrame, key: str = "posting_id",
-                 order: str = "revision", buckets: int = DEFAULT_BUCKETS) -> int:
+                 order: str = "revision") -> int:
     """Merge ``batch`` into the table at ``root``; return the new version."""
-    version, held, bucket_count = _manifest(spark, root)
-    if held:
-        buckets = bucket_count
-    cols = batch.columns
-    incoming = batch.withColumn("bucket", _bucket(key, buckets))
-    touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
-    if not touched:
+    version, runs = _manifest(spark, root)
+    if batch.isEmpty():
         return version
-    old_paths = [f"{root}/data/v={held[b]}/bucket={b}" for b in touched if b in held]
-    if old_paths:
-        old = spark.read.schema(batch.schema).parquet(*old_paths).withColumn("bucket", _bucket(key, buckets))
-        both = old.unionByName(incoming)
-    else:
-        both = incoming
-    w = Window.partitionBy(key).orderBy(F.col(order).desc())
-    merged = both.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    tier, full = 0, []
+    while len(same := [run for run in runs if run["tier"] == tier]) >= FAN_IN - 1:
+        full += same
+        tier += 1
+    rows = batch.unionByName(_read(spark, root, full, batch.schema)) if full else batch
     new_version = version + 1
-    merged.select(*cols, "bucket").write.mode("overwrite").partitionBy("bucket") \
-        .parquet(f"{root}/data/v={new_version}")
-    written = {int(n.split("=")[1]) for n in fs_list(spark, f"{root}/data/v={new_version}") if n.startswith("bucket=")}
-    held = dict(held)
-    for b in written:
-        held[b] = new_version
-    doc = {"bucket_count": buckets, "buckets": {str(b): v for b, v in sorted(held.items())}}
-    fs_write_text(spark, f"{root}/_manifest_{new_version}.json", json.dumps(doc))
+    _newest(rows, key, order).write.mode("overwrite").parquet(f"{root}/data/v={new_version}")
+    runs = [run for run in runs if run not in full] + [{"tier": tier, "paths": [f"data/v={new_version}"]}]
+    fs_write_text(spark, f"{root}/_manifest_{new_version}.json", json.dumps({"runs": runs}))
     return new_version

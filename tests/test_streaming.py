@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from kalends.plans import posting_reports as PR
 from kalends.plans import trade_reports as TR
+from kalends.session import fs_write_text
+from kalends.sources import current_table
 from kalends.streaming import postings_stream as S
 
 
@@ -60,6 +62,34 @@ def test_stream_dedupe_and_current_state(spark, feed):
     assert _rows(S.stream_current_postings_upsert(spark, feed), cols) == _rows(batch, cols)
 
 
+@pytest.mark.parametrize("fan_in, rewrites", [(16, 1), (3, 3)])
+def test_merges_do_not_rewrite_the_whole_table(spark, monkeypatch, fan_in, rewrites):
+    monkeypatch.setattr(current_table, "FAN_IN", fan_in)
+    root, want = tempfile.mkdtemp(prefix="kalends-merge-"), {}
+    for batch in range(9):
+        # ten new ids a batch, a higher revision of id 0 and a lower one of id 1
+        rows = [(10 * batch + i, 1) for i in range(2, 12)] + [(0, batch), (1, -batch)]
+        want |= {key: max(revision, want.get(key, revision)) for key, revision in rows}
+        df = spark.createDataFrame(rows, "posting_id long, revision int")
+        current_table.merge_latest(spark, root, df)
+    for _ in range(2):
+        got = current_table.read_current(spark, root, df.schema).collect()
+        assert len(got) == len(want) and {r.posting_id: r.revision for r in got} == want
+        current_table.merge_latest(spark, root, df)
+    written = spark.read.schema(df.schema).parquet(f"{root}/data").where("posting_id > 1").count()
+    assert written <= 110 * rewrites
+
+
+def test_tables_of_the_earlier_layout_are_read_and_merged(spark):
+    root = tempfile.mkdtemp(prefix="kalends-merge-")
+    for bucket in (0, 1):
+        spark.createDataFrame([(bucket, 1)], "posting_id long, revision int").write.parquet(f"{root}/data/v=1/bucket={bucket}")
+    fs_write_text(spark, f"{root}/_manifest_1.json", '{"bucket_count": 2, "buckets": {"0": 1, "1": 1}}')
+    df = spark.createDataFrame([(1, 2), (2, 1)], "posting_id long, revision int")
+    assert current_table.merge_latest(spark, root, df) == 2
+    assert _rows(current_table.read_current(spark, root, df.schema), df.columns) == [(0, 1), (1, 2), (2, 1)]
+
+
 def test_daily_totals_and_late_rows(spark, feed):
     raw = spark.read.parquet(f"{feed}/postings.parquet")
     hours = (F.unix_micros("sent_at") - F.unix_micros("booking_ts")) / 3.6e9
