@@ -262,6 +262,22 @@ def test_model_beats_word_counts_on_held_out_documents(spark, ranks):
     assert total.base < total.score < 0
 
 
+def test_model_learns_from_every_text(spark, ranks, monkeypatch):
+    monkeypatch.setattr(attention_lm, "FREQUENT_PAIRS", 4)
+    subwords = attention_lm.Subwords(ranks)
+    rare = ["zebra quartz", "violin jungle", "copper walnut", "galaxy orchid", "pepper tunnel", "magnet velvet"]
+    # Made up for the test: over 4 MB of one common text, and a few texts whose words occur nowhere else.
+    docs = spark.range(1500).select(F.repeat(F.lit("the same words over and over "), 100).alias("text")).union(
+        spark.createDataFrame([(t,) for t in rare], "text string"))
+    pairs = attention_lm.count_corpus(docs, ranks).where("pair").checkpoint()
+    model, start = attention_lm.fit_model(docs, ranks, subwords, pairs), attention_lm.AttentionModel(subwords.heads)
+    for text in rare:
+        ids = np.array(subwords.encode(" " + text))
+        assert (model.key[ids[:-1]] != start.key[ids[:-1]]).any(axis=1).all()
+        # A subword that no pair was counted for calls for all classes alike.
+        assert (np.ptp(model.calls[ids[:-1]], axis=1) > 0).all()
+
+
 def test_attention_gives_a_distribution():
     heads = np.array([True, True, False, False, False])
     model = attention_lm.AttentionModel(heads)
