@@ -2,6 +2,7 @@
 
 A string of 400 bytes names an anchor: the least of the hashes of its 128-byte substrings. Equal strings have equal
 anchors wherever they stand, so stretches of text that share an anchor are indexed together and no others need to be.
+Where too many different stretches share one, as around a passage in countless texts, longer substrings tell them apart.
 An index holds the Burrows-Wheeler transform of its stretches as runs. Longest matches change only at the ends of runs,
 so they are sampled there and streamed along the text: one byte on, a match is at most one byte shorter.
 """
@@ -13,7 +14,8 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kalends.llm.textbatch import SpanHasher, flat_bytes, slices
@@ -21,7 +23,7 @@ from kalends.session import shared_dir
 
 MIN_BYTES = 400
 ANCHOR_BYTES = 128
-#: Stretches that one index takes from an anchor. Larger groups are split and their indexes compared afterwards.
+#: Different stretches that one index takes from an anchor. Those of larger groups are grouped again by longer anchors.
 GROUP_STRETCHES = 1000
 INDEX_BYTES = 1 << 16
 HIGH = np.uint64(0xFFFFFFFF00000000)
@@ -89,17 +91,17 @@ def _runs(flags: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at[new[:-1]], at[new[1:]]
 
 
-def _stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The stretches of each text: neighbouring strings of ``length`` bytes with one anchor."""
+def _stretches(batches: Iterator[pa.RecordBatch], length: int, anchor_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The stretches of each piece of text: neighbouring strings of ``length`` bytes with one anchor."""
     for part in slices(batches, "text"):
         data, offsets = flat_bytes(part.column("text"))
         if len(data) < length:
             continue
         hasher = SpanHasher(data)
-        gram = np.arange(len(data) - ANCHOR_BYTES + 1)
-        code = hasher.spans(gram, gram + ANCHOR_BYTES)
+        gram = np.arange(len(data) - anchor_bytes + 1)
+        code = hasher.spans(gram, gram + anchor_bytes)
         # Half a hash above its place: the least of a window is the first of its least strings.
-        least, span, count = code & HIGH | gram.astype(np.uint64), 1, length - ANCHOR_BYTES + 1
+        least, span, count = code & HIGH | gram.astype(np.uint64), 1, length - anchor_bytes + 1
         while span < count:
             step = min(span, count - span)
             least = np.minimum(least[step:], least[:-step])
@@ -110,29 +112,32 @@ def _stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Re
         head = np.ones(len(start) + 1, bool)
         head[1:-1] = (place[1:] != place[:-1]) | (row[1:] != row[:-1])
         first, last, row = start[head[:-1]], start[head[1:]], row[head[:-1]]
+        piece = part.column("piece").to_numpy()[row]
         yield pa.RecordBatch.from_pydict({
-            "doc": part.column("doc").take(pa.array(row)), "start": (first - offsets[row]).astype(np.int32),
+            "doc": part.column("doc").take(pa.array(row)), "piece": piece, "start": (piece + first - offsets[row]).astype(np.int32),
             "size": (last - first + length).astype(np.int32), "anchor": code[place[head[:-1]]].view(np.int64),
             "stretch": hasher.spans(first, last + length).view(np.int64)})
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of the wanted stretches of each text."""
+    """The bytes of the wanted stretches of each piece of text."""
     for batch in batches:
         for text, wanted in zip(batch.column("text"), batch.column("wanted"), strict=True):
-            data, own = text.as_py().encode("utf-8"), wanted.as_py()
+            data, own = text.as_py(), wanted.as_py()
+            data = data.encode("utf-8") if isinstance(data, str) else data
+            places = [(w["start"] - w["piece"], w["size"]) for w in own]
             yield pa.RecordBatch.from_pydict({
                 "anchor": [w["anchor"] for w in own], "part": pa.array([w["part"] for w in own], pa.int32()),
-                "parts": pa.array([w["parts"] for w in own], pa.int32()), "stretch": [w["stretch"] for w in own],
-                "doc": [w["doc"] for w in own], "start": pa.array([w["start"] for w in own], pa.int32()),
-                "body": pa.array([data[w["start"]:w["start"] + w["size"]] for w in own], pa.binary())})
+                "parts": pa.array([w["parts"] for w in own], pa.int32()), "doc": [w["doc"] for w in own],
+                "start": pa.array([w["start"] for w in own], pa.int32()),
+                "body": pa.array([data[at:at + size] for at, size in places], pa.binary())})
 
 
 def _match(batches: Iterator[pa.RecordBatch], length: int, keep_first: bool) -> Iterator[pa.RecordBatch]:
     """Repeated byte ranges of the stretches, one index at a time; rows of a group come together, in text order.
 
-    Stretches of split groups also give a hash for each string: with its place where it is new to the index, else once.
-    With ``keep_first``, the first of equal strings isn't a repeat, and the hash of each string comes with its first place.
+    Stretches of groups in several parts come back whole with their ``body``, to be grouped anew. With ``keep_first``, the
+    first of equal strings isn't a repeat.
     """
     def search(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(rows).combine_chunks()
@@ -145,35 +150,31 @@ def _match(batches: Iterator[pa.RecordBatch], length: int, keep_first: bool) ->
             at = np.flatnonzero(again)
             again[at[np.unique(SpanHasher(data).spans(at, at + length), return_index=True)[1]]] = False
         first, last = _runs(again, row)
-        stretch = table.column("stretch").to_numpy()
-        out = [(stretch[row[first]], first - offsets[row[first]], last - offsets[row[first]] + length, np.zeros(len(first), np.int64))]
-        split = table.column("parts").to_numpy()[row] > 1
-        at = np.flatnonzero(split & (np.arange(len(data)) + length <= offsets[1:][row]))
-        if len(at):
-            code = SpanHasher(data).spans(at, at + length).view(np.int64)
-            place = at - offsets[row[at]]
-            new = ~again[at]
-            out.append((stretch[row[at]][new], place[new], place[new] + length, code[new]))
-            known = np.unique(code[~new])[:0 if keep_first else None]
-            out.append((np.zeros(len(known), np.int64), np.full(len(known), -1), np.full(len(known), -1), known))
-        columns = [np.concatenate(c) for c in zip(*out, strict=True)]
+        own = row[first]
+        shift = table.column("start").to_numpy()[own] - offsets[own]
         return pa.RecordBatch.from_arrays(
-            [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32(), pa.int64()), strict=True)],
-            names=["stretch", "begin", "end", "string"])
+            [table.column("doc").combine_chunks().take(pa.array(own)), pa.array(first + shift, pa.int32()),
+             pa.array(last + shift + length, pa.int32()), pa.nulls(len(own), pa.binary())], names=["doc", "begin", "end", "body"])
 
     held, size, group = [], 0, None
     for batch in batches:
-        keys = np.stack([batch.column("anchor").to_numpy(), batch.column("part").to_numpy()])
-        cuts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1), batch.num_rows]
+        crowded = pc.greater(batch.column("parts"), 1)
+        apart, batch = batch.filter(crowded), batch.filter(pc.invert(crowded))
+        if apart.num_rows:
+            start, body = apart.column("start"), apart.column("body")
+            yield pa.RecordBatch.from_arrays([apart.column("doc"), start, pc.add(start, pc.binary_length(body)), body],
+                                             names=["doc", "begin", "end", "body"])
+        keys = batch.column("anchor").to_numpy()
+        cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1), batch.num_rows]
         for a, b in zip(cuts[:-1], cuts[1:], strict=True):
             if a == b:
                 continue
-            if size >= INDEX_BYTES and tuple(keys[:, a]) != group:
+            if size >= INDEX_BYTES and keys[a] != group:
                 yield search(held)
                 held, size = [], 0
-            group = tuple(keys[:, a])
+            group = keys[a]
             held.append(batch.slice(a, b - a))
-            size += sum(len(x) for x in held[-1].column("body").to_pylist())
+            size += pc.sum(pc.binary_length(held[-1].column("body"))).as_py()
     if held:
         yield search(held)
 
@@ -196,6 +197,34 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          names=["_keep", "removed", "kept"])
 
 
+def _repeats(pieces: DataFrame, length: int, anchor_bytes: int, keep_first: bool) -> tuple[DataFrame, DataFrame]:
+    """Repeated byte ranges of the texts, and the stretches of groups too large for an index, as new pieces.
+
+    All stretches are moved once, by anchor, and those alone on theirs are dropped at once. Of equal stretches, the first
+    place alone goes into an index; the others repeat as a whole.
+    """
+    group, copies = Window.partitionBy("anchor"), Window.partitionBy("anchor", "stretch")
+    place = F.struct("doc", "start")
+    shared = pieces.where(F.octet_length("text") >= length).mapInArrow(
+        partial(_stretches, length=length, anchor_bytes=anchor_bytes),
+        "doc binary, piece int, start int, size int, anchor long, stretch long").withColumn(
+        "n", F.count("*").over(group)).where("n > 1").withColumns(
+        {"n": F.count("*").over(copies), "first": F.min(place).over(copies) == place}).checkpoint()
+    whole = shared.where("n > 1 and not first" if keep_first else "n > 1").select(
+        "doc", F.col("start").alias("begin"), (F.col("start") + F.col("size")).alias("end"))
+    distinct = shared.where("first").drop("n", "first").distinct()
+    sizes = distinct.groupBy("anchor").agg(F.count("*").alias("d")).where("d > 1").select(
+        "anchor", F.ceil(F.col("d") / GROUP_STRETCHES).cast("int").alias("parts"))
+    wanted = distinct.join(sizes, "anchor").groupBy("doc", "piece").agg(F.collect_list(F.struct(
+        "anchor", F.pmod("stretch", "parts").cast("int").alias("part"), "parts", "doc", "piece", "start", "size")).alias("wanted"))
+    bodies = pieces.join(wanted, ["doc", "piece"]).dropDuplicates(["doc", "piece"]).select("text", "wanted")
+    cut = bodies.mapInArrow(_cut, "anchor long, part int, parts int, doc binary, start int, body binary")
+    found = cut.repartition("anchor", "part").sortWithinPartitions("anchor", "part", "doc", "start").mapInArrow(
+        partial(_match, length=length, keep_first=keep_first), "doc binary, begin int, end int, body binary").checkpoint()
+    return whole.union(found.where("body is null").drop("body")), found.where("body is not null").select(
+        "doc", F.col("begin").alias("piece"), F.col("body").alias("text"))
+
+
 def cut_repeats(df: DataFrame, keep: list[str | Column], text: str = "text", length: int = MIN_BYTES,
                 keep_first: bool = False) -> DataFrame:
     """The columns ``keep`` of every row, ``removed`` and ``kept``: the byte ranges of repeats and the bytes left over.
@@ -209,37 +238,16 @@ def cut_repeats(df: DataFrame, keep: list[str | Column], text: str = "text", len
         raise ValueError(f"length must be at least {ANCHOR_BYTES}")
     spark = df.sparkSession
     shared_dir(spark)
-    rows = df.select(F.struct(*keep).alias("_keep"), df[text].alias("text"), F.md5(df[text]).alias("doc"))
-    places = rows.select("text", F.unhex("doc").alias("doc")).where(F.octet_length("text") >= length).mapInArrow(
-        partial(_stretches, length=length), "doc binary, start int, size int, anchor long, stretch long").checkpoint()
-    distinct = places.groupBy("anchor", "stretch").agg(F.count("*").alias("n"), F.min(F.struct("doc", "start", "size")).alias("at"))
-    groups = places.groupBy("anchor").agg(F.count("*").alias("all")).where("all > 1").select("anchor")
-    shared = distinct.join(groups, "anchor").checkpoint()
-    sizes = shared.groupBy("anchor").agg(F.count("*").alias("d")).where("d > 1").select(
-        "anchor", F.ceil(F.col("d") / GROUP_STRETCHES).cast("int").alias("parts"))
-    wanted = shared.join(sizes, "anchor").select("at.doc", F.struct(
-        "anchor", F.pmod("stretch", "parts").cast("int").alias("part"), "parts", "stretch", "at.doc", "at.start", "at.size").alias("w"))
-    wanted = wanted.groupBy("doc").agg(F.collect_list("w").alias("wanted"))
-    bodies = rows.select(F.unhex("doc").alias("doc"), "text").join(wanted, "doc").dropDuplicates(["doc"]).select("text", "wanted")
-    cut = bodies.mapInArrow(_cut, "anchor long, part int, parts int, stretch long, doc binary, start int, body binary")
-    found = cut.repartition("anchor", "part").sortWithinPartitions("anchor", "part", "doc", "start").mapInArrow(
-        partial(_match, length=length, keep_first=keep_first), "stretch long, begin int, end int, string long").checkpoint()
-    across = found.where("string != 0").groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
-    split = found.where("string != 0 and begin >= 0").join(across, "string")
-    whole = shared.where("n > 1").select("stretch", F.lit(0).alias("begin"), F.col("at.size").alias("end"), "at")
-    if keep_first:
-        order = F.struct(F.col("at.doc"), F.col("at.start") + F.col("begin"))
-        split = split.join(shared.select("stretch", "at"), "stretch").withColumn("order", order)
-        split = split.join(split.groupBy("string").agg(F.min("order").alias("first")), "string").where("order != first")
-    else:
-        whole = whole.withColumn("at", F.when(F.lit(False), F.col("at")))
-    none = F.lit(None).cast(whole.schema["at"].dataType)
-    ranges = found.where("string = 0").select("stretch", "begin", "end", none.alias("at")).union(
-        split.select("stretch", "begin", "end", none)).union(whole)
-    elsewhere = F.col("at").isNull() | (F.col("at.doc") != F.col("doc")) | (F.col("at.start") != F.col("start"))
-    ranges = places.join(ranges, "stretch").where(elsewhere).select("doc", (F.col("start") + F.col("begin")).alias("begin"), (F.col("start") + F.col("end")).alias("end"))
+    rows = df.select(F.struct(*keep).alias("_keep"), df[text].alias("text"), F.unhex(F.md5(df[text])).alias("doc"))
+    pieces, anchor_bytes, ranges = rows.select("doc", F.lit(0).alias("piece"), "text"), ANCHOR_BYTES, None
+    while True:
+        repeats, crowded = _repeats(pieces, length, anchor_bytes, keep_first)
+        ranges = repeats if ranges is None else ranges.union(repeats)
+        if crowded.isEmpty():
+            break
+        pieces, anchor_bytes = crowded, length - (length - anchor_bytes) // 4
     ranges = ranges.distinct().groupBy("doc").agg(F.collect_list(F.struct("begin", "end")).alias("ranges"))
-    marked = rows.withColumn("doc", F.unhex("doc")).join(ranges, "doc", "left").select("_keep", "text", "ranges")
+    marked = rows.join(ranges, "doc", "left").select("_keep", "text", "ranges")
     schema = marked.select("_keep").limit(0).selectExpr(
         "_keep", "cast(null as array<struct<begin:int,end:int>>) as removed", "cast(null as binary) as kept").schema
     return marked.mapInArrow(_remove, schema).select("_keep.*", "removed", "kept")

@@ -306,3 +306,27 @@ def test_first_copies_stay(spark, monkeypatch, stretches):
     for row, text in zip(rows, kept, strict=True):
         lost = len(row.text or "") - len(text)
         assert lost == 0 or (shared in row.text and 340 <= lost <= 360 and len(row.removed) == 1)
+
+
+def test_texts_without_repeats_leave_little_behind(spark):
+    texts = [prose(100 + i, 3000) for i in range(60)]
+    folder = spark.sparkContext._jsc.sc().getCheckpointDir().get().removeprefix("file:")
+
+    def held():
+        return sum(os.path.getsize(os.path.join(at, name)) for at, _, names in os.walk(folder) for name in names)
+
+    before = held()
+    rows = repeated_text.cut_repeats(table(spark, texts), ["text"], length=256).collect()
+    assert all(bytes(r.kept).decode() == r.text for r in rows)
+    assert held() - before < 0.1 * sum(map(len, texts))
+
+
+def test_a_passage_in_many_texts_gives_no_row_for_each_string():
+    shared = prose(8, 90)[:450]
+    bodies = [(prose(200 + i, 30)[:100] + shared + prose(300 + i, 30)[:100]).encode() for i in range(20)]
+    count = len(bodies)
+    batch = pa.RecordBatch.from_pydict({
+        "anchor": [5] * count, "part": pa.array([0] * count, pa.int32()), "parts": pa.array([2] * count, pa.int32()),
+        "stretch": list(range(count)), "doc": [b"%d" % i for i in range(count)], "start": pa.array([0] * count, pa.int32()),
+        "body": pa.array(bodies, pa.binary())})
+    assert sum(b.num_rows for b in repeated_text._match(iter([batch]), 400, False)) <= count
