@@ -1,4 +1,4 @@
-"""Joins with a table whose size is only known once it is computed."""
+"""Tables whose size is only known once they are computed."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ from kalends.session import shared_dir
 
 #: Tables of up to so many narrow rows are broadcast.
 BROADCAST_ROWS = 500_000
+#: Rows that are worth a task of their own.
+TASK_ROWS = 20_000
 
 
 def sized_side(df: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
@@ -16,3 +18,11 @@ def sized_side(df: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
     shared_dir(df.sparkSession)
     held = df.checkpoint()
     return F.broadcast(held) if held.count() <= most else held
+
+
+def in_few_tasks(df: DataFrame, rows: int) -> DataFrame:
+    """``df`` in no more partitions than about so many ``rows`` are worth.
+
+    Each task of a shuffle writes files and a block for every reader, which outweigh the rows of a small table.
+    """
+    return df.coalesce(1 + rows // TASK_ROWS)

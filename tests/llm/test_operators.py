@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from kalends.llm import (
     attention_lm, byte_bpe, decontamination, language_id, licenses, near_dedup, quality_rules, repeated_text, sharding,
     url_filter)
+from kalends.llm.graph import connected_components
 
 ODD = [None, "", " \n ", "a", "x" * 5000, "the same text", "the same text", "　日本語 text\x00", "###"]
 SCHEMA = "doc_id long, text string, _text string, _keep string, n long, word string"
@@ -330,3 +331,23 @@ def test_a_passage_in_many_texts_gives_no_row_for_each_string():
         "stretch": list(range(count)), "doc": [b"%d" % i for i in range(count)], "start": pa.array([0] * count, pa.int32()),
         "body": pa.array(bodies, pa.binary())})
     assert sum(b.num_rows for b in repeated_text._match(iter([batch]), 400, False)) <= count
+
+
+def test_few_links_are_written_in_few_files(spark):
+    links = spark.createDataFrame([(i, i + 1) for i in range(40)], "a long, b long")
+    folder = spark.sparkContext._jsc.sc().getCheckpointDir().get().removeprefix("file:")
+
+    def files():
+        return sum(name.startswith("part-") for _, _, names in os.walk(folder) for name in names)
+
+    settings = {"spark.sql.shuffle.partitions": "50", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    own = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        before = files()
+        assert {r.component for r in connected_components(links).collect()} == {0}
+        assert files() - before < 100
+    finally:
+        for name, value in own.items():
+            spark.conf.set(name, value)
