@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from importlib.resources import files
 
 import numpy as np
@@ -351,3 +352,17 @@ def test_few_links_are_written_in_few_files(spark):
     finally:
         for name, value in own.items():
             spark.conf.set(name, value)
+
+
+def test_fitting_holds_little_more_than_the_subwords(ranks):
+    subwords = attention_lm.Subwords(ranks)
+    texts = [prose(i, 3000) for i in range(20)] * 15
+    batch = pa.RecordBatch.from_pydict({"text": texts})
+    list(attention_lm.subword_blocks(iter([batch.slice(0, 60)]), subwords))
+    tracemalloc.start()
+    (ids, row), = attention_lm.subword_blocks(iter([batch]), subwords)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    whole = attention_lm.WordStream(batch.column("text"), subwords).subword_stream(subwords.start)
+    assert (ids == whole[0]).all() and (row == whole[1]).all()
+    assert peak < 25 * sum(map(len, texts))
