@@ -22,10 +22,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         both = stars.union(stars.select("b", "a"))
         least = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m"))
-        large = in_few_tasks(both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")), rows)
+        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         least = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
-        stars = in_few_tasks(in_few_tasks(small.where("a != b"), rows).distinct(), rows).checkpoint()
+        stars = in_few_tasks(small.where("a != b").distinct(), rows).checkpoint()
         now = stars.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if now == size:
             break

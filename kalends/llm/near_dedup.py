@@ -160,7 +160,7 @@ def _block_links(block: pa.Table) -> pa.Table:
     return pa.table({"a": node[a], "b": node[b]})
 
 
-def _links_between(shared: DataFrame, classes: DataFrame, bags: DataFrame, texts: int) -> DataFrame:
+def _links_between(shared: DataFrame, classes: DataFrame, bags: DataFrame) -> DataFrame:
     """Links between similar texts of one bucket that ``classes`` keep apart, from whole bags.
 
     Texts outside the largest component of a bucket are compared with all its texts. Both sides are cut into parts of
@@ -168,13 +168,13 @@ def _links_between(shared: DataFrame, classes: DataFrame, bags: DataFrame, texts
     texts are compared once. Two texts alone in a bucket have met already.
     """
     size = bags.select("node", F.greatest(F.size("bag"), F.lit(LEAST_BAG)).cast("long").alias("size"))
-    members = in_few_tasks(shared.where("n > 2").select("bucket", "node").join(classes, "node", "left").join(size, "node").select(
-        "bucket", "node", "size", F.coalesce("component", "node").alias("component")), texts)
+    members = shared.where("n > 2").select("bucket", "node").join(classes, "node", "left").join(size, "node").select(
+        "bucket", "node", "size", F.coalesce("component", "node").alias("component"))
     parts = members.groupBy("bucket", "component").agg(F.sum("size").alias("size"), F.bit_xor(F.xxhash64("node")).alias("texts"))
-    mixed = in_few_tasks(parts, texts).groupBy("bucket").agg(
+    mixed = parts.groupBy("bucket").agg(
         F.sum("size").alias("all"), F.max(F.struct("size", "component")).alias("main"), F.bit_xor("texts").alias("texts"),
         F.count("*").alias("components")).where("components > 1")
-    once = in_few_tasks(mixed, texts).groupBy("texts", "all").agg(F.min(F.struct("bucket", "main")).alias("one")).select(
+    once = mixed.groupBy("texts", "all").agg(F.min(F.struct("bucket", "main")).alias("one")).select(
         "one.bucket", F.col("one.main.component").alias("main"),
         F.ceil((F.col("all") - F.col("one.main.size")) / BLOCK).alias("rows"), F.ceil(F.col("all") / BLOCK).alias("columns"))
     own = F.xxhash64("node")
@@ -182,9 +182,9 @@ def _links_between(shared: DataFrame, classes: DataFrame, bags: DataFrame, texts
         r.alias("r"), F.pmod(own, "columns").alias("c")))
     as_row = F.transform(F.sequence(F.lit(0).cast("long"), F.col("columns") - 1), lambda c: F.struct(
         F.pmod(own, "rows").alias("r"), c.alias("c")))
-    blocks = in_few_tasks(members.join(once, "bucket"), texts).select("bucket", "node", "component", F.explode(
+    blocks = members.join(once, "bucket").select("bucket", "node", "component", F.explode(
         F.when(F.col("component") == F.col("main"), as_column).otherwise(F.array_union(as_column, as_row))).alias("block"))
-    return in_few_tasks(blocks.join(bags, "node"), texts).groupBy("bucket", "block").applyInArrow(_block_links, "a long, b long").distinct()
+    return blocks.join(bags, "node").groupBy("bucket", "block").applyInArrow(_block_links, "a long, b long").distinct()
 
 
 def near_duplicate_classes(df: DataFrame, keep: list[str | Column], text: str = "text") -> DataFrame:
@@ -203,48 +203,46 @@ def near_duplicate_classes(df: DataFrame, keep: list[str | Column], text: str =
         "_keep", "cast(null as long) as _node", "cast(null as binary) as _signature").schema
     signed = rows.mapInArrow(_signatures, schema).checkpoint()
     texts = signed.count()
-    nodes = in_few_tasks(signed.where("_node is not null").select(F.col("_node").alias("node"), "_signature"), texts)
-    nodes = in_few_tasks(nodes.dropDuplicates(["node"]), texts)
+    nodes = in_few_tasks(signed, texts).where("_node is not null").select(F.col("_node").alias("node"), "_signature").dropDuplicates(["node"])
     width = 2 * BAND_WIDTH
     bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)),
                         lambda b: F.xxhash64(b, F.substring("_signature", b * width + 1, F.lit(width))))
     buckets = nodes.select("node", F.explode(bands).alias("bucket"))
-    often = buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    shared = in_few_tasks(buckets.join(often, "bucket"), texts).checkpoint()
+    shared = buckets.join(buckets.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"), "bucket").checkpoint()
+    shared = in_few_tasks(shared, texts)
     known = shared.groupBy("node").agg(F.sum("n").alias("met"))
-    open_ = in_few_tasks(shared.join(known, "node").select("bucket", "node", "met", F.col("node").alias("component")), texts)
-    signatures = in_few_tasks(nodes.join(known, "node", "left_semi"), texts).checkpoint()
-    bags = in_few_tasks(df.select(df[text].alias("_text")).mapInArrow(_bags, "node long, bag array<int>").join(
-        known, "node", "left_semi").dropDuplicates(["node"]), texts).checkpoint()
+    open_ = shared.join(known, "node").select("bucket", "node", "met", F.col("node").alias("component"))
+    signatures = in_few_tasks(nodes.join(known, "node", "left_semi").checkpoint(), texts)
+    bags = df.select(df[text].alias("_text")).mapInArrow(_bags, "node long, bag array<int>").join(
+        known, "node", "left_semi").dropDuplicates(["node"]).checkpoint()
+    bags = in_few_tasks(bags, texts)
     classes = shared.select("node", F.col("node").alias("component")).limit(0)
     while True:
         hubs = open_.groupBy("bucket").agg(F.max(F.struct("met", "node", "component")).alias("hub"))
-        met = in_few_tasks(open_.join(hubs, "bucket").where("component != hub.component").select(
-            "bucket", "node", "met", F.col("hub.node").alias("hub")), texts).checkpoint()
-        tried = met.count()
-        new = _linked(met.select("node", "hub").distinct(), tried, signatures, bags).checkpoint()
+        met = open_.join(hubs, "bucket").where("component != hub.component").select(
+            "bucket", "node", "met", F.col("hub.node").alias("hub")).checkpoint()
+        new = _linked(met.select("node", "hub").distinct(), signatures, bags).checkpoint()
         found = new.count()
         if found:
             classes = connected_components(classes.toDF("a", "b").union(new))
-        if found <= WORTHWHILE * tried:
+        if found <= WORTHWHILE * met.count():
             break
         own = classes.select("node", F.col("component").alias("_own"))
         hub = classes.select(F.col("node").alias("hub"), F.col("component").alias("_hub"))
-        left = in_few_tasks(met.join(own, "node", "left"), tried).join(hub, "hub", "left").withColumns(
+        left = met.join(own, "node", "left").join(hub, "hub", "left").withColumns(
             {"component": F.coalesce("_own", "node"), "_hub": F.coalesce("_hub", "hub")})
-        open_ = in_few_tasks(left.where("component != _hub").select("bucket", "node", "met", "component"), tried)
-    between = _links_between(shared, classes, bags, texts).checkpoint()
+        open_ = left.where("component != _hub").select("bucket", "node", "met", "component")
+    between = _links_between(shared, classes, bags).checkpoint()
     if not between.isEmpty():
         classes = connected_components(classes.toDF("a", "b").union(between))
     return signed.join(classes.withColumnRenamed("node", "_node"), "_node", "left").select(
         "_keep.*", F.coalesce("component", "_node").alias("class_key"))
 
 
-def _linked(pairs: DataFrame, most: int, signatures: DataFrame, bags: DataFrame) -> DataFrame:
-    """Those of at most ``most`` pairs (``node``, ``hub``) that are similar texts, as links (``a``, ``b``)."""
+def _linked(pairs: DataFrame, signatures: DataFrame, bags: DataFrame) -> DataFrame:
+    """The pairs (``node``, ``hub``) of similar texts as links (``a``, ``b``)."""
     def beside(left: DataFrame, table: DataFrame) -> DataFrame:
-        first = in_few_tasks(in_few_tasks(left, most).join(table.toDF("node", "_a"), "node"), most)
-        return in_few_tasks(first.join(table.toDF("hub", "_b"), "hub"), most)
+        return left.join(table.toDF("node", "_a"), "node").join(table.toDF("hub", "_b"), "hub")
 
     guessed = beside(pairs, signatures).select("node", "hub", _agreement("_a", "_b").alias("s")).where(
         F.col("s") >= SURELY_LESS).checkpoint()
