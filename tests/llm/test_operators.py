@@ -366,3 +366,16 @@ def test_fitting_holds_little_more_than_the_subwords(ranks):
     whole = attention_lm.WordStream(batch.column("text"), subwords).subword_stream(subwords.start)
     assert (ids == whole[0]).all() and (row == whole[1]).all()
     assert peak < 25 * sum(map(len, texts))
+
+
+def test_words_met_before_are_not_spelled_again(ranks, monkeypatch):
+    subwords, fresh = attention_lm.Subwords(ranks), attention_lm.Subwords(ranks)
+    sizes, encode = [], subwords.encode
+    monkeypatch.setattr(subwords, "encode", lambda text: sizes.append(len(text)) or encode(text))
+    texts = [pa.array([prose(i, 400), "zebra " + prose(i, 30)]) for i in (1, 2, 1)]
+    for column in texts:
+        stream = attention_lm.WordStream(column, subwords).subword_stream(subwords.start)
+        fresh._forget()
+        for one, two in zip(stream, attention_lm.WordStream(column, fresh).subword_stream(subwords.start), strict=True):
+            assert (one == two).all()
+    assert len(sizes) <= 2
