@@ -17,10 +17,6 @@ from kalends.llm import byte_bpe, decontamination, near_dedup, quality_rules, re
 from kalends.session import work_path
 
 
-#: Shortest repeated passage: some 50 short words, with the spaces between them.
-PASSAGE_BYTES = 256
-
-
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
     return quality_rules.keep_good(docs)
@@ -36,7 +32,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Documents with nothing left go. A character that a cut splits goes too. Null texts stay as they are.
     """
-    cut = repeated_text.cut_repeats(docs, [F.struct("*").alias("doc")], length=PASSAGE_BYTES, keep_first=True)
+    cut = repeated_text.cut_repeats(docs, [F.struct("*").alias("doc")], length=repeated_text.PASSAGE_BYTES, keep_first=True)
     text = F.when(F.size("removed") == 0, F.col("doc.text")).otherwise(
         F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit("")))
     left = cut.select("doc", text.alias("left")).where("left is null or trim(left) != ''")

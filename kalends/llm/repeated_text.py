@@ -22,6 +22,8 @@ from kalends.llm.textbatch import SpanHasher, flat_bytes, slices
 from kalends.session import shared_dir
 
 MIN_BYTES = 400
+#: Shortest repeated passage: some 50 short words, with the spaces between them.
+PASSAGE_BYTES = 256
 ANCHOR_BYTES = 128
 #: Different stretches that one index takes from an anchor. Those of larger groups are grouped again by longer anchors.
 GROUP_STRETCHES = 1000
@@ -225,6 +227,34 @@ def _repeats(pieces: DataFrame, length: int, anchor_bytes: int, keep_first: bool
         "doc", F.col("begin").alias("piece"), F.col("body").alias("text"))
 
 
+def _repeated_ranges(df: DataFrame, text: str, length: int, keep_first: bool = False) -> DataFrame:
+    """The repeated byte ranges (``ranges``, which may overlap) of each distinct text that has any, by its digest ``doc``."""
+    if length < ANCHOR_BYTES:
+        raise ValueError(f"length must be at least {ANCHOR_BYTES}")
+    shared_dir(df.sparkSession)
+    pieces = df.select(_digest(df[text]).alias("doc"), F.lit(0).alias("piece"), df[text].alias("text"))
+    anchor_bytes, ranges = ANCHOR_BYTES, None
+    while True:
+        repeats, crowded = _repeats(pieces, length, anchor_bytes, keep_first)
+        ranges = repeats if ranges is None else ranges.union(repeats)
+        if crowded.isEmpty():
+            break
+        pieces, anchor_bytes = crowded, length - (length - anchor_bytes) // 4
+    return ranges.distinct().groupBy("doc").agg(F.collect_list(F.struct("begin", "end")).alias("ranges"))
+
+
+def _digest(text: Column) -> Column:
+    return F.unhex(F.md5(text))
+
+
+def _covered(ranges: Column) -> Column:
+    """How many bytes lie in any of the ranges."""
+    start = F.struct(F.lit(0).alias("end"), F.lit(0).cast("long").alias("total"))
+    return F.aggregate(F.array_sort(ranges), start, lambda a, r: F.struct(
+        F.greatest(a.end, r.end).alias("end"),
+        (a.total + F.greatest(F.lit(0), r.end - F.greatest(a.end, r.begin))).alias("total")), lambda a: a.total)
+
+
 def cut_repeats(df: DataFrame, keep: list[str | Column], text: str = "text", length: int = MIN_BYTES,
                 keep_first: bool = False) -> DataFrame:
     """The columns ``keep`` of every row, ``removed`` and ``kept``: the byte ranges of repeats and the bytes left over.
@@ -234,30 +264,23 @@ def cut_repeats(df: DataFrame, keep: list[str | Column], text: str = "text", len
     depends on their bytes only; texts that are equal as a whole then keep the same bytes. Strings never cross texts and are judged on the input. Null and short texts lose nothing
     unless they hold such a string; null gives no bytes. A cut may split a character of several bytes.
     """
-    if length < ANCHOR_BYTES:
-        raise ValueError(f"length must be at least {ANCHOR_BYTES}")
-    spark = df.sparkSession
-    shared_dir(spark)
-    rows = df.select(F.struct(*keep).alias("_keep"), df[text].alias("text"), F.unhex(F.md5(df[text])).alias("doc"))
-    pieces, anchor_bytes, ranges = rows.select("doc", F.lit(0).alias("piece"), "text"), ANCHOR_BYTES, None
-    while True:
-        repeats, crowded = _repeats(pieces, length, anchor_bytes, keep_first)
-        ranges = repeats if ranges is None else ranges.union(repeats)
-        if crowded.isEmpty():
-            break
-        pieces, anchor_bytes = crowded, length - (length - anchor_bytes) // 4
-    ranges = ranges.distinct().groupBy("doc").agg(F.collect_list(F.struct("begin", "end")).alias("ranges"))
-    marked = rows.join(ranges, "doc", "left").select("_keep", "text", "ranges")
+    rows = df.select(F.struct(*keep).alias("_keep"), df[text].alias("text"), _digest(df[text]).alias("doc"))
+    marked = rows.join(_repeated_ranges(df, text, length, keep_first), "doc", "left").select("_keep", "text", "ranges")
     schema = marked.select("_keep").limit(0).selectExpr(
         "_keep", "cast(null as array<struct<begin:int,end:int>>) as removed", "cast(null as binary) as kept").schema
     return marked.mapInArrow(_remove, schema).select("_keep.*", "removed", "kept")
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of every document repeats elsewhere, and a digest of the rest."""
+    """How much of every document repeats elsewhere, and a digest of the rest.
+
+    ``n_passage_bytes`` counts the bytes of shorter repeats too, from ``PASSAGE_BYTES`` on; only the longer ones are cut.
+    """
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
-    lost = F.aggregate("removed", F.lit(0).cast("long"), lambda total, r: total + (r.end - r.begin))
-    return cut_repeats(docs, ["doc_id", size]).select(
-        "doc_id", "n_bytes", lost.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
-        F.sha2("kept", 256).alias("kept_sha256"))
+    cut = cut_repeats(docs, ["doc_id", size, _digest(F.col("text")).alias("doc")]).select(
+        "doc", "doc_id", "n_bytes", _covered(F.col("removed")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+    passages = _repeated_ranges(docs, "text", PASSAGE_BYTES).select("doc", _covered(F.col("ranges")).alias("n"))
+    return cut.join(passages, "doc", "left").drop("doc").withColumn(
+        "n_passage_bytes", F.coalesce("n", F.lit(0)).cast("long")).drop("n")

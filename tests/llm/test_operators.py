@@ -379,3 +379,14 @@ def test_words_met_before_are_not_spelled_again(ranks, monkeypatch):
         for one, two in zip(stream, attention_lm.WordStream(column, fresh).subword_stream(subwords.start), strict=True):
             assert (one == two).all()
     assert len(sizes) <= 2
+
+
+def test_shorter_passages_are_counted_but_not_cut(spark, tmp_path):
+    # Made up for the test: a passage of about 300 bytes in two documents, and a document of its own.
+    passage = "".join(prose(7, 200))[:300]
+    texts = [prose(1, 60) + passage, passage + prose(2, 60), prose(3, 60), None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = {r.doc_id: r for r in repeated_text.document_repeats(spark, str(tmp_path)).collect()}
+    assert [rows[i].n_removed for i in range(4)] == [0, 0, 0, 0]
+    assert 300 <= rows[0].n_passage_bytes < 310 and rows[0].n_passage_bytes == rows[1].n_passage_bytes
+    assert rows[2].n_passage_bytes == rows[3].n_passage_bytes == 0
