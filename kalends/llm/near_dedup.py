@@ -19,7 +19,7 @@ from pyspark.sql.types import DoubleType
 
 from kalends.llm.graph import connected_components
 from kalends.llm.sized import in_few_tasks
-from kalends.llm.textbatch import SpanHasher, flat_bytes, lower_ascii, mix, slices, words
+from kalends.llm.textbatch import SMALL_CHUNK_BYTES, SpanHasher, flat_bytes, lower_ascii, mix, slices, words
 from kalends.session import shared_dir
 
 SHINGLE_WORDS = 5
@@ -89,7 +89,7 @@ def throw_darts(row: np.ndarray, element: np.ndarray, rows: int) -> np.ndarray:
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in slices(batches, "_text"):
+    for part in slices(batches, "_text", SMALL_CHUNK_BYTES):
         row, element = bag_elements(part.column("_text"))
         sums = np.zeros(part.num_rows, np.uint64)
         np.add.at(sums, row, mix(element))
@@ -101,7 +101,7 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in slices(batches, "_text"):
+    for part in slices(batches, "_text", SMALL_CHUNK_BYTES):
         row, element = bag_elements(part.column("_text"))
         sums = np.zeros(part.num_rows, np.uint64)
         np.add.at(sums, row, mix(element))

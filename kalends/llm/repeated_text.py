@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kalends.llm.textbatch import SpanHasher, flat_bytes, slices
+from kalends.llm.textbatch import SMALL_CHUNK_BYTES, SpanHasher, flat_bytes, slices
 from kalends.session import shared_dir
 
 MIN_BYTES = 400
@@ -95,7 +95,7 @@ def _runs(flags: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _stretches(batches: Iterator[pa.RecordBatch], length: int, anchor_bytes: int) -> Iterator[pa.RecordBatch]:
     """The stretches of each piece of text: neighbouring strings of ``length`` bytes with one anchor."""
-    for part in slices(batches, "text"):
+    for part in slices(batches, "text", SMALL_CHUNK_BYTES):
         data, offsets = flat_bytes(part.column("text"))
         if len(data) < length:
             continue
@@ -182,7 +182,7 @@ def _match(batches: Iterator[pa.RecordBatch], length: int, keep_first: bool) ->
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in slices(batches, "text"):
+    for part in slices(batches, "text", SMALL_CHUNK_BYTES):
         bodies, spans = [], []
         for text, ranges in zip(part.column("text").to_pylist(), part.column("ranges").to_pylist(), strict=True):
             data, own = (text or "").encode("utf-8"), []

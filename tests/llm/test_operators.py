@@ -1,6 +1,7 @@
 """Corpus operators on small rows made up for the tests, odd ones among them."""
 
 import collections
+import gc
 import hashlib
 import os
 import random
@@ -381,6 +382,27 @@ def test_words_met_before_are_not_spelled_again(ranks, monkeypatch):
     assert len(sizes) <= 2
 
 
+def test_an_encoder_goes_with_its_vocabulary(spark, ranks):
+    texts = spark.createDataFrame([(prose(i, 50),) for i in range(20)], "text string").coalesce(1)
+    assert byte_bpe.encode(texts, ranks, ["text"]).count() == 20
+
+    def encoders(_):
+        gc.collect()
+        yield pa.RecordBatch.from_pydict({"n": [sum(isinstance(x, byte_bpe.TextEncoder) for x in gc.get_objects())]})
+
+    assert {r.n for r in texts.mapInArrow(encoders, "n long").collect()} == {0}
+
+
+def test_slices_of_text_take_little_memory():
+    batch = pa.RecordBatch.from_pydict({"_keep": list(range(400)), "_text": [prose(i, 600) for i in range(400)]})
+    tracemalloc.start()
+    for _ in near_dedup._signatures(iter([batch])):
+        pass
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 50 << 20
+
+
 def test_shorter_passages_are_counted_but_not_cut(spark, tmp_path):
     # Made up for the test: a passage of about 300 bytes in two documents, and a document of its own.
     passage = "".join(prose(7, 200))[:300]
