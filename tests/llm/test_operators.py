@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import tiktoken
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from kalends.llm import (
@@ -412,3 +413,25 @@ def test_shorter_passages_are_counted_but_not_cut(spark, tmp_path):
     assert [rows[i].n_removed for i in range(4)] == [0, 0, 0, 0]
     assert 300 <= rows[0].n_passage_bytes < 310 and rows[0].n_passage_bytes == rows[1].n_passage_bytes
     assert rows[2].n_passage_bytes == rows[3].n_passage_bytes == 0
+
+
+def test_places_that_are_not_asked_for_cost_nothing():
+    heads = np.array([True, True, False, False, False])
+    model, asked = attention_lm.AttentionModel(heads), []
+    ids, row = np.array([4, 0, 2, 1, 0, 3, 1, 2] * 20), np.repeat([0, 1], 80)
+    model.fit(ids, row, steps=20)
+    attend = model._attend
+    every = attend(np.append(ids, [0]), np.append(row, [-1]), np.arange(160).reshape(-1, 16))
+    late = attend(np.append(ids, [0]), np.append(row, [-1]), np.arange(160).reshape(-1, 16), 4)
+    assert np.allclose(every[3][:, 4:], late[3]) and (every[4][:, 4:] == late[4]).all()
+    model._attend = lambda *args: asked.append(attend(*args)[3].size) or attend(*args)
+    assert (model.log_chances(ids, row) < 0).sum() == 158
+    assert sum(asked) <= 16 + 12 * 13
+
+
+def test_sums_are_spread_over_tasks(spark, monkeypatch):
+    most, collect = [], RDD.collect
+    monkeypatch.setattr(RDD, "collect", lambda rdd: most.append(max(collect(rdd.glom().map(len)))) or collect(rdd))
+    total = attention_lm.add_up(spark.range(8, numPartitions=4), lambda batches: np.arange(200_000) + sum(b.num_rows for b in batches))
+    assert (total == 4 * np.arange(200_000) + 8).all()
+    assert most == [1]
