@@ -435,3 +435,14 @@ def test_sums_are_spread_over_tasks(spark, monkeypatch):
     total = attention_lm.add_up(spark.range(8, numPartitions=4), lambda batches: np.arange(200_000) + sum(b.num_rows for b in batches))
     assert (total == 4 * np.arange(200_000) + 8).all()
     assert most == [1]
+
+
+def test_short_pieces_are_merged_together(ranks, monkeypatch):
+    encoder = byte_bpe.TextEncoder(byte_bpe.BytePairTree(ranks), byte_bpe.SPLIT_PATTERN)
+    library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    alone, encode = [], encoder.tree.encode
+    monkeypatch.setattr(encoder.tree, "encode", lambda piece: alone.append(piece) or encode(piece))
+    texts = [prose(1, 300), "Zqxv jkwpf, bcdfgh\n" + prose(2, 300) + " " + "qz" * 40, "été 日本語  it's"]
+    ids, starts = encoder.encode(pa.array(texts))
+    assert [ids[a:b].tolist() for a, b in zip(starts, starts[1:])] == [library.encode_ordinary(text) for text in texts]
+    assert alone == [b" " + b"qz" * 40]
