ingest_postings: fill the accepted and quarantine tables in one write

Symptom: The parsed feed was kept in memory and on disk, then read twice, once for each table it fills.
Evidence: On 2.5 million postings, five stages ran, with two scans of the kept rows, and took 536 JVM CPU seconds per input GB.
Fix: One write partitioned by outcome fills both tables, so nothing is kept in between. Tasks hold a file of each table open, which saves a sort by outcome.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 799 -> 601 s, shuffle 2.13 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 5.04 -> 1.99 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 3392 -> 2482 s, shuffle 12.80 -> 12.80 GB, spill 0.00 -> 0.00 GB, read 29.80 -> 12.38 GB, longest task 15 -> 22 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 897 -> 545 s, shuffle 2.13 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 5.03 -> 1.98 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -36,6 +38,20 @@ def get_spark(app_name: str = "kalends", master: str | None = None,
     return builder.getOrCreate()
 
 
+@contextmanager
+def sql_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change one SQL setting of the session for the length of a ``with`` block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The folder the cluster shares for checkpoints and written tables.
 

@@ -9,13 +9,12 @@ repeating rows. Sinks are the exactly-once Parquet file sink, or a
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kalends.functions import dates as D
 from kalends.operators.facts import BLANKS, normalise_code, tag_calendar
-from kalends.session import fs_exists, fs_is_dir, fs_write_text, work_path
+from kalends.session import fs_exists, fs_is_dir, fs_write_text, sql_setting, work_path
 from kalends.sources.current_table import merge_latest, read_current
 from kalends.sources.publish import input_token, run_token
 from kalends.sources.tables import EVENTS_SCHEMA, POSTINGS_SCHEMA, read_table, table_path
@@ -218,32 +217,36 @@ def parse_entry_date(text):
     return F.when(ok & (d <= F.dayofmonth(F.last_day(first))), F.make_date(y, m, d))
 
 
+#: What the accepted postings table holds; quarantined rows keep their texts as sent, with a reason.
+ACCEPTED_COLUMNS = ["posting_id", "revision", "account_id", "counterparty_id", "calendar", "booking_ts", "booking_date",
+                    "value_date", "entry_date", "amount", "currency", "source", "memo", "sent_at"]
+
+
 def ingest_postings(spark: SparkSession, folder: str) -> DataFrame:
     """Read the raw feed with its declared schema, normalise it, drop resends,
     quarantine bad rows with a reason and write the accepted postings.
 
-    Output folders are named after the input's files, written whole, and sealed by a marker
-    written last: a restart rewrites an unsealed output and leaves a sealed
-    one alone, so no row is lost or repeated.
+    One write fills both tables, ``outcome=accepted`` and ``outcome=quarantine``. The output folder is named after the
+    input's files, written whole, and sealed by a marker written last: a restart rewrites an unsealed output and
+    leaves a sealed one alone, so no row is lost or repeated.
     """
     raw = read_table(spark, folder, "postings").dropDuplicates(["posting_id", "revision"])
-    code = normalise_code(F.col("calendar"))
-    entry = parse_entry_date(F.col("entry_date_text"))
-    reason = F.when(code.isNull(), F.lit("calendar")).when(entry.isNull(), F.lit("entry_date"))
-    rows = raw.withColumns({"_code": code, "entry_date": entry, "_reason": reason})
-    root = work_path(spark, "ingest", input_token(spark, folder, ["postings"]))
-    if not fs_exists(spark, root + "/_SEALED"):
-        # Both outputs read the parsed rows; keep them (memory, then disk) for
-        # the second write. Lost blocks are recomputed from the source.
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-        rows.where(F.col("_reason").isNotNull()).drop("_code", "entry_date").withColumnRenamed("_reason", "reason") \
-            .write.mode("overwrite").parquet(root + "/quarantine")
-        accepted = rows.where(F.col("_reason").isNull()).select(
-            "posting_id", "revision", "account_id", "counterparty_id", F.col("_code").alias("calendar"),
-            "booking_ts", D.utc_date(F.col("booking_ts")).alias("booking_date"), "value_date", "entry_date",
-            "amount", F.upper(F.btrim(F.col("currency"), F.lit(BLANKS))).alias("currency"), "source", "memo",
-            "sent_at")
-        accepted.write.mode("overwrite").parquet(root + "/accepted")
-        rows.unpersist()
-        fs_write_text(spark, root + "/_SEALED", "1")
-    return spark.read.parquet(root + "/accepted")
+    parsed = raw.withColumns({"_code": normalise_code(F.col("calendar")),
+                              "entry_date": parse_entry_date(F.col("entry_date_text"))})
+    accepted = F.col("_code").isNotNull() & F.col("entry_date").isNotNull()
+    currency = F.upper(F.btrim(F.col("currency"), F.lit(BLANKS)))
+    rows = parsed.withColumns({
+        "calendar": F.when(accepted, F.col("_code")).otherwise(F.col("calendar")),
+        "booking_date": D.utc_date(F.col("booking_ts")),
+        "currency": F.when(accepted, currency).otherwise(F.col("currency")),
+        "entry_date_text": F.when(~accepted, F.col("entry_date_text")),
+        "reason": F.when(F.col("_code").isNull(), F.lit("calendar")).when(~accepted, F.lit("entry_date")),
+        "outcome": F.when(accepted, F.lit("accepted")).otherwise(F.lit("quarantine")),
+    }).select(*ACCEPTED_COLUMNS, "entry_date_text", "reason", "outcome")
+    out = work_path(spark, "ingest", input_token(spark, folder, ["postings"]), "by_outcome")
+    if not fs_exists(spark, out + "/_SEALED"):
+        # Each task keeps a file of both tables open; with one at a time it would have to sort its rows by outcome first.
+        with sql_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", "2"):
+            rows.write.mode("overwrite").partitionBy("outcome").parquet(out)
+        fs_write_text(spark, out + "/_SEALED", "1")
+    return spark.read.schema(rows.schema).parquet(out).where("outcome = 'accepted'").select(*ACCEPTED_COLUMNS)

@@ -1,17 +1,20 @@
 """Streaming jobs agree with their batch counterparts, batch boundaries do not
 matter, and a restart changes nothing."""
 
+import datetime as dt
 import os
 import tempfile
+from decimal import Decimal
 
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from kalends.plans import posting_reports as PR
 from kalends.plans import trade_reports as TR
 from kalends.session import fs_write_text
 from kalends.sources import current_table
+from kalends.sources.tables import POSTINGS_SCHEMA
 from kalends.streaming import postings_stream as S
 
 
@@ -124,12 +127,36 @@ def test_ingest_quarantines_and_is_restart_safe(spark, odd):
     assert S.ingest_postings(spark, odd).count() == n
 
 
+def test_ingest_fills_both_tables_in_one_write(spark, monkeypatch):
+    # made-up postings for the test: a resend, two rejected rows, one with nulls where they are allowed
+    at = dt.datetime(2023, 12, 31, 23, 30)
+    sent = [(1, " ita ", "20231229", " eur "), (1, " ita ", "20231229", " eur "), (2, "fra", "n/a", " eur "),
+            (3, "USA", " 31/12/2023", None), (4, "USA", "12/31/2023", None), (5, None, "20231229", "")]
+    rows = [(i, 7, 0, None, code, at, None, text, Decimal("1.50"), currency, "web", None, at)
+            for i, code, text, currency in sent]
+    folder, empty = tempfile.mkdtemp(prefix="kalends-feed-"), tempfile.mkdtemp(prefix="kalends-feed-")
+    spark.createDataFrame(rows, POSTINGS_SCHEMA).write.parquet(f"{folder}/postings.parquet")
+    spark.createDataFrame([], POSTINGS_SCHEMA).write.parquet(f"{empty}/postings.parquet")
+    writes, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path, *a, **b: (writes.append(path), write(self, path, *a, **b)))
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    accepted = S.ingest_postings(spark, folder)
+    assert len(writes) == 1 and spark.conf.get(setting) == before
+    assert _rows(accepted, ["posting_id", "calendar", "booking_date", "entry_date", "currency"]) == [
+        (1, "ITA", at.date(), dt.date(2023, 12, 29), "EUR"), (4, "USA", at.date(), dt.date(2023, 12, 31), None)]
+    rejected = spark.read.parquet(f"{writes[0]}/outcome=quarantine")
+    assert _rows(rejected, ["posting_id", "calendar", "entry_date_text", "currency", "reason"]) == [
+        (2, "fra", "n/a", " eur ", "calendar"), (3, "USA", " 31/12/2023", None, "entry_date"),
+        (5, None, "20231229", "", "calendar")]
+    assert S.ingest_postings(spark, empty).count() == 0
+
+
 def test_entry_date_formats(spark):
     # made-up business-date texts for the test, valid and malformed
     rows = [("20231124",), ("  2024-07-04  ",), ("12/31/2023",), ("31/12/2023",), ("2023-02-30",), ("N/A",),
             ("",), (None,), ("٢٠٢٣٠١٠٥",), (" 20230105",)]
     df = spark.createDataFrame(rows, "t string")
     got = [r.d for r in df.select(S.parse_entry_date(F.col("t")).alias("d")).collect()]
-    import datetime as dt
     assert got == [dt.date(2023, 11, 24), dt.date(2024, 7, 4), dt.date(2023, 12, 31), None, None, None, None, None,
                    None, dt.date(2023, 1, 5)]
