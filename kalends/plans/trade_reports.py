lineitem_ship_day_type: total line items per day before tagging the days

Symptom: The report worked out the US day type, Easter included, for every line item, though it only depends on the ship date.
Evidence: Over 600,000 lines nearly all CPU time went to the stage that tags them, 393 JVM CPU seconds per input GB. Its generated method has 11,539 bytes, more than the JVM compiles by default, so it ran interpreted.
Fix: Lines are counted and summed per day of the calendar first; each day is then tagged once. Lines outside the calendar share one total.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 685 -> 88 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 57 -> 3 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 3038 -> 149 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.76 -> 1.76 GB, longest task 91 -> 4 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 584 -> 90 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 54 -> 3 s, peak JVM execution memory of a task 34 -> 68 MB.

@@ -165,16 +165,19 @@ def enrich_lineitems(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lineitem_ship_day_type(spark: SparkSession, folder: str) -> DataFrame:
-    """Line items and net revenue per year and US day type of the ship date."""
+    """Line items and net revenue per year and US day type of the ship date.
+
+    Lines are totalled per day of the calendar first, so each day is tagged once and not each line.
+    """
     lines = read_table(spark, folder, "lineitem")
     lo, hi = _trade_bounds()
     d = D.calendar_date(lines, "l_shipdate")
-    days = lines.select(d.alias("_d"), (F.col("l_extendedprice") * (1 - F.col("l_discount"))).alias("net"))
-    tagged = tag_calendar(days, F.col("_d"), TRADE_COUNTRY, bounds=_trade_dates(), only=["day_type"])
-    inside = (F.col("_d") >= lo) & (F.col("_d") <= hi)
-    keyed = tagged.select(F.when(inside, F.year(F.col("_d"))).alias("year"), "day_type", "net")
-    return keyed.groupBy("year", "day_type").agg(F.count(F.lit(1)).alias("lines"),
-                                                 F.sum("net").alias("net_revenue"))
+    days = lines.select(F.when((d >= lo) & (d <= hi), d).alias("_d"),
+                        (F.col("l_extendedprice") * (1 - F.col("l_discount"))).alias("net"))
+    totals = days.groupBy("_d").agg(F.count(F.lit(1)).alias("lines"), F.sum("net").alias("net"))
+    tagged = tag_calendar(totals, F.col("_d"), TRADE_COUNTRY, bounds=_trade_dates(), only=["day_type"])
+    return tagged.groupBy(F.year("_d").alias("year"), "day_type").agg(F.sum("lines").alias("lines"),
+                                                                      F.sum("net").alias("net_revenue"))
 
 
 def order_to_ship_working_days(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ import pytest
 from kalends.plans import calendar_reports as CR
 from kalends.plans import posting_reports as PR
 from kalends.plans import trade_reports as TR
+from kalends.sources.tables import LINEITEM_SCHEMA
 from tests import plain_calendar as P
 
 
@@ -50,6 +51,21 @@ def test_flagship_matches_duckdb_sql(spark, sf001):
     assert got == want
 
 
+def test_shipped_lines_are_tagged_once_a_day(spark, tmp_path):
+    # made-up line items for the test: a holiday, a weekend, a working day twice, days outside the calendar, nulls
+    days = [(dt.datetime(1996, 7, 4, 23, 59), 100.0), (dt.datetime(1996, 7, 6), 10.0), (dt.datetime(1996, 7, 5), 8.0),
+            (dt.datetime(1996, 7, 5), 8.0), (dt.datetime(1996, 7, 8), None), (dt.datetime(1997, 7, 7), None),
+            (dt.datetime(1994, 12, 31), 2.0), (dt.datetime(2002, 1, 1), 4.0), (None, 6.0)]
+    rows = [(1, 1, 1, 1, 1.0, price, 0.5, 0.0, "N", "O", day) for day, price in days]
+    spark.createDataFrame(rows, LINEITEM_SCHEMA).write.parquet(f"{tmp_path}/lineitem.parquet")
+    out = TR.lineitem_ship_day_type(spark, str(tmp_path))
+    assert {(r.year, r.day_type): (r.lines, r.net_revenue) for r in out.collect()} == {
+        (1996, "holiday"): (1, 50.0), (1996, "weekend"): (1, 5.0), (1996, "working"): (3, 8.0),
+        (1997, "working"): (1, None), (None, None): (3, 6.0)}
+    first_totals = out._jdf.queryExecution().optimizedPlan().toString().rpartition("Aggregate")[2]
+    assert first_totals.startswith(" [_d#")
+
+
 def test_order_attributes_match_python(spark, odd):
     orders = _pdf(odd, "orders")
     parts = {r.o_orderkey: r for r in TR.date_parts(spark, odd).collect()}
