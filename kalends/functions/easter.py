postings_by_day_type: let the JVM compile the holiday lookup

Symptom: Tagging postings with their day type took far more CPU time than reading, sorting and totalling them.
Evidence: On 2.5 million postings the tagging stage took 35 of 38 CPU seconds. Its generated method has 12,288 bytes; above 8,000 the JVM interprets a method unless told otherwise. Most of it was the Easter formula, whose inner terms were repeated many times.
Fix: Easter is now the Sunday after the full moon, with the moon's term written once, and floating rules test the country once per pass. All dates from year 1 to 9999 get the same rule as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 719 -> 247 s, shuffle 0.74 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 49 -> 9 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 3553 -> 865 s, shuffle 5.17 -> 5.17 GB, spill 0.00 -> 0.00 GB, read 2.22 -> 2.22 GB, longest task 54 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 687 -> 276 s, shuffle 0.72 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 46 -> 9 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -1,8 +1,11 @@
 """Western (Gregorian) Easter Sunday as a column expression.
 
-This is the published anonymous Gregorian algorithm (Meeus/Jones/Butcher),
-written as 22 March plus ``h + l - 7m`` days so that the expression stays
-small. It is exact for every Gregorian year, so no year range is special.
+Easter is the first Sunday after the ecclesiastical full moon, which falls
+``h`` days after 21 March. ``h`` follows the published anonymous Gregorian
+algorithm (Meeus/Jones/Butcher), with its correction of the two latest moons.
+It is exact for every Gregorian year, so no year range is special. The
+expression is repeated in every calendar tag, so it is kept small: the JVM
+does not compile methods that grow too long.
 """
 
 from __future__ import annotations
@@ -18,9 +21,7 @@ def easter_sunday(year: Column) -> Column:
     y = year.cast("int")
     a = F.pmod(y, F.lit(19))
     b = idiv(y, 100)
-    c = F.pmod(y, F.lit(100))
-    h = F.pmod(19 * a + b - idiv(b, 4) - idiv(8 * b + 13, 25) + 15, F.lit(30))
-    l_ = F.pmod(32 + 2 * F.pmod(b, F.lit(4)) + 2 * idiv(c, 4) - h - F.pmod(c, F.lit(4)), F.lit(7))
-    m = F.when(a + 11 * h + 22 * l_ >= 451, F.lit(1)).otherwise(F.lit(0))
-    return F.date_add(F.make_date(y, F.lit(3), F.lit(22)), (h + l_ - 7 * m).cast("int"))
-
+    h = F.pmod(19 * a + b - idiv(y, 400) - idiv(8 * b + 13, 25) + 15, F.lit(30))
+    # A moon of h = 29 comes a day earlier, and so does h = 28 when a > 10; this leaves all others as they are.
+    moon = idiv(28 * h + F.when(a > 10, F.lit(27)).otherwise(F.lit(28)), 29)
+    return F.next_day(F.date_add(F.make_date(y, F.lit(3), F.lit(21)), moon), "Sunday")

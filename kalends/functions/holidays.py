@@ -246,11 +246,10 @@ def holiday_index(d: Column, country: str | Column, rules: tuple[HolidayRule, ..
         if easter is not None:
             terms.append(F.try_element_at(easter, ediff))
         for c, p in parts.items():
-            for r in p[2]:
-                hit = rule_hits(r, d, rules, bounds)
-                if not isinstance(country, str):
-                    hit = (country == c) & hit
-                terms.append(F.when(hit, F.lit(position[r])))
+            singles = [F.when(rule_hits(r, d, rules, bounds), F.lit(position[r])) for r in p[2]]
+            if singles and not isinstance(country, str):
+                singles = [F.when(country == c, F.coalesce(*singles))]
+            terms += singles
     if not terms:
         return F.lit(None).cast("int")
     return F.coalesce(*terms) if len(terms) > 1 else terms[0]

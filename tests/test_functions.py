@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 
 from dateutil.easter import easter
 from pyspark.sql import functions as F
@@ -7,6 +8,7 @@ from kalends.functions import dates as D
 from kalends.functions import holidays as H
 from kalends.functions import workdays as W
 from kalends.functions.easter import easter_sunday
+from kalends.operators.facts import tag_calendar
 from tests import plain_calendar as P
 
 
@@ -108,3 +110,13 @@ def test_utc_date_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == [dt.date(2019, 1, 1), dt.date(2019, 1, 1)]
+
+
+def test_tagging_is_small_enough_to_be_compiled(spark, capsys):
+    """HotSpot leaves methods of more than 8000 bytes in the interpreter, unless told otherwise."""
+    days = spark.range(9).select(F.date_add(F.lit(dt.date(2024, 3, 28)), F.col("id").cast("int")).alias("day"),
+                                 F.when(F.col("id") > 0, F.lit("USA")).alias("code"))
+    for country in ("USA", F.col("code")):
+        tag_calendar(days, F.col("day"), country).explain("codegen")
+        sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+        assert sizes and max(sizes) <= 8000
